@@ -178,6 +178,22 @@ def clean_flights(raw: DataFrame, date_col: str | None = None, rollover: bool =
     return df.where(keep)
 
 
+def reject_reason(raw: DataFrame, date_col: str | None = None,
+                  tail_placeholders: Sequence[str] = TAIL_PLACEHOLDERS) -> Column:
+    """Why ``clean_flights`` drops a raw row, from the raw columns; null when the row is kept.
+
+    The first rule that applies: 'null_date' (date column null),
+    'null_scheduled_departure' (CRSDepTime null or absent), 'missing_tail'
+    (TailNum null, or a placeholder once trimmed and upper-cased).
+    """
+    date_col = date_col or raw.columns[0]
+    sched = F.col("CRSDepTime") if "CRSDepTime" in raw.columns else F.lit(None)
+    tail = normalize_code("TailNum")
+    return (F.when(F.col(date_col).isNull(), F.lit("null_date"))
+            .when(sched.isNull(), F.lit("null_scheduled_departure"))
+            .when(tail.isNull() | tail.isin(list(tail_placeholders)), F.lit("missing_tail")))
+
+
 def _check_key(df: DataFrame) -> None:
     absent = [c for c in FLIGHT_KEY if c not in df.columns]
     if absent:
