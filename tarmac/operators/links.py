@@ -20,7 +20,7 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     Counts at most ``max_rows + 1`` rows, so the check stops early on a large
-    side. The bound defaults to ``tarmac.broadcast.maxRows``.
+    side. The bound defaults to ``spark.tarmac.broadcast.maxRows``.
     """
     limit = max_rows if max_rows is not None else broadcast_row_limit(df.sparkSession)
     return df.limit(limit + 1).count() <= limit

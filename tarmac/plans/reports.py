@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.links import maybe_broadcast
 from tarmac.operators.metrics import LATE_MINUTES, market_share, on_time_rate, punctuality
+from tarmac.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from tarmac.plans import common
 from tarmac.plans.airline import enrich_flights
 from tarmac.plans.star import (
@@ -531,3 +532,40 @@ def route_en_route_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("Origin", "Dest", "Carrier", "flights", "mean_gain",
                       F.when(F.col("late_departures") > 0,
                              F.col("recovered") / F.col("late_departures")).alias("share_recovered"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Bounded-memory summaries
+# ---------------------------------------------------------------------------------------------
+
+def carrier_approx_median_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known departure delays and an approximate median delay per carrier (1% rank error at most)."""
+    return approx_quantiles(_flights(spark, data_dir), ["Carrier"], "DepDelay", [0.5], ["approx_median_dep_delay"])
+
+
+def airport_approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known departure delays and approximate 50th, 90th and 99th percentile per departure airport."""
+    return approx_quantiles(_flights(spark, data_dir), ["Origin"], "DepDelay", [0.5, 0.9, 0.99],
+                            ["p50", "p90", "p99"])
+
+
+def carrier_approx_distinct_tails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and an estimate of distinct aircraft per carrier."""
+    return approx_distinct(_flights(spark, data_dir), ["Carrier"], "TailNum", "approx_tails")
+
+
+# Heavy-route report parameters: share threshold and allowed count error, as fractions of all routed flights.
+HEAVY_ROUTE_PHI = 0.002
+HEAVY_ROUTE_EPS = 0.0005
+
+APPROX_ROUTE_HEAVY_HITTERS_SQL = _P + """
+SELECT Origin, Dest, est_flights FROM (
+  SELECT Origin, Dest, count(*) AS est_flights, sum(count(*)) OVER () AS n FROM published
+  WHERE Origin IS NOT NULL AND Dest IS NOT NULL GROUP BY Origin, Dest)
+WHERE est_flights >= 0.002 * n
+"""
+
+
+def route_heavy_hitters(spark: SparkSession, data_dir: str, phi: float = HEAVY_ROUTE_PHI) -> DataFrame:
+    """Every route carrying at least ``phi`` of all flights with both airports known, with its count."""
+    return heavy_hitters(_flights(spark, data_dir), ["Origin", "Dest"], phi)

@@ -6,7 +6,7 @@ that touch the session only fill a setting that is unset:
 * ``checkpoint_root`` makes sure a checkpoint folder exists for iterative jobs.
   On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
 * ``output_root`` is where jobs that must store tables put them when the caller
-  gives no path: ``tarmac.output.dir`` if set, else the SQL warehouse folder.
+  gives no path: ``spark.tarmac.output.dir`` if set, else the SQL warehouse folder.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "tarmac.output.dir"
-BROADCAST_ROWS_CONF = "tarmac.broadcast.maxRows"
+OUTPUT_DIR_CONF = "spark.tarmac.output.dir"
+BROADCAST_ROWS_CONF = "spark.tarmac.broadcast.maxRows"
 
 
 def build_session(master: str = "local[*]", app_name: str = "tarmac",
