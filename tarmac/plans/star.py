@@ -74,6 +74,38 @@ QUALIFY row_number() OVER (
 
 PUBLISH_FLIGHTS_SQL = f"SELECT *, current_timestamp AS ingestion_ts_utc FROM ({PUBLISHED_ROWS_SQL}) p"
 
+# Cleaned flight_dump_recent rows in published columns plus landed_at: DepDelay from DEP_DELAY, never computed.
+RECENT_CLEAN_ROWS_SQL = """
+SELECT FlightDate, Carrier, FlightNumber, TailNum, Origin, Dest, Distance,
+       CAST(FlightDate AS TIMESTAMP) + to_seconds(((CRSDepTime % 86400000000 + 86400000000) % 86400000000) // 1000000) AS ScheduledDepTime,
+       CAST(FlightDate AS TIMESTAMP) + to_seconds(((DepTime % 86400000000 + 86400000000) % 86400000000) // 1000000) AS ActualDepTime,
+       CAST(FlightDate AS TIMESTAMP) + to_seconds(((CRSArrTime % 86400000000 + 86400000000) % 86400000000) // 1000000) AS ScheduledArrTime,
+       CAST(FlightDate AS TIMESTAMP) + to_seconds(((ArrTime % 86400000000 + 86400000000) % 86400000000) // 1000000) AS ActualArrTime,
+       DepDelay, ArrDelay, ScheduledElapsedTime, landed_at
+FROM (
+  SELECT CAST(DATE '1970-01-01' + CAST((FlightDateMicros - ((FlightDateMicros % 86400000000 + 86400000000) % 86400000000)) // 86400000000 AS INTEGER) AS DATE) AS FlightDate,
+         upper(trim(Carrier, ' ')) AS Carrier, FlightNum AS FlightNumber, upper(trim(TailNum, ' ')) AS TailNum,
+         upper(trim(Origin, ' ')) AS Origin, upper(trim(Dest, ' ')) AS Dest, Distance, CRSDepTime, DepTime, CRSArrTime,
+         ArrTime, TRY_CAST(trunc(TRY_CAST(DEP_DELAY AS DOUBLE)) AS INTEGER) AS DepDelay, ArrDelay,
+         CRSElapsedTime AS ScheduledElapsedTime, landed_at
+  FROM flight_dump_recent)
+WHERE FlightDate IS NOT NULL AND CRSDepTime IS NOT NULL AND TailNum IS NOT NULL AND TailNum NOT IN ('', 'UNKNOW')
+"""
+
+_LATEST_ORDER = """ORDER BY landed_at DESC NULLS LAST, TailNum DESC NULLS LAST, Distance DESC NULLS LAST,
+           ScheduledDepTime DESC NULLS LAST, ActualDepTime DESC NULLS LAST, ScheduledArrTime DESC NULLS LAST,
+           ActualArrTime DESC NULLS LAST, DepDelay DESC NULLS LAST, ArrDelay DESC NULLS LAST,
+           ScheduledElapsedTime DESC NULLS LAST"""
+
+CONFORM_FLIGHT_DUMPS_SQL = f"""
+WITH u AS (
+  SELECT FlightDate, Carrier, FlightNumber, TailNum, Origin, Dest, Distance, ScheduledDepTime, ActualDepTime,
+         ScheduledArrTime, ActualArrTime, DepDelay, ArrDelay, ScheduledElapsedTime, landed_at FROM ({CLEAN_FLIGHTS_SQL}) o
+  UNION ALL SELECT * FROM ({RECENT_CLEAN_ROWS_SQL}) n)
+SELECT * EXCLUDE (landed_at), current_timestamp AS ingestion_ts_utc FROM u
+QUALIFY row_number() OVER (PARTITION BY FlightDate, Carrier, FlightNumber, Origin, Dest {_LATEST_ORDER}) = 1
+"""
+
 # Carrier dimension from one dump with columns (Code, Description).
 CLEAN_CARRIERS_SQL_TEMPLATE = """
 SELECT carrier_code, carrier_name, current_timestamp AS ingestion_ts_utc

@@ -14,6 +14,8 @@ CASES = [
     (star.carrier_dimension_fold_case, star.CLEAN_CARRIERS_FOLD_CASE_SQL),
     (star.carrier_dimension_from_dumps, star.CONFORM_CARRIER_DUMPS_SQL),
     (star.plane_dimension, star.CLEAN_PLANES_SQL),
+    (star.flights_from_both_dumps, star.CONFORM_FLIGHT_DUMPS_SQL),
+    (star.published_flights_capped, star.PUBLISH_FLIGHTS_SQL),
     (star.airport_dimension, star.CLEAN_AIRPORTS_SQL),
     (star.enriched_flights, star.ENRICH_FLIGHTS_SQL),
     (star.star_schema_tables, star.BUILD_STAR_SQL),
