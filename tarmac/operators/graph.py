@@ -9,12 +9,12 @@ except one number per convergence check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.session import checkpoint_root
 
-CHECKPOINT_EVERY = 5
+CHECKPOINT_EVERY = 10
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -56,29 +56,34 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
 
     ``edges`` has columns src, dst, w (positive weights). A vertex without
     out-edges spreads its score evenly over all vertices. Iterates until the
-    L1 change of one round is below ``tol``.
+    L1 change over a block of rounds is below ``tol``.
+
+    Each round reads the previous scores once: every vertex sends its score
+    along its out-edges and, if it has none, into a dangling pool; one grouped
+    sum per target gives the inflow, and the pool total is a sum over the
+    per-vertex rows (one row per vertex, so it stays small).
     """
     n = vertices.count()
     if n == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("score"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     trans = _cut(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    ranks = _cut(vertices.select("id", F.lit(1.0 / n).alias("score")).join(has_out, "id", "left")
-                 .select("id", "score", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    ranks = _cut(vertices.select("id", F.lit(1.0 / n).alias("score")))
+    teleport, d = (1.0 - damping) / n, damping
     rounds = 0
     while rounds < max_rounds:
         previous = ranks
-        for _ in range(2 * CHECKPOINT_EVERY):
-            dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0))
-                                 .alias("dangling"))
-            flow = trans.join(ranks.select(F.col("id").alias("src"), "score"), "src") \
-                .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
-            ranks = ranks.select("id", "has_out").join(flow.withColumnRenamed("dst", "id"), "id", "left") \
-                .join(F.broadcast(dangling), how="left") \
-                .select("id", "has_out",
-                        (F.lit((1.0 - damping) / n)
-                         + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.col("dangling") / n)).alias("score"))
+        for _ in range(CHECKPOINT_EVERY):
+            sent = ranks.join(trans, ranks["id"] == trans["src"], "left").select(
+                F.explode(F.array(
+                    F.struct(F.col("id").alias("v"), F.lit(0.0).alias("inflow"),
+                             F.when(F.col("dst").isNull(), F.col("score")).otherwise(F.lit(0.0)).alias("pool")),
+                    F.struct(F.col("dst").alias("v"), (F.col("score") * F.col("p")).alias("inflow"),
+                             F.lit(0.0).alias("pool")))).alias("m")).select("m.*").where(F.col("v").isNotNull())
+            per_vertex = sent.groupBy("v").agg(F.sum("inflow").alias("inflow"), F.sum("pool").alias("pool"))
+            pool = F.sum("pool").over(Window.partitionBy())
+            ranks = per_vertex.select(F.col("v").alias("id"),
+                                      (F.lit(teleport) + F.lit(d) * (F.col("inflow") + pool / n)).alias("score"))
             rounds += 1
         ranks = _cut(ranks)
         delta = ranks.join(previous.select("id", F.col("score").alias("old")), "id") \
