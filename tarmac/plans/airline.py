@@ -95,7 +95,8 @@ def _nearest_day(diff_seconds: Column) -> Column:
     """Day offset in {-1, 0, 1} putting a clock time nearest its reference; ties go earlier."""
     day = 86_400
     m1, z0, p1 = F.abs(diff_seconds - day), F.abs(diff_seconds), F.abs(diff_seconds + day)
-    return F.when((m1 <= z0) & (m1 <= p1), -1).when(z0 <= p1, 0).otherwise(1)
+    return (F.when(diff_seconds.isNull(), F.lit(None).cast("int"))
+            .when((m1 <= z0) & (m1 <= p1), -1).when(z0 <= p1, 0).otherwise(1))
 
 
 def rebuild_times(df: DataFrame, date_col: str = "FlightDate", rollover: bool = False) -> DataFrame:

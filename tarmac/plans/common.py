@@ -14,6 +14,7 @@ from tarmac.plans.airline import (
     published_projection,
     publish_flights,
 )
+from tarmac.session import broadcast_row_limit
 from tarmac.sources.io import raw_table
 
 
@@ -40,6 +41,22 @@ def carriers(spark: SparkSession, data_dir: str, at: _dt.datetime | None = None)
     return clean_carriers(raw_table(spark, data_dir, "carrier_codes"), at=at)
 
 
+def dimension_fits_broadcast(spark: SparkSession, data_dir: str, *names: str) -> bool:
+    """Whether the clean dimensions built from raw tables ``names`` may be broadcast.
+
+    Cleaning only filters, projects and deduplicates, so the raw row count
+    bounds the clean one; counting the raw Parquet rows reads only footers.
+    A table named twice counts twice (a union of both roles).
+    """
+    limit = broadcast_row_limit(spark)
+    total = 0
+    for name in names:
+        total += raw_table(spark, data_dir, name).limit(limit + 1).count()
+        if total > limit:
+            return False
+    return True
+
+
 def planes(spark: SparkSession, data_dir: str, at: _dt.datetime | None = None,
            as_of: _dt.date | None = None) -> DataFrame:
     return clean_planes(raw_table(spark, data_dir, "plane_registry"), as_of=as_of, at=at)

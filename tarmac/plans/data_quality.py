@@ -149,7 +149,8 @@ def dimension_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(common.planes(spark, data_dir).select(F.lit("tail").alias("link"),
                                                                F.trim("TailNum").alias("value")))
             .where(F.col("value").isNotNull()).distinct().withColumn("known", F.lit(True)))
-    dims = maybe_broadcast(dims)
+    dims = maybe_broadcast(dims, common.dimension_fits_broadcast(
+        spark, data_dir, "carrier_codes", "airport_list", "airport_list", "plane_registry"))
     joined = values.join(dims, ["link", "value"], "left")
     orphan = F.col("value").isNotNull() & F.col("known").isNull()
     out = joined.groupBy("link").agg(

@@ -67,7 +67,8 @@ def carrier_share_and_median_delay(spark: SparkSession, data_dir: str) -> DataFr
     per_carrier = _flights(spark, data_dir).groupBy("Carrier").agg(
         F.count(F.lit(1)).alias("flights"), F.median("DepDelay").cast("double").alias("median_dep_delay"))
     per_carrier = per_carrier.withColumn("share", F.col("flights") / F.sum("flights").over(Window.partitionBy()))
-    names = maybe_broadcast(common.carriers(spark, data_dir).select("carrier_code", "carrier_name"))
+    names = maybe_broadcast(common.carriers(spark, data_dir).select("carrier_code", "carrier_name"),
+                            common.dimension_fits_broadcast(spark, data_dir, "carrier_codes"))
     joined = per_carrier.join(names, per_carrier["Carrier"] == names["carrier_code"], "left")
     return joined.select("Carrier", "carrier_name", "flights", "share", "median_dep_delay")
 
@@ -315,8 +316,9 @@ FROM ({ENRICH_FLIGHTS_SQL}) e GROUP BY PlaneManufacturer, PlaneModel
 
 def model_fleet_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights, distinct aircraft and miles per maker and model, from the enriched fact."""
+    small = common.dimension_fits_broadcast(spark, data_dir, "airport_list", "carrier_codes", "plane_registry")
     enriched = enrich_flights(common.published(spark, data_dir), common.airports(spark, data_dir),
-                              common.carriers(spark, data_dir), common.planes(spark, data_dir))
+                              common.carriers(spark, data_dir), common.planes(spark, data_dir), broadcast=small)
     return enriched.groupBy("PlaneManufacturer", "PlaneModel").agg(
         F.count(F.lit(1)).alias("flights"), F.count_distinct("TailNum").alias("aircraft"),
         F.sum("Distance").cast("bigint").alias("total_distance"))
@@ -341,7 +343,7 @@ def build_decade_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     planes = common.planes(spark, data_dir).select(
         F.trim("TailNum").alias("p_tail"),
         (F.floor(F.col("YearManufactured") / 10) * 10).cast("int").alias("build_decade"))
-    planes = maybe_broadcast(planes)
+    planes = maybe_broadcast(planes, common.dimension_fits_broadcast(spark, data_dir, "plane_registry"))
     flights = _flights(spark, data_dir)
     paired = flights.join(planes, flights["TailNum"] == planes["p_tail"], "inner")
     out = paired.groupBy("build_decade").agg(
@@ -369,7 +371,8 @@ def carrier_aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFram
     medians, so the second aggregation sees one row per aircraft-day.
     """
     flights = _flights(spark, data_dir)
-    tails = maybe_broadcast(common.planes(spark, data_dir).select(F.trim("TailNum").alias("p_tail")).distinct())
+    tails = maybe_broadcast(common.planes(spark, data_dir).select(F.trim("TailNum").alias("p_tail")).distinct(),
+                            common.dimension_fits_broadcast(spark, data_dir, "plane_registry"))
     legs = flights.join(tails, flights["TailNum"] == tails["p_tail"], "left_semi")
     days = legs.groupBy("Carrier", "TailNum", "FlightDate").agg(
         F.count(F.lit(1)).alias("legs"),

@@ -37,7 +37,9 @@ WITH published AS ({PUBLISHED_ROWS_SQL}),
 def aircraft_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published flights of registered aircraft, each with its position in the aircraft-day and its predecessor."""
     flights = common.published_rows(spark, data_dir)
-    legs = follow_link(common.planes(spark, data_dir), flights, "TailNum", "TailNum", trim_source=True)
+    small = common.dimension_fits_broadcast(spark, data_dir, "plane_registry")
+    legs = follow_link(common.planes(spark, data_dir), flights, "TailNum", "TailNum", trim_source=True,
+                       broadcast=small)
     w = Window.partitionBy("TailNum", "FlightDate").orderBy(*[F.col(c).asc_nulls_first() for c in LEG_ORDER])
     return legs.select(
         "*",

@@ -58,6 +58,33 @@ WHERE FlightDate IS NOT NULL AND ScheduledDepTime IS NOT NULL AND TailNum IS NOT
   AND TailNum NOT IN ('', 'UNKNOW')
 """
 
+def _tod(col: str) -> str:
+    return f"(({col} % 86400000000 + 86400000000) % 86400000000) // 1000000"
+
+
+def _nearest(diff: str) -> str:
+    return (f"CASE WHEN {diff} IS NULL THEN 0 WHEN abs({diff} - 86400) <= abs({diff}) AND abs({diff} - 86400) <= "
+            f"abs({diff} + 86400) THEN -1 WHEN abs({diff}) <= abs({diff} + 86400) THEN 0 ELSE 1 END")
+
+
+# clean_flights with the midnight fix: arrivals before departure move to the next day, actual times to
+# the day (before, of, after) nearest their schedule, earlier day on a 12-hour tie.
+CLEAN_FLIGHTS_ROLLOVER_SQL = f"""
+SELECT Year_Month_Day_Micros, Carrier, FlightNumber, Origin, Dest, TailNum, CRSDepTime, DepTime, CRSArrTime, ArrTime,
+       ArrDelay, ScheduledElapsedTime, Distance, landed_at, FlightDate, Year, Month, DayOfMonth, DayOfWeek,
+       d0 + to_seconds(s_dep) AS ScheduledDepTime,
+       d0 + to_seconds(s_arr + 86400 * arr_off) AS ScheduledArrTime,
+       d0 + to_seconds(a_dep + 86400 * {_nearest("a_dep - s_dep")}) AS ActualDepTime,
+       d0 + to_seconds(a_arr + 86400 * {_nearest("a_arr - (s_arr + 86400 * arr_off)")}) AS ActualArrTime,
+       CAST(trunc((a_dep + 86400 * {_nearest("a_dep - s_dep")} - s_dep) / 60) AS INTEGER) AS DepDelay
+FROM (
+  SELECT *, CAST(FlightDate AS TIMESTAMP) AS d0, {_tod("CRSDepTime")} AS s_dep, {_tod("CRSArrTime")} AS s_arr,
+         {_tod("DepTime")} AS a_dep, {_tod("ArrTime")} AS a_arr,
+         CASE WHEN {_tod("CRSArrTime")} < {_tod("CRSDepTime")} THEN 1 ELSE 0 END AS arr_off
+  FROM ({CLEAN_FLIGHTS_SQL}) c
+)
+"""
+
 # Published flight rows without the stamp: latest landed_at per key, ties broken by the
 # remaining columns in descending order, as the Spark job breaks them.
 PUBLISHED_ROWS_SQL = f"""
@@ -228,8 +255,9 @@ def airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold fact: published flights with carrier, airport and aircraft attributes."""
+    small = common.dimension_fits_broadcast(spark, data_dir, "airport_list", "carrier_codes", "plane_registry")
     return enrich_flights(common.published(spark, data_dir), common.airports(spark, data_dir),
-                          common.carriers(spark, data_dir), common.planes(spark, data_dir))
+                          common.carriers(spark, data_dir), common.planes(spark, data_dir), broadcast=small)
 
 
 def flights_from_both_dumps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,9 @@ def flights_arriving_in_state(spark: SparkSession, data_dir: str, state: str | N
     if state is None:
         state = (top_values(airports, "state", 1) or [None])[0]
     in_state = airports.where(F.col("state") == F.lit(state))
-    return follow_link(in_state, common.published(spark, data_dir), "iata", "Dest", trim_source=True)
+    small = common.dimension_fits_broadcast(spark, data_dir, "airport_list")
+    return follow_link(in_state, common.published(spark, data_dir), "iata", "Dest", trim_source=True,
+                       broadcast=small)
 
 
 FLIGHTS_OF_MANUFACTURER_SQL = _P + f"""
@@ -94,7 +96,9 @@ def flights_of_manufacturer(spark: SparkSession, data_dir: str, manufacturer: st
     if manufacturer is None:
         manufacturer = (top_values(planes, "Manufacturer", 1) or [None])[0]
     fleet = planes.where(F.col("Manufacturer") == F.lit(manufacturer))
-    return follow_link(fleet, common.published(spark, data_dir), "TailNum", "TailNum", trim_source=True)
+    small = common.dimension_fits_broadcast(spark, data_dir, "plane_registry")
+    return follow_link(fleet, common.published(spark, data_dir), "TailNum", "TailNum", trim_source=True,
+                       broadcast=small)
 
 
 AIRPORTS_SERVED_BY_CARRIER_SQL = _P + f"""
@@ -114,7 +118,9 @@ def airports_served_by_carrier(spark: SparkSession, data_dir: str, carrier: str
     if carrier is None:
         carrier = (busiest_carriers(flights, 1) or [None])[0]
     moves = airport_movements(flights.where(F.col("Carrier") == F.lit(carrier)))
-    return follow_link(common.airports(spark, data_dir), moves, "iata", "airport_code", trim_source=True)
+    small = common.dimension_fits_broadcast(spark, data_dir, "airport_list")
+    return follow_link(common.airports(spark, data_dir), moves, "iata", "airport_code", trim_source=True,
+                       broadcast=small)
 
 
 _AIRPORT_ATTRS = {"airport": "Airport", "city": "City", "state": "State", "country": "Country",
@@ -161,4 +167,5 @@ def flight_object_view(spark: SparkSession, data_dir: str, carrier: str | None =
         Link("Carrier", common.carriers(spark, data_dir), "carrier_code", {"carrier_name": "CarrierName"}),
         Link("TailNum", common.planes(spark, data_dir), "TailNum", _PLANE_ATTRS),
     ]
-    return object_view(chosen, links)
+    small = common.dimension_fits_broadcast(spark, data_dir, "airport_list", "carrier_codes", "plane_registry")
+    return object_view(chosen, links, broadcast=small)

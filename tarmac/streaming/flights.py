@@ -34,12 +34,61 @@ from tarmac.plans.airline import (
     published_projection,
 )
 from tarmac.plans.data_quality import landing_lag_micros, whole_days
+from tarmac.plans.star import CLEAN_AIRPORTS_SQL, CLEAN_CARRIERS_SQL, CLEAN_FLIGHTS_SQL, CLEAN_PLANES_SQL
 from tarmac.session import run_folder
 from tarmac.sources.io import raw_table
 
 LATE_AFTER_DAYS = 7
 
 
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the final state after the whole dump has streamed through.
+# ---------------------------------------------------------------------------------------------
+
+_PUBLISHED_COLS = ("FlightDate, Carrier, FlightNumber, TailNum, Origin, Dest, Distance, ScheduledDepTime, "
+                   "ActualDepTime, ScheduledArrTime, ActualArrTime, DepDelay, ArrDelay, ScheduledElapsedTime")
+_KEY = "FlightDate, Carrier, FlightNumber, Origin, Dest"
+_REST = ("TailNum", "Distance", "ScheduledDepTime", "ActualDepTime", "ScheduledArrTime", "ActualArrTime",
+         "DepDelay", "ArrDelay", "ScheduledElapsedTime")
+
+INCREMENTAL_FLIGHT_LOAD_SQL = f"""
+SELECT {_PUBLISHED_COLS}, landed_at FROM ({CLEAN_FLIGHTS_SQL}) c
+QUALIFY row_number() OVER (PARTITION BY {_KEY}
+  ORDER BY landed_at DESC NULLS LAST, {", ".join(f"{c} DESC NULLS LAST" for c in _REST)}) = 1
+"""
+
+# First-landed row per flight key; among rows landing at the same instant the smallest by the other columns.
+_FIRST_LANDED_SQL = f"""
+SELECT {_PUBLISHED_COLS} FROM ({CLEAN_FLIGHTS_SQL}) c
+QUALIFY row_number() OVER (PARTITION BY {_KEY}
+  ORDER BY landed_at ASC NULLS FIRST, {", ".join(f"{c} ASC NULLS FIRST" for c in _REST)}) = 1
+"""
+
+STREAM_HOURLY_DELAY_SQL = f"""
+SELECT date_trunc('hour', ScheduledDepTime) AS window_start, count(*) AS departures, avg(DepDelay) AS mean_dep_delay
+FROM ({_FIRST_LANDED_SQL}) k GROUP BY 1
+"""
+
+STREAM_ENRICH_FLIGHTS_SQL = f"""
+WITH f AS ({_FIRST_LANDED_SQL}),
+     c AS (SELECT trim(carrier_code, ' ') AS k, carrier_name FROM ({CLEAN_CARRIERS_SQL}) x),
+     a AS (SELECT trim(iata, ' ') AS k, airport FROM ({CLEAN_AIRPORTS_SQL}) x),
+     p AS (SELECT trim(TailNum, ' ') AS k, Manufacturer, Model FROM ({CLEAN_PLANES_SQL}) x)
+SELECT f.*, c.carrier_name AS CarrierName, o.airport AS OriginAirportName, d.airport AS DestAirportName,
+       p.Manufacturer AS PlaneManufacturer, p.Model AS PlaneModel, current_timestamp AS ingestion_ts_utc
+FROM f LEFT JOIN c ON f.Carrier = c.k LEFT JOIN a o ON f.Origin = o.k LEFT JOIN a d ON f.Dest = d.k
+       LEFT JOIN p ON f.TailNum = p.k
+"""
+
+STREAM_LATE_QUARANTINE_SQL = """
+SELECT * EXCLUDE (lag), CAST(trunc(lag / 86400000000) AS INTEGER) AS lag_days FROM (
+  SELECT *, epoch_us(landed_at)
+            - (Year_Month_Day_Micros - ((Year_Month_Day_Micros % 86400000000 + 86400000000) % 86400000000)) AS lag
+  FROM flight_records WHERE Year_Month_Day_Micros IS NOT NULL)
+WHERE lag > 7 * 86400000000
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Plumbing
 # ---------------------------------------------------------------------------------------------

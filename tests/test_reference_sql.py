@@ -5,10 +5,12 @@ import os
 import pytest
 
 from tarmac.plans import data_quality, reports, rotations, star, traversal
+from tarmac.streaming import flights as streaming
 from tests.reference_check import assert_matches, duck
 
 CASES = [
     (star.clean_flight_records, star.CLEAN_FLIGHTS_SQL),
+    (star.clean_flight_records_rollover, star.CLEAN_FLIGHTS_ROLLOVER_SQL),
     (star.published_flights, star.PUBLISH_FLIGHTS_SQL),
     (star.carrier_dimension, star.CLEAN_CARRIERS_SQL),
     (star.carrier_dimension_fold_case, star.CLEAN_CARRIERS_FOLD_CASE_SQL),
@@ -63,6 +65,11 @@ CASES = [
     (rotations.tail_rotation_breaks, rotations.TAIL_ROTATION_CHECK_SQL),
     (rotations.aircraft_turnaround, rotations.AIRCRAFT_TURNAROUND_SQL),
     (rotations.delay_propagation, rotations.DELAY_PROPAGATION_SQL),
+    (streaming.incremental_flight_load_job, streaming.INCREMENTAL_FLIGHT_LOAD_SQL),
+    (streaming.stream_carrier_share_job, reports.MARKET_SHARE_SQL),
+    (streaming.stream_hourly_delay_job, streaming.STREAM_HOURLY_DELAY_SQL),
+    (streaming.stream_enrich_flights_job, streaming.STREAM_ENRICH_FLIGHTS_SQL),
+    (streaming.stream_late_quarantine_job, streaming.STREAM_LATE_QUARANTINE_SQL),
 ]
 
 
