@@ -93,6 +93,17 @@ def first_available(df: DataFrame, name: str, candidates: Sequence[str],
     return df.withColumn(name, fallback(df))
 
 
+def date_parts(df: DataFrame, col: str, names: Sequence[str] = ("Year", "Month", "DayOfMonth", "DayOfWeek")
+               ) -> DataFrame:
+    """Add year, month, day of month and day of week (Sunday is 1) of date ``col``.
+
+    Existing columns with those names are replaced in place.
+    """
+    year, month, day, weekday = names
+    return df.withColumns({year: F.year(col), month: F.month(col), day: F.dayofmonth(col),
+                           weekday: F.dayofweek(col)})
+
+
 def stamp_ingestion(df: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
     """Append ``ingestion_ts_utc``: ``at`` if given, else the query's start instant."""
     value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")

@@ -29,6 +29,7 @@ from tarmac.operators.links import lookup, lookup_roles, lookup_using
 from tarmac.operators.quality import cap_rows, keep_best, latest_per_key, require_length
 from tarmac.operators.schema import (
     INGESTION_COLUMN,
+    date_parts,
     drop_columns,
     ensure_columns,
     first_available,
@@ -160,12 +161,7 @@ def clean_flights(raw: DataFrame, date_col: str | None = None, rollover: bool =
     if "TailNum" not in raw.columns:
         raise ValueError("missing required column: TailNum")
     df = raw.withColumn("FlightDate", epoch_date(date_col))
-    df = df.withColumns({
-        "Year": F.year("FlightDate"),
-        "Month": F.month("FlightDate"),
-        "DayOfMonth": F.dayofmonth("FlightDate"),
-        "DayOfWeek": F.dayofweek("FlightDate"),
-    })
+    df = date_parts(df, "FlightDate", DATE_PARTS)
     df = rebuild_times(df, "FlightDate", rollover=rollover)
     if "ArrDelay" in df.columns:
         df = df.withColumn("ArrDelay", truncated_int("ArrDelay"))
