@@ -34,13 +34,17 @@ WITH published AS ({PUBLISHED_ROWS_SQL}),
 """
 
 
-def aircraft_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published flights of registered aircraft, each with its position in the aircraft-day and its predecessor."""
-    flights = common.published_rows(spark, data_dir)
-    small = common.dimension_fits_broadcast(spark, data_dir, "plane_registry")
-    legs = follow_link(common.planes(spark, data_dir), flights, "TailNum", "TailNum", trim_source=True,
-                       broadcast=small)
-    w = Window.partitionBy("TailNum", "FlightDate").orderBy(*[F.col(c).asc_nulls_first() for c in LEG_ORDER])
+# An aircraft-day with more legs than this is split into per-minute sub-groups before the window.
+HOT_GROUP_LEGS = 10_000
+_DAY = ("TailNum", "FlightDate")
+
+
+def _leg_order(prefix: str = "") -> list:
+    return [F.col(f"{prefix}{c}").asc_nulls_first() for c in LEG_ORDER]
+
+
+def _pair_legs(legs: DataFrame, group: list[str]) -> DataFrame:
+    w = Window.partitionBy(*group).orderBy(*_leg_order())
     return legs.select(
         "*",
         F.row_number().over(w).alias("leg"),
@@ -50,6 +54,67 @@ def aircraft_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _pair_hot_legs(legs: DataFrame) -> DataFrame:
+    """Leg pairing for very large aircraft-days, without one window over the whole day.
+
+    The day's legs are split by the minute of ScheduledDepTime, a monotone
+    function of the first ordering column, so each minute holds a contiguous
+    run of the day's order. Each minute is ordered on its own; a small
+    per-minute summary (legs, last leg's Dest, arrival and delay) then gives
+    every minute its offset in the day and the leg just before it.
+    """
+    minute = F.coalesce(F.hour("ScheduledDepTime") * 60 + F.minute("ScheduledDepTime"), F.lit(-1))
+    legs = legs.withColumn("__minute", minute)
+    paired = _pair_legs(legs, [*_DAY, "__minute"])
+    last = F.max(F.struct(*[F.struct(F.col(c).isNotNull(), F.col(c)) for c in LEG_ORDER],
+                          F.col("Dest").alias("dest"), F.col("ActualArrTime").alias("arr"),
+                          F.col("ArrDelay").alias("arr_delay")))
+    summary = legs.groupBy(*_DAY, "__minute").agg(F.count(F.lit(1)).alias("__n"), last.alias("__last"))
+    w = Window.partitionBy(*_DAY).orderBy("__minute")
+    summary = summary.select(
+        *_DAY, "__minute",
+        (F.sum("__n").over(w) - F.col("__n")).alias("__offset"),
+        F.lag("__last.dest").over(w).alias("__b_dest"),
+        F.lag("__last.arr").over(w).alias("__b_arr"),
+        F.lag("__last.arr_delay").over(w).alias("__b_delay"),
+    )
+    joined = paired.join(summary, [*_DAY, "__minute"])
+    first_in_minute = F.col("leg") == 1
+    return joined.select(
+        *[c for c in paired.columns if c not in ("leg", "prev_dest", "prev_arr", "prev_arr_delay", "__minute")],
+        (F.col("leg") + F.col("__offset")).alias("leg"),
+        F.when(first_in_minute, F.col("__b_dest")).otherwise(F.col("prev_dest")).alias("prev_dest"),
+        F.when(first_in_minute, F.col("__b_arr")).otherwise(F.col("prev_arr")).alias("prev_arr"),
+        F.when(first_in_minute, F.col("__b_delay")).otherwise(F.col("prev_arr_delay")).alias("prev_arr_delay"),
+    )
+
+
+def pair_consecutive_legs(legs: DataFrame, hot_group_legs: int = HOT_GROUP_LEGS) -> DataFrame:
+    """Each leg with its position in its aircraft-day and its predecessor's Dest, arrival and ArrDelay.
+
+    Aircraft-days are counted first (a map-side combined aggregate); the few
+    with more than ``hot_group_legs`` legs take the split path, all others one
+    window partition per aircraft-day.
+    """
+    sizes = legs.groupBy(*_DAY).agg(F.count(F.lit(1)).alias("__day_legs"))
+    hot = sizes.where(F.col("__day_legs") > hot_group_legs).drop("__day_legs")
+    # The hot list holds at most rows / hot_group_legs entries; adaptive execution broadcasts it once its
+    # measured size is known, and shuffles otherwise.
+    marked = legs.join(hot.withColumn("__hot", F.lit(True)), list(_DAY), "left")
+    normal = _pair_legs(marked.where(F.col("__hot").isNull()).drop("__hot"), list(_DAY))
+    split = _pair_hot_legs(marked.where(F.col("__hot").isNotNull()).drop("__hot"))
+    return normal.unionByName(split.select(*normal.columns))
+
+
+def aircraft_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published flights of registered aircraft, each with its position in the aircraft-day and its predecessor."""
+    flights = common.published_rows(spark, data_dir)
+    small = common.dimension_fits_broadcast(spark, data_dir, "plane_registry")
+    legs = follow_link(common.planes(spark, data_dir), flights, "TailNum", "TailNum", trim_source=True,
+                       broadcast=small)
+    return pair_consecutive_legs(legs)
+
+
 def _turns(pairs: DataFrame) -> DataFrame:
     return pairs.where((F.col("leg") > 1) & F.col("Origin").isNotNull() & F.col("prev_dest").isNotNull()
                        & (F.col("Origin") == F.col("prev_dest")))

@@ -196,3 +196,25 @@ def test_enrich_keeps_flights_and_stamps_once(spark):
     assert (r["CarrierName"], r["OriginAirportName"], r["DestAirportName"], r["PlaneManufacturer"]) == \
         ("Alpha", "Aport", None, "Mk")
     assert out.select(F.col("ingestion_ts_utc").cast("long")).first()[0] == int(at.timestamp())
+
+
+def test_hot_aircraft_day_split_matches_single_window(spark):
+    from tarmac.plans.rotations import pair_consecutive_legs
+
+    base = dt.datetime(2000, 1, 1)
+    rows = []
+    for i in range(400):
+        minute = (i * 7) % 300
+        dest = None if i % 37 == 0 else f"D{i % 5}"
+        sched = None if i % 101 == 0 else base + dt.timedelta(minutes=minute)
+        rows.append(("N1", dt.date(2000, 1, 1), sched, f"C{i % 3}", i, f"O{i % 4}", dest,
+                     base + dt.timedelta(minutes=minute + 30), i % 20))
+    rows.append(("N2", dt.date(2000, 1, 1), base, "C", 1, "A", "B", base, 1))
+    schema = ("TailNum string, FlightDate date, ScheduledDepTime timestamp_ntz, Carrier string, "
+              "FlightNumber long, Origin string, Dest string, ActualArrTime timestamp_ntz, ArrDelay int")
+    legs = spark.createDataFrame(rows, schema)
+    cols = ["TailNum", "FlightDate", "FlightNumber", "leg", "prev_dest", "prev_arr", "prev_arr_delay"]
+    split = sorted(tuple(r) for r in pair_consecutive_legs(legs, hot_group_legs=50).select(cols).collect())
+    whole = sorted(tuple(r) for r in pair_consecutive_legs(legs, hot_group_legs=10 ** 9).select(cols).collect())
+    assert split == whole
+    assert len(split) == 401
