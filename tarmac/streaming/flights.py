@@ -9,7 +9,7 @@ Batch outputs are written per micro-batch into ``<table>/batch_id=<n>``,
 replacing that folder, so a batch re-run after a failure rewrites exactly
 what it wrote before and never appends twice. Jobs that must know which
 flight keys earlier batches already kept read only folders of smaller
-``batch_id``.
+``batch_id``, and only the flight months the new batch touches.
 """
 
 from __future__ import annotations
@@ -138,14 +138,6 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-def committed_batches(spark: SparkSession, table: str, schema: StructType, before: int) -> DataFrame:
-    """Rows written by micro-batches numbered below ``before`` (empty when none)."""
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema.add("batch_id", "long")).parquet(table)
-    return rows.where(F.col("batch_id") < before).drop("batch_id")
-
-
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "append") -> None:
     """Process everything available now through ``handler`` (foreachBatch), then stop."""
@@ -169,6 +161,38 @@ def first_landed_new_flights(batch: DataFrame, seen: DataFrame) -> DataFrame:
     return _null_safe_key_join(candidates, seen, "left_anti")
 
 
+KEY_MONTH = "flight_month"
+
+
+def _key_month() -> F.Column:
+    return F.date_format("FlightDate", "yyyy-MM")
+
+
+def write_kept_keys(kept: DataFrame, table: str, batch_id: int) -> None:
+    """Store a batch's kept flight keys under ``batch_id=<n>``, partitioned by flight month."""
+    keys = kept.select(*FLIGHT_KEY).withColumn(KEY_MONTH, _key_month())
+    keys.write.mode("overwrite").partitionBy(KEY_MONTH).parquet(f"{table}/batch_id={batch_id}")
+
+
+def kept_keys_before(spark: SparkSession, table: str, key_schema: StructType, batch: DataFrame,
+                     batch_id: int) -> DataFrame:
+    """Keys kept by earlier batches, read only for the flight months ``batch`` touches.
+
+    The months of one batch are a short list, so the read prunes to those
+    partition folders and the anti join's work follows the batch, not the
+    whole history.
+    """
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], key_schema)
+    months = [r[0] for r in clean_flights(batch).select(_key_month().alias("m")).distinct().collect()]
+    if not months:
+        return spark.createDataFrame([], key_schema)
+    schema = StructType(list(key_schema.fields)).add("batch_id", "long").add(KEY_MONTH, "string")
+    rows = spark.read.schema(schema).parquet(table)
+    rows = rows.where((F.col("batch_id") < batch_id) & F.col(KEY_MONTH).isin(months))
+    return rows.select(*FLIGHT_KEY)
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------------------------
@@ -240,14 +264,16 @@ def stream_hourly_delay(spark: SparkSession, source: str, state: str, checkpoint
     key_schema = published_projection(clean_flights(spark.createDataFrame([], schema))).select(*FLIGHT_KEY).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = committed_batches(spark, seen_table, key_schema, batch_id)
+        batch = batch.persist()
+        seen = kept_keys_before(spark, seen_table, key_schema, batch, batch_id)
         kept = first_landed_new_flights(batch, seen).persist()
-        write_batch(kept.select(*FLIGHT_KEY), seen_table, batch_id)
+        write_kept_keys(kept, seen_table, batch_id)
         hourly = kept.groupBy(F.date_trunc("hour", "ScheduledDepTime").cast("timestamp_ntz").alias("window_start")) \
             .agg(F.count(F.lit(1)).alias("departures"), F.sum("DepDelay").alias("delay_sum"),
                  F.count("DepDelay").alias("delay_count"))
         write_batch(hourly, deltas_table, batch_id)
         kept.unpersist()
+        batch.unpersist()
 
     run_to_end(flight_stream(spark, source, schema), handle, checkpoint)
     deltas = spark.read.parquet(deltas_table)
@@ -301,13 +327,15 @@ def stream_enrich_flights(spark: SparkSession, source: str, dimensions: dict[str
     key_schema = published_projection(clean_flights(spark.createDataFrame([], schema))).select(*FLIGHT_KEY).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = committed_batches(spark, seen_table, key_schema, batch_id)
+        batch = batch.persist()
+        seen = kept_keys_before(spark, seen_table, key_schema, batch, batch_id)
         kept = first_landed_new_flights(batch, seen).persist()
-        write_batch(kept.select(*FLIGHT_KEY), seen_table, batch_id)
+        write_kept_keys(kept, seen_table, batch_id)
         flights = kept.select(*[c for c in PUBLISHED_COLUMNS if c in kept.columns])
         gold = enrich_flights(flights, dims["airports"], dims["carriers"], dims["planes"])
         write_batch(gold, gold_table, batch_id)
         kept.unpersist()
+        batch.unpersist()
 
     run_to_end(flight_stream(spark, source, schema), handle, checkpoint)
     return spark.read.parquet(gold_table).drop("batch_id")
