@@ -218,7 +218,7 @@ def published_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_flights(raw_table(spark, data_dir, "flight_records"))
 
 
-# The demo row limit the original publishing run applied before deduplication.
+# Demo row limit for a capped publishing run, applied to clean rows before deduplication.
 DEMO_ROW_CAP = 5_000_000
 
 
