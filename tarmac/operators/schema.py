@@ -18,18 +18,33 @@ INGESTION_COLUMN = "ingestion_ts_utc"
 _INT_TYPES = {"int", "integer"}
 
 
+def _case_sensitive(df: DataFrame) -> bool:
+    return str(df.sparkSession.conf.get("spark.sql.caseSensitive", "false")).lower() == "true"
+
+
+def _present(df: DataFrame) -> set[str]:
+    """Column names as Spark resolves them: folded to lower case unless the session is case-sensitive."""
+    return set(df.columns) if _case_sensitive(df) else {c.lower() for c in df.columns}
+
+
+def _key(df: DataFrame, name: str) -> str:
+    return name if _case_sensitive(df) else name.lower()
+
+
 def rename_columns(df: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Rename source columns to canonical names; absent sources are skipped.
 
     ``aliases`` maps a source name to its canonical name; several sources may
-    share one. Names compare exactly, case included. When more than one
-    candidate is present, a column already named canonically wins, then the
-    first alias in mapping order; the others are left as they are.
+    share one. Source names compare exactly, case included. When more than one
+    candidate is present, a column already named canonically (in any case, as
+    Spark resolves it) wins, then the first alias in mapping order; the others
+    are left as they are.
     """
     present = set(df.columns)
+    resolved = _present(df)
     chosen: dict[str, str] = {}
     for target in dict.fromkeys(aliases.values()):
-        if target in present:
+        if _key(df, target) in resolved:
             continue
         for source, dest in aliases.items():
             if dest == target and source in present and source not in chosen:
@@ -41,8 +56,13 @@ def rename_columns(df: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
 
 
 def ensure_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add each absent column as a null of the given type."""
-    missing = {name: F.lit(None).cast(t) for name, t in types.items() if name not in df.columns}
+    """Add each absent column as a null of the given type.
+
+    Presence follows Spark's name resolution, so a column differing only in
+    case is kept with its values rather than overwritten with nulls.
+    """
+    resolved = _present(df)
+    missing = {name: F.lit(None).cast(t) for name, t in types.items() if _key(df, name) not in resolved}
     return df.withColumns(missing) if missing else df
 
 
