@@ -41,10 +41,10 @@ def rename_columns(df: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     are left as they are.
     """
     present = set(df.columns)
-    resolved = _present(df)
     chosen: dict[str, str] = {}
     for target in dict.fromkeys(aliases.values()):
-        if _key(df, target) in resolved:
+        sources = {src for src, dest in aliases.items() if dest == target}
+        if any(_key(df, c) == _key(df, target) and (c == target or c not in sources) for c in df.columns):
             continue
         for source, dest in aliases.items():
             if dest == target and source in present and source not in chosen:
