@@ -104,19 +104,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the ``version=<n>`` folders directly under ``root``."""
-    if not path_exists(spark, root):
-        return []
-    fs, jpath = _fs(spark, root)
-    found = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            found.append(int(name.split("=", 1)[1]))
-    return found
-
-
 def _source_pattern(spark: SparkSession, path: str) -> str:
     """The file stream source reads folders; a single file is given as a one-file glob."""
     fs, jpath = _fs(spark, path)
@@ -201,35 +188,38 @@ def incremental_flight_load(spark: SparkSession, source: str, target: str, check
     """Keep a clean flight table current as raw rows land: clean each batch, upsert by flight key.
 
     A key is inserted when new and replaced when the incoming row landed
-    later than the stored one. The target is stored as one snapshot folder per
-    micro-batch (``target/version=<n>``); a batch merges into the latest
-    complete snapshot before it, so a retried batch rebuilds the same
-    snapshot. Returns the latest snapshot: published columns plus landed_at.
-    """
-    schema = spark.read.parquet(source).schema
+    later than the stored one. The target is partitioned by flight month and
+    each micro-batch rewrites only the months its rows touch:
 
-    def snapshot(n: int) -> str:
-        return f"{target}/version={n:012d}"
+    1. the stored rows of those months are merged with the batch (latest
+       landing per key) into ``target/_staging/batch_id=<n>``;
+    2. the staged rows replace exactly those month partitions of the target.
 
-    def latest_before(n: int | None) -> str | None:
-        versions = [v for v in snapshot_versions(spark, target) if n is None or v < n]
-        for k in sorted(versions, reverse=True):
-            if path_exists(spark, f"{snapshot(k)}/_SUCCESS"):
-                return snapshot(k)
-        return None
+    Keeping the latest row per key is idempotent, so a batch retried after a
+    failure at any point (the checkpoint replays it) produces the same table.
+    Returns the target: published columns plus landed_at.
+    """
+    schema = spark.read.parquet(source).schema
+    table, staging = f"{target}/table", f"{target}/_staging"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = published_projection(clean_flights(batch))
-        previous = latest_before(batch_id)
-        rows = incoming if previous is None else spark.read.parquet(previous).unionByName(incoming)
-        latest_flights(rows).write.mode("overwrite").parquet(snapshot(batch_id))
+        incoming = published_projection(clean_flights(batch)).withColumn(KEY_MONTH, _key_month()).persist()
+        months = [r[0] for r in incoming.select(KEY_MONTH).distinct().collect()]
+        rows = incoming
+        if months and path_exists(spark, table):
+            stored = spark.read.schema(incoming.schema).parquet(table).where(F.col(KEY_MONTH).isin(months))
+            rows = stored.unionByName(incoming)
+        merged = latest_flights(rows.drop(KEY_MONTH)).withColumn(KEY_MONTH, _key_month())
+        merged.write.mode("overwrite").parquet(f"{staging}/batch_id={batch_id}")
+        (spark.read.parquet(f"{staging}/batch_id={batch_id}").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(KEY_MONTH).parquet(table))
+        incoming.unpersist()
 
     run_to_end(flight_stream(spark, source, schema), merge, checkpoint)
-    final = latest_before(None)
-    if final is None:
-        empty = published_projection(clean_flights(spark.createDataFrame([], schema)))
+    empty = published_projection(clean_flights(spark.createDataFrame([], schema)))
+    if not path_exists(spark, table):
         return empty
-    return spark.read.parquet(final)
+    return spark.read.parquet(table).select(*empty.columns)
 
 
 def stream_carrier_share(spark: SparkSession, source: str, result: str, checkpoint: str) -> DataFrame:
