@@ -39,28 +39,26 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str | None = N
     """One whole row per key: the one with the greatest ``order_col``.
 
     Null keys compare equal. Ties on ``order_col`` are broken by the other
-    columns in table order, so the survivor is repeatable. Without
-    ``order_col`` the survivor is simply the greatest row by those columns.
-
-    Runs as one hash-partitioned aggregation with a map-side partial step, so
-    a key repeated in many input partitions is reduced before the shuffle and
-    a hot key never sends all its rows to one task.
+    columns in table order (greater first, nulls last), so the survivor is
+    repeatable. Without ``order_col`` the survivor is simply the greatest row
+    by those columns.
+
+    Written as ``row_number() == 1`` over the key: Spark then keeps only the
+    top row per key inside each map task before the shuffle (a partial group
+    limit), so a key repeated across many partitions, however hot, sends at
+    most one row per task.
     """
     rest = [c for c in df.columns if c not in keys]
     ordered = ([order_col] if order_col else []) + [c for c in rest if c != order_col]
     if not ordered:
         return df.dropDuplicates(list(keys))
-    best = F.max(F.struct(*[F.col(c) for c in ordered])).alias("__best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*[F.col(c) if c in keys else F.col(f"__best.{c}").alias(c) for c in df.columns])
+    return keep_best(df, keys, [F.col(c).desc_nulls_last() for c in ordered])
 
 
 def earliest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """One whole row per key: the one with the smallest ``order_col`` (ties by the other columns)."""
+    """One whole row per key: the one with the smallest ``order_col`` (ties: smallest other columns, nulls first)."""
     rest = [c for c in df.columns if c not in keys and c != order_col]
-    best = F.min(F.struct(F.col(order_col), *[F.col(c) for c in rest])).alias("__best")
-    out = df.groupBy(*keys).agg(best)
-    return out.select(*[F.col(c) if c in keys else F.col(f"__best.{c}").alias(c) for c in df.columns])
+    return keep_best(df, keys, [F.col(c).asc_nulls_first() for c in [order_col, *rest]])
 
 
 def dedupe(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -25,7 +25,7 @@ def test_cleaning_is_narrow_and_pushes_filters(spark, sf):
 def test_publishing_shuffles_once_with_a_partial_step(spark, sf):
     text = plan(star.published_flights(spark, sf))
     assert text.count("Exchange hashpartitioning") == 1
-    assert text.count("SortAggregate") == 2 or text.count("HashAggregate") == 2
+    assert text.count("WindowGroupLimit") == 2
 
 
 def test_enrichment_broadcasts_all_four_dimension_joins(spark, sf):
