@@ -17,6 +17,8 @@ from tarmac.functions import minutes_between
 from tarmac.operators.links import follow_link
 from tarmac.operators.metrics import LATE_MINUTES
 from tarmac.plans import common
+from tarmac.session import broadcast_row_limit
+from tarmac.sources.io import raw_table
 from tarmac.plans.star import CLEAN_PLANES_SQL, PUBLISHED_ROWS_SQL
 
 LEG_ORDER = ("ScheduledDepTime", "Carrier", "FlightNumber", "Origin", "Dest")
@@ -89,18 +91,24 @@ def _pair_hot_legs(legs: DataFrame) -> DataFrame:
     )
 
 
-def pair_consecutive_legs(legs: DataFrame, hot_group_legs: int = HOT_GROUP_LEGS) -> DataFrame:
+def pair_consecutive_legs(legs: DataFrame, hot_group_legs: int = HOT_GROUP_LEGS,
+                          max_rows: int | None = None) -> DataFrame:
     """Each leg with its position in its aircraft-day and its predecessor's Dest, arrival and ArrDelay.
 
     Aircraft-days are counted first (a map-side combined aggregate); the few
     with more than ``hot_group_legs`` legs take the split path, all others one
     window partition per aircraft-day.
+
+    ``max_rows``, an upper bound on the rows of ``legs``, proves the hot list
+    has at most ``max_rows / hot_group_legs`` entries; when that fits the
+    broadcast bound the list is broadcast, otherwise it is shuffle-joined.
     """
     sizes = legs.groupBy(*_DAY).agg(F.count(F.lit(1)).alias("__day_legs"))
     hot = sizes.where(F.col("__day_legs") > hot_group_legs).drop("__day_legs")
-    # The hot list holds at most rows / hot_group_legs entries; adaptive execution broadcasts it once its
-    # measured size is known, and shuffles otherwise.
-    marked = legs.join(hot.withColumn("__hot", F.lit(True)), list(_DAY), "left")
+    hot = hot.withColumn("__hot", F.lit(True))
+    if max_rows is not None and max_rows // hot_group_legs <= broadcast_row_limit(legs.sparkSession):
+        hot = F.broadcast(hot)
+    marked = legs.join(hot, list(_DAY), "left")
     normal = _pair_legs(marked.where(F.col("__hot").isNull()).drop("__hot"), list(_DAY))
     split = _pair_hot_legs(marked.where(F.col("__hot").isNotNull()).drop("__hot"))
     return normal.unionByName(split.select(*normal.columns))
@@ -112,7 +120,8 @@ def aircraft_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     small = common.dimension_fits_broadcast(spark, data_dir, "plane_registry")
     legs = follow_link(common.planes(spark, data_dir), flights, "TailNum", "TailNum", trim_source=True,
                        broadcast=small)
-    return pair_consecutive_legs(legs)
+    raw_rows = raw_table(spark, data_dir, "flight_records").count()
+    return pair_consecutive_legs(legs, max_rows=raw_rows)
 
 
 def _turns(pairs: DataFrame) -> DataFrame:
