@@ -572,3 +572,29 @@ WHERE est_flights >= 0.002 * n
 def route_heavy_hitters(spark: SparkSession, data_dir: str, phi: float = HEAVY_ROUTE_PHI) -> DataFrame:
     """Every route carrying at least ``phi`` of all flights with both airports known, with its count."""
     return heavy_hitters(_flights(spark, data_dir), ["Origin", "Dest"], phi)
+
+
+CARRIER_DELAY_CAUSES_SQL = _P + """
+SELECT Carrier, CAST(year(FlightDate) AS INTEGER) AS Year, CAST(month(FlightDate) AS INTEGER) AS Month,
+       count(*) FILTER (WHERE ArrDelay >= 15) AS late_arrivals,
+       count(*) FILTER (WHERE ArrDelay >= 15 AND DepDelay >= 15) AS departed_late,
+       count(*) FILTER (WHERE ArrDelay >= 15 AND DepDelay < 15) AS lost_en_route,
+       count(*) FILTER (WHERE ArrDelay >= 15 AND DepDelay IS NULL) AS cause_unknown
+FROM published GROUP BY ALL
+"""
+
+
+def carrier_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late arrivals per carrier and month, split by whether the delay was carried from the gate.
+
+    departed_late: the flight also left 15 or more minutes late; lost_en_route:
+    it left on time and lost the time in the air; cause_unknown: no departure
+    delay is known. The three add up to late_arrivals.
+    """
+    df = _flights(spark, data_dir).withColumns({"Year": F.year("FlightDate"), "Month": F.month("FlightDate")})
+    late = F.col("ArrDelay") >= LATE_MINUTES
+    return df.groupBy("Carrier", "Year", "Month").agg(
+        F.count_if(late).alias("late_arrivals"),
+        F.count_if(late & (F.col("DepDelay") >= LATE_MINUTES)).alias("departed_late"),
+        F.count_if(late & (F.col("DepDelay") < LATE_MINUTES)).alias("lost_en_route"),
+        F.count_if(late & F.col("DepDelay").isNull()).alias("cause_unknown"))

@@ -50,6 +50,7 @@ CASES = [
     (reports.route_summary, reports.ROUTE_SUMMARY_SQL),
     (reports.route_en_route_gain, reports.EN_ROUTE_TIME_GAIN_SQL),
     (reports.route_heavy_hitters, reports.APPROX_ROUTE_HEAVY_HITTERS_SQL),
+    (reports.carrier_delay_causes, reports.CARRIER_DELAY_CAUSES_SQL),
     (data_quality.flight_quality_report, data_quality.FLIGHT_QUALITY_REPORT_SQL),
     (data_quality.quarantine_rejected_flights, data_quality.QUARANTINE_REJECTED_FLIGHTS_SQL),
     (data_quality.duplicate_flight_keys, data_quality.DUPLICATE_FLIGHT_KEYS_SQL),
