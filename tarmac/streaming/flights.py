@@ -242,6 +242,12 @@ def stream_carrier_share(spark: SparkSession, source: str, result: str, checkpoi
                          (F.col("flights") / F.sum("flights").over(Window.partitionBy())).alias("share"))
 
 
+def hour_start(ts: str) -> F.Column:
+    """Start of the clock hour holding a ``timestamp_ntz``, without going through any time zone."""
+    day = F.to_date(F.col(ts)).cast("timestamp_ntz")
+    return F.timestamp_add("HOUR", F.hour(F.col(ts)), day)
+
+
 def stream_hourly_delay(spark: SparkSession, source: str, state: str, checkpoint: str) -> DataFrame:
     """Departures and mean departure delay per scheduled-departure clock hour, as rows land.
 
@@ -258,7 +264,7 @@ def stream_hourly_delay(spark: SparkSession, source: str, state: str, checkpoint
         seen = kept_keys_before(spark, seen_table, key_schema, batch, batch_id)
         kept = first_landed_new_flights(batch, seen).persist()
         write_kept_keys(kept, seen_table, batch_id)
-        hourly = kept.groupBy(F.date_trunc("hour", "ScheduledDepTime").cast("timestamp_ntz").alias("window_start")) \
+        hourly = kept.groupBy(hour_start("ScheduledDepTime").alias("window_start")) \
             .agg(F.count(F.lit(1)).alias("departures"), F.sum("DepDelay").alias("delay_sum"),
                  F.count("DepDelay").alias("delay_count"))
         write_batch(hourly, deltas_table, batch_id)

@@ -218,3 +218,16 @@ def test_hot_aircraft_day_split_matches_single_window(spark):
     whole = sorted(tuple(r) for r in pair_consecutive_legs(legs, hot_group_legs=10 ** 9).select(cols).collect())
     assert split == whole
     assert len(split) == 401
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata", "America/New_York"])
+def test_hour_start_ignores_session_zone(spark, zone):
+    from tarmac.streaming.flights import hour_start
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ'2007-03-11 02:45:10' AS t")
+        assert df.select(hour_start("t")).first()[0] == dt.datetime(2007, 3, 11, 2, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
