@@ -77,9 +77,28 @@ def keep_best(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) ->
 
 
 def cap_rows(df: DataFrame, n: int | None, order_by: Sequence[Column] | None = None) -> DataFrame:
-    """Keep at most ``n`` rows (all when ``n`` is None); ordered when ``order_by`` is given."""
+    """Keep at most ``n`` rows (all when ``n`` is None); the first ``n`` by ``order_by`` when it is given.
+
+    Without an order any ``n`` rows qualify, and no single task gathers
+    them: each row's partition and position come from
+    ``monotonically_increasing_id``, a grouped count gives the rows per input
+    partition (one small row each), a running sum over those counts gives
+    each partition its quota, and rows past their partition's quota are
+    filtered out where they are. The result has exactly ``min(n, rows)`` rows.
+    """
     if n is None:
         return df
     if order_by:
-        df = df.orderBy(*order_by)
-    return df.limit(n)
+        return df.orderBy(*order_by).limit(n)
+    cols = df.columns
+    tagged = df.withColumn("__mid", F.monotonically_increasing_id()).withColumns({
+        "__pid": F.shiftright("__mid", 33),
+        "__pos": F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)),
+    })
+    counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    before = F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
+                        F.lit(0))
+    quota = counts.select("__pid", F.greatest(F.lit(0), F.least(F.col("__n"), F.lit(n) - before)).alias("__quota"))
+    # One quota row per input partition: its size is bounded by the partition count, not the data.
+    kept = tagged.join(F.broadcast(quota), "__pid").where(F.col("__pos") < F.col("__quota"))
+    return kept.select(*cols)

@@ -177,3 +177,12 @@ def test_late_model_beats_the_base_rate_bar(spark, sf):
     r = joined.agg(F.avg(loss(F.col("p_late"))).alias("model"), F.avg(loss(F.lit(base))).alias("base")).first()
     assert scored.where((F.col("p_late") < 0) | (F.col("p_late") > 1)).count() == 0
     assert r["model"] <= 1.01 * r["base"]
+
+
+def test_capped_publishing_keeps_at_most_n_unique_keys(spark, sf):
+    capped = star.published_flights_capped(spark, sf, n=1000)
+    keys = ["FlightDate", "Carrier", "FlightNumber", "Origin", "Dest"]
+    assert capped.count() <= 1000
+    assert capped.count() == capped.select(*keys).distinct().count()
+    clean = common.clean_flight_rows(spark, sf).select(*[c for c in capped.columns if c != "ingestion_ts_utc"])
+    assert capped.drop("ingestion_ts_utc").exceptAll(clean).count() == 0

@@ -87,6 +87,10 @@ def test_dedupe_keep_best_and_cap(spark):
     best = keep_best(df, ["key"], [F.col("t").asc(), F.col("v").asc()])
     assert {(r["key"], r["v"]) for r in best.collect()} == {("k", "a"), (None, "x")}
     assert cap_rows(df, 2).count() == 2 and cap_rows(df, None).count() == 5
+    many = spark.range(0, 1000, numPartitions=7).withColumnRenamed("id", "v")
+    for n in (0, 1, 150, 999, 1000, 5000):
+        capped = cap_rows(many, n).collect()
+        assert len(capped) == min(n, 1000) and len({r["v"] for r in capped}) == len(capped)
 
 
 def test_measures(spark):
