@@ -34,7 +34,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hashes' base, and of its inverse."""
     global _powers
     if len(_powers[0]) < n:
         size = 1 << int(n).bit_length()
@@ -45,12 +46,32 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``values[start:end]`` for every pair; equal runs have equal hashes wherever they lie."""
-    up, down = _power_table(len(values) + 1)
+    up, down = powers(len(values) + 1)
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:len(values)], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Rising unsigned integers as their steps, byte plane by byte plane, which compresses well."""
+    steps = np.diff(values, prepend=values[:1] * 0)
+    return steps.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpack_sorted(raw: bytes, kind: type) -> np.ndarray:
+    """The integers that ``pack_sorted`` was given."""
+    return np.cumsum(unpack_planes(raw, kind), dtype=kind)
+
+
+def pack_planes(values: np.ndarray) -> bytes:
+    """Integers in any order, byte plane by byte plane."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpack_planes(raw: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 @dataclass
 class Texts:
     """A run of texts: their bytes, where each begins and ends, and their row numbers in the batch."""
@@ -78,18 +99,27 @@ class Texts:
         return starts, ends, np.searchsorted(starts, self.bounds)
 
 
-def texts_of(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
+def windows(t: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, text number, hash) of every run of ``width`` words that lies within one text."""
+    starts, ends, first = t.words()
+    text = np.repeat(np.arange(len(t)), np.diff(first))
+    at = np.arange(len(starts))
+    inside = at + width <= first[text + 1]
+    at, text = at[inside], text[inside]
+    return at, text, run_hashes(run_hashes(t.data, starts, ends), at, at + width)
+
+
+def texts_of(column: pa.Array, slice_bytes: int = SLICE_BYTES, rows: int = 512) -> Iterator[Texts]:
     """The column's texts in runs of about ``slice_bytes``; a null text is empty, a longer text is a run of its own."""
     if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    if not len(column):
-        return
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-    row = 0
-    while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + slice_bytes, "right")) - 1)
-        yield Texts(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], row)
-        row = end
+        column = column.combine_chunks() if column.num_chunks else pa.array([], column.type)
+    for first in range(0, len(column), rows):
+        part = pc.fill_null(column.slice(first, rows).cast(pa.large_string()), "")
+        _, offsets, data = part.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[part.offset:part.offset + len(part) + 1]
+        data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+        row = 0
+        while row < len(part):
+            end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + slice_bytes, "right")) - 1)
+            yield Texts(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], first + row)
+            row = end
