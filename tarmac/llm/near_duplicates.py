@@ -153,7 +153,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     blocks = areas.groupBy("area").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = areas.join(blocks, "area").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    sets = placed.join(rows.withColumnRenamed("doc_id", "id"), "id").select("id", "area", "blocks", "block", "text") \
+    # How many documents have neighbours grows with the corpus, so they are merged with the texts, not broadcast.
+    sets = placed.hint("merge").join(rows.withColumnRenamed("doc_id", "id"), "id").select("id", "area", "blocks", "block", "text") \
         .mapInArrow(lambda b: _full_sets(b, words), "id long, area long, blocks int, block int, shingles binary")
     pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
