@@ -178,7 +178,7 @@ def _sample(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, ...]:
 
     rows = picked.mapInArrow(run, "doc_id long, quality long, toxic long, words binary, page binary").toArrow().sort_by("doc_id")
     words = [np.frombuffer(x, np.int32) for x in rows["words"].to_pylist()]
-    page = np.array([np.frombuffer(x, np.float32) for x in rows["page"].to_pylist()]).reshape(len(rows), -1)
+    page = np.stack([np.frombuffer(x, np.float32) for x in rows["page"].to_pylist()]) if len(rows) else np.zeros((0, 0), np.float32)
     order = np.random.default_rng(3).permutation(len(rows))
     text = np.repeat(np.arange(len(rows)), [len(words[i]) for i in order])
     return (text, np.concatenate([np.zeros(0, np.int32), *(words[i] for i in order)]).astype(np.int64), page[order],
