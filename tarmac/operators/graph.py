@@ -4,7 +4,8 @@ Vertices and edges are DataFrames; each round is a join plus a grouped
 aggregation, and the state is checkpointed into the session's checkpoint
 folder every few rounds so the plan never grows with the number of rounds
 and a lost executor recomputes at most those rounds. Nothing is collected
-except one number per convergence check.
+except one number per convergence check. A result is returned only once it is
+final; reaching ``max_rounds`` before that raises an error.
 """
 
 from __future__ import annotations
@@ -47,6 +48,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = merged
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     return labels.withColumnRenamed("label", "component")
 
 
@@ -90,6 +93,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
             .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change after {max_rounds} rounds")
     return ranks.select("id", "score")
 
 
@@ -109,4 +114,6 @@ def bfs_levels(edges: DataFrame, start, max_rounds: int = 100_000) -> DataFrame:
             break
         visited = _cut(visited.unionByName(nxt))
         frontier = nxt
+    else:
+        raise RuntimeError(f"vertices are still being reached after {max_rounds} rounds")
     return visited.where(F.col("level") > 0)

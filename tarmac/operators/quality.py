@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.session import checkpoint_root
+
 
 def require_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep rows with a value in every listed column; fails naming an absent column."""
@@ -84,7 +86,9 @@ def cap_rows(df: DataFrame, n: int | None, order_by: Sequence[Column] | None = N
     ``monotonically_increasing_id``, a grouped count gives the rows per input
     partition (one small row each), a running sum over those counts gives
     each partition its quota, and rows past their partition's quota are
-    filtered out where they are. The result has exactly ``min(n, rows)`` rows.
+    filtered out where they are. The result has exactly ``min(n, rows)`` rows:
+    the input is stored in the checkpoint folder first, so that counting and
+    filtering see the same partitions.
     """
     if n is None:
         return df
@@ -95,6 +99,8 @@ def cap_rows(df: DataFrame, n: int | None, order_by: Sequence[Column] | None = N
         "__pid": F.shiftright("__mid", 33),
         "__pos": F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)),
     })
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint()
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
                         F.lit(0))

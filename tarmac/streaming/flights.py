@@ -195,14 +195,23 @@ def incremental_flight_load(spark: SparkSession, source: str, target: str, check
        landing per key) into ``target/_staging/batch_id=<n>``;
     2. the staged rows replace exactly those month partitions of the target.
 
-    Keeping the latest row per key is idempotent, so a batch retried after a
-    failure at any point (the checkpoint replays it) produces the same table.
+    A batch retried after a failure uses its staged rows if they are complete
+    and only replaces the partitions again: the table may have lost a month in
+    the middle of the replacement, and the staged copy still holds it.
     Returns the target: published columns plus landed_at.
     """
     schema = spark.read.parquet(source).schema
     table, staging = f"{target}/table", f"{target}/_staging"
 
+    def replace_months(staged: str) -> None:
+        (spark.read.parquet(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(KEY_MONTH).parquet(table))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
+        staged = f"{staging}/batch_id={batch_id}"
+        if path_exists(spark, f"{staged}/_SUCCESS"):
+            replace_months(staged)
+            return
         incoming = published_projection(clean_flights(batch)).withColumn(KEY_MONTH, _key_month()).persist()
         months = [r[0] for r in incoming.select(KEY_MONTH).distinct().collect()]
         rows = incoming
@@ -210,9 +219,8 @@ def incremental_flight_load(spark: SparkSession, source: str, target: str, check
             stored = spark.read.schema(incoming.schema).parquet(table).where(F.col(KEY_MONTH).isin(months))
             rows = stored.unionByName(incoming)
         merged = latest_flights(rows.drop(KEY_MONTH)).withColumn(KEY_MONTH, _key_month())
-        merged.write.mode("overwrite").parquet(f"{staging}/batch_id={batch_id}")
-        (spark.read.parquet(f"{staging}/batch_id={batch_id}").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(KEY_MONTH).parquet(table))
+        merged.write.mode("overwrite").parquet(staged)
+        replace_months(staged)
         incoming.unpersist()
 
     run_to_end(flight_stream(spark, source, schema), merge, checkpoint)

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators.graph import connected_components
 from tarmac.operators.links import follow_link, lookup
 from tarmac.operators.metrics import drill_down, fleet_usage, market_share, median_delay, punctuality
 from tarmac.operators.quality import (
@@ -93,6 +94,20 @@ def test_dedupe_keep_best_and_cap(spark):
         assert len(capped) == min(n, 1000) and len({r["v"] for r in capped}) == len(capped)
 
 
+def test_cap_is_exact_after_a_shuffle(spark):
+    grouped = spark.range(0, 100_000).groupBy("id").agg(*(F.max("id").alias(f"c{i}") for i in range(12)))
+    for n in (50_000, 99_999, 200_000):
+        assert cap_rows(grouped, n).count() == min(n, 100_000)
+
+
+def test_unfinished_components_raise(spark):
+    chain = spark.range(0, 12).selectExpr("id AS src", "id + 1 AS dst")
+    vertices = spark.range(0, 13)
+    assert {r["component"] for r in connected_components(vertices, chain).collect()} == {0}
+    with pytest.raises(RuntimeError):
+        connected_components(vertices, chain, max_rounds=3)
+
+
 def test_measures(spark):
     df = spark.createDataFrame(
         [("A", 1, 20, "T1", dt.date(2000, 1, 1), 100, 60), ("A", 2, None, "T1", dt.date(2000, 1, 1), None, 30),

@@ -53,6 +53,22 @@ def test_upsert_across_batches_and_restart(spark, parts, data_root):
     assert again.exceptAll(final).count() == 0 and final.exceptAll(again).count() == 0
 
 
+def test_restart_in_the_middle_of_a_month_replacement(spark, parts):
+    """The last batch is not committed and one month's folder is gone: a restart gives the same table."""
+    _, files = parts
+    root = tempfile.mkdtemp(prefix="stream-stop-", dir="/tmp")
+    _feed(files, f"{root}/inbox", 3)
+    whole = streaming.incremental_flight_load(spark, f"{root}/inbox", f"{root}/target", f"{root}/ck").toPandas()
+    commits = sorted((f for f in os.listdir(f"{root}/ck/commits") if f.isdigit()), key=int)
+    for name in (commits[-1], f".{commits[-1]}.crc"):
+        if os.path.exists(f"{root}/ck/commits/{name}"):
+            os.remove(f"{root}/ck/commits/{name}")
+    staged = spark.read.parquet(f"{root}/target/_staging/batch_id={commits[-1]}")
+    shutil.rmtree(f"{root}/target/table/flight_month={staged.first()['flight_month']}")
+    again = streaming.incremental_flight_load(spark, f"{root}/inbox", f"{root}/target", f"{root}/ck").toPandas()
+    assert sorted(map(str, again.itertuples(index=False))) == sorted(map(str, whole.itertuples(index=False)))
+
+
 def test_first_landed_jobs_across_batches(spark, parts, data_root):
     source, files = parts
     root = tempfile.mkdtemp(prefix="stream-first-", dir="/tmp")
