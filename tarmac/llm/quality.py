@@ -90,15 +90,16 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0, steps: int = 15) -> np.ndarray:
     """Weights of a logistic regression, the intercept last, by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x))]).astype(np.float64)
+    x = np.column_stack([x, np.ones(len(x), np.float32)]).astype(np.float32)
     w, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
     penalty[-1] = 1e-6
     for _ in range(steps):
-        p = _sigmoid(x @ w)
-        gradient = x.T @ (weight * (y - p)) - penalty * w
-        step = np.linalg.solve((x * (weight * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x + np.diag(penalty), gradient)
+        p = _sigmoid(x @ w.astype(np.float32))
+        gradient = x.T @ (weight * (y - p)).astype(np.float32) - penalty * w
+        spread = (weight * np.maximum(p * (1 - p), 1e-6)).astype(np.float32)
+        step = np.linalg.solve((x * spread[:, None]).T @ x + np.diag(penalty), gradient)
         w += step
-        if np.abs(step).max() < 1e-4:
+        if np.abs(step).max() < 1e-3:
             break
     return w
 
