@@ -10,19 +10,14 @@ final; reaching ``max_rounds`` before that raises an error.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.session import checkpoint_root
+from tarmac.session import cut_lineage
 
 CHECKPOINT_EVERY = 10
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Both directions of every edge, once each, without self loops."""
     fwd = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
@@ -37,12 +32,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     among itself and its neighbours; it stops when a round changes nothing.
     Rounds are bounded by the graph's diameter.
     """
-    links = _cut(undirected(edges))
-    labels = _cut(vertices.select(F.col("id"), F.col("id").alias("label")))
+    links = cut_lineage(undirected(edges))
+    labels = cut_lineage(vertices.select(F.col("id"), F.col("id").alias("label")))
     for _ in range(max_rounds):
         offered = links.join(labels, links["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
         merged = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        merged = _cut(merged)
+        merged = cut_lineage(merged)
         changed = merged.join(labels.withColumnRenamed("label", "old"), "id") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = merged
@@ -61,58 +56,51 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     out-edges spreads its score evenly over all vertices. Iterates until the
     L1 change over a block of rounds is below ``tol``.
 
-    Each round reads the previous scores once: every vertex sends its score
-    along its out-edges and, if it has none, into a dangling pool; one grouped
-    sum per target gives the inflow, and the pool total is a sum over the
-    per-vertex rows (one row per vertex, so it stays small).
+    Spreading evenly is also what teleporting does, so both only scale the
+    scores: the rounds follow the out-edges alone, score lost at vertices
+    without any included, and the result is divided by its total at the end.
+    No round needs a sum over all vertices.
     """
     n = vertices.count()
     if n == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("score"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    trans = _cut(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
-    ranks = _cut(vertices.select("id", F.lit(1.0 / n).alias("score")))
-    teleport, d = (1.0 - damping) / n, damping
-    rounds = 0
+    trans = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    base = cut_lineage(vertices.select("id", F.lit(1.0 / n).alias("score")))
+    ranks, rounds = base, 0
     while rounds < max_rounds:
         previous = ranks
         for _ in range(CHECKPOINT_EVERY):
+            # A left join keeps the plan of many rounds quick to optimize; what it adds is one row without an id.
             sent = ranks.join(trans, ranks["id"] == trans["src"], "left").select(
-                F.explode(F.array(
-                    F.struct(F.col("id").alias("v"), F.lit(0.0).alias("inflow"),
-                             F.when(F.col("dst").isNull(), F.col("score")).otherwise(F.lit(0.0)).alias("pool")),
-                    F.struct(F.col("dst").alias("v"), (F.col("score") * F.col("p")).alias("inflow"),
-                             F.lit(0.0).alias("pool")))).alias("m")).select("m.*").where(F.col("v").isNotNull())
-            per_vertex = sent.groupBy("v").agg(F.sum("inflow").alias("inflow"), F.sum("pool").alias("pool"))
-            pool = F.sum("pool").over(Window.partitionBy())
-            ranks = per_vertex.select(F.col("v").alias("id"),
-                                      (F.lit(teleport) + F.lit(d) * (F.col("inflow") + pool / n)).alias("score"))
+                F.col("dst").alias("id"), (F.lit(damping) * F.col("score") * F.col("p")).alias("score"))
+            ranks = base.unionByName(sent).groupBy("id").agg(F.sum("score").alias("score"))
             rounds += 1
-        ranks = _cut(ranks)
-        delta = ranks.join(previous.select("id", F.col("score").alias("old")), "id") \
-            .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
-        if delta is not None and delta < tol:
+        ranks = cut_lineage(ranks)
+        delta, total = ranks.join(previous.select("id", F.col("score").alias("old")), "id") \
+            .agg(F.sum(F.abs(F.col("score") - F.col("old"))), F.sum("score")).first()
+        if delta < tol * total:
             break
     else:
         raise RuntimeError(f"scores still change after {max_rounds} rounds")
-    return ranks.select("id", "score")
+    return ranks.where(F.col("id").isNotNull()).select("id", (F.col("score") / F.lit(total)).alias("score"))
 
 
 def bfs_levels(edges: DataFrame, start, max_rounds: int = 100_000) -> DataFrame:
     """(id, level): fewest directed edges from ``start`` to each reachable vertex, start excluded."""
-    links = _cut(edges.select("src", "dst").distinct())
+    links = cut_lineage(edges.select("src", "dst").distinct())
     spark = edges.sparkSession
-    visited = _cut(spark.createDataFrame([(start, 0)], "id string, level int"))
+    visited = cut_lineage(spark.createDataFrame([(start, 0)], "id string, level int"))
     frontier = visited
     level = 0
     while level < max_rounds:
         level += 1
         nxt = links.join(frontier, links["src"] == frontier["id"]).select(F.col("dst").alias("id")).distinct()
         nxt = nxt.join(visited, "id", "left_anti").select("id", F.lit(level).alias("level"))
-        nxt = _cut(nxt)
+        nxt = cut_lineage(nxt)
         if nxt.limit(1).count() == 0:
             break
-        visited = _cut(visited.unionByName(nxt))
+        visited = cut_lineage(visited.unionByName(nxt))
         frontier = nxt
     else:
         raise RuntimeError(f"vertices are still being reached after {max_rounds} rounds")

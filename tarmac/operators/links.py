@@ -13,15 +13,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.session import broadcast_row_limit
+from tarmac.session import broadcast_byte_limit, broadcast_row_limit
+
+
+# Spark's default size of data it knows nothing about, such as rows made in the program.
+UNKNOWN_BYTES = 2 ** 63 - 1
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of the size of ``df``, from its file sizes and columns; 0 when it has none."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return 0 if size >= UNKNOWN_BYTES else size
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+    """True when ``df`` has at most ``max_rows`` rows and its estimated size is within the byte limit.
 
     Counts at most ``max_rows + 1`` rows, so the check stops early on a large
-    side. The bound defaults to ``spark.tarmac.broadcast.maxRows``.
+    side. The bounds default to ``spark.tarmac.broadcast.maxRows`` and
+    ``spark.tarmac.broadcast.maxBytes``.
     """
+    if estimated_bytes(df) > broadcast_byte_limit(df.sparkSession):
+        return False
     limit = max_rows if max_rows is not None else broadcast_row_limit(df.sparkSession)
     return df.limit(limit + 1).count() <= limit
 
@@ -97,10 +110,11 @@ class Link:
     dimension: DataFrame
     dim_key: str
     columns: Mapping[str, str]
+    broadcast: bool | str = "auto"
 
 
-def object_view(fact: DataFrame, links: Sequence[Link], broadcast: bool | str = "auto") -> DataFrame:
+def object_view(fact: DataFrame, links: Sequence[Link]) -> DataFrame:
     """Resolve every listed attribute of each link on the chosen fact rows (left joins)."""
     for link in links:
-        fact = lookup(fact, link.dimension, link.fact_key, link.dim_key, link.columns, broadcast=broadcast)
+        fact = lookup(fact, link.dimension, link.fact_key, link.dim_key, link.columns, broadcast=link.broadcast)
     return fact

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.session import checkpoint_root
+from tarmac.session import cut_lineage
 
 
 def require_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -99,8 +99,7 @@ def cap_rows(df: DataFrame, n: int | None, order_by: Sequence[Column] | None = N
         "__pid": F.shiftright("__mid", 33),
         "__pos": F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)),
     })
-    checkpoint_root(df.sparkSession)
-    tagged = tagged.checkpoint()
+    tagged = cut_lineage(tagged)
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
                         F.lit(0))

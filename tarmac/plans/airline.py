@@ -9,7 +9,7 @@ dimension only after a bounded count has proven it small.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,15 @@ from tarmac.functions import (
     truncated_int,
 )
 from tarmac.operators.links import lookup, lookup_roles, lookup_using
-from tarmac.operators.quality import cap_rows, keep_best, latest_per_key, require_length
+from tarmac.operators.quality import (
+    cap_rows,
+    keep_best,
+    latest_per_key,
+    reject_values,
+    require_length,
+    require_range,
+    require_values,
+)
 from tarmac.operators.schema import (
     INGESTION_COLUMN,
     date_parts,
@@ -169,10 +177,7 @@ def clean_flights(raw: DataFrame, date_col: str | None = None, rollover: bool =
                          lambda _: minutes_between("ScheduledDepTime", "ActualDepTime"))
     df = rename_columns(df, FLIGHT_ALIASES)
     df = df.withColumns({c: normalize_code(c) for c in FLIGHT_CODE_COLUMNS if c in df.columns})
-    tail = F.col("TailNum")
-    keep = (F.col("FlightDate").isNotNull() & F.col("ScheduledDepTime").isNotNull()
-            & tail.isNotNull() & ~tail.isin(list(tail_placeholders)))
-    return df.where(keep)
+    return reject_values(require_values(df, ["FlightDate", "ScheduledDepTime"]), "TailNum", tail_placeholders)
 
 
 def reject_reason(raw: DataFrame, date_col: str | None = None,
@@ -299,11 +304,11 @@ def clean_planes(raw: DataFrame, as_of: _dt.date | None = None, at: _dt.datetime
     if "TailNum" not in df.columns:
         raise ValueError("missing required column: tailnum")
     df = df.withColumn("TailNum", normalize_code("TailNum"))
-    df = df.where(F.col("TailNum").isNotNull() & (F.col("TailNum") != ""))
+    df = reject_values(df, "TailNum", [""])
     if "YearManufactured" in df.columns:
         last_year = F.year(F.current_date()) if as_of is None else F.lit(as_of.year)
         df = df.withColumn("YearManufactured", truncated_int("YearManufactured"))
-        df = df.where(F.col("YearManufactured").between(F.lit(FIRST_BUILD_YEAR), last_year))
+        df = require_range(df, "YearManufactured", F.lit(FIRST_BUILD_YEAR), last_year)
     return stamp_ingestion(select_columns(df, PLANE_COLUMNS), at)
 
 
@@ -322,23 +327,29 @@ def clean_airports(raw: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------------------------
 
 def enrich_flights(flights: DataFrame, airports: DataFrame, carriers: DataFrame, planes: DataFrame,
-                   at: _dt.datetime | None = None, broadcast: bool | str = "auto") -> DataFrame:
+                   at: _dt.datetime | None = None,
+                   broadcast: bool | str | Mapping[str, bool | str] = "auto") -> DataFrame:
     """The gold fact: each published flight with carrier, airport and aircraft attributes.
 
     Left joins on space-trimmed dimension keys: CarrierName by Carrier,
     OriginAirportName and DestAirportName by Origin and Dest, PlaneManufacturer
     and PlaneModel by TailNum. Missing matches give nulls; a repeated
-    dimension key repeats the flight. Restamped.
+    dimension key repeats the flight. Restamped. ``broadcast`` is one choice for
+    all dimensions or one each for "airports", "carriers" and "planes".
     """
+    if not isinstance(broadcast, Mapping):
+        broadcast = dict.fromkeys(("airports", "carriers", "planes"), broadcast)
     fact = drop_columns(flights, [INGESTION_COLUMN, "last_updated_ts_utc", *DATE_PARTS])
     fact_cols = fact.columns
     carriers = ensure_columns(carriers, {"carrier_code": "string", "carrier_name": "string"})
     planes = ensure_columns(planes, {"Manufacturer": "string", "Model": "string"})
-    fact = lookup(fact, carriers, "Carrier", "carrier_code", {"carrier_name": "CarrierName"}, broadcast)
+    fact = lookup(fact, carriers, "Carrier", "carrier_code", {"carrier_name": "CarrierName"},
+                  broadcast["carriers"])
     fact = lookup_roles(fact, airports, "iata", [("Origin", {"airport": "OriginAirportName"}),
-                                                 ("Dest", {"airport": "DestAirportName"})], broadcast)
+                                                 ("Dest", {"airport": "DestAirportName"})],
+                        broadcast["airports"])
     fact = lookup_using(fact, planes, "TailNum", {"Manufacturer": "PlaneManufacturer", "Model": "PlaneModel"},
-                        broadcast)
+                        broadcast["planes"])
     return stamp_ingestion(fact.select(*fact_cols, *ENRICHED_COLUMNS), at)
 
 

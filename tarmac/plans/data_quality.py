@@ -138,7 +138,7 @@ def dimension_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass over the fact: the four link columns are stacked and reduced to
     one row per (link, value) before the join with the dimension keys.
     """
-    flights = common.published_rows(spark, data_dir)
+    flights = common.published_rows(spark, data_dir, ("TailNum",))
     values = flights.selectExpr(
         "stack(4, 'carrier', Carrier, 'origin', Origin, 'dest', Dest, 'tail', TailNum) AS (link, value)") \
         .groupBy("link", "value").agg(F.count(F.lit(1)).alias("n"))

@@ -1,7 +1,9 @@
 """Dashboard and planning reports over the published flight fact.
 
 Every job reads flight_records from the data folder, publishes it (one row
-per flight business key) and aggregates. Groups are combined map-side
+per flight business key) and aggregates; given ``flights``, an already
+published table such as the one ``build_star`` stores, it reads that instead.
+Only the columns a report needs are read. Groups are combined map-side
 before any shuffle, joins to dimensions happen after aggregation where the
 result allows it, and shares divide by totals over aggregated rows.
 The ``*_SQL`` constants state each result in DuckDB SQL over the raw tables.
@@ -13,19 +15,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.links import maybe_broadcast
-from tarmac.operators.metrics import LATE_MINUTES, market_share, on_time_rate, punctuality
+from tarmac.operators.metrics import (
+    LATE_MINUTES,
+    fleet_usage,
+    market_share,
+    median_delay,
+    on_time_rate,
+    punctuality,
+)
 from tarmac.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from tarmac.plans import common
-from tarmac.plans.airline import enrich_flights
+from tarmac.plans.airline import FLIGHT_KEY, enrich_flights
 from tarmac.plans.star import (
     CLEAN_AIRPORTS_SQL,
     CLEAN_CARRIERS_SQL,
     CLEAN_PLANES_SQL,
     ENRICH_FLIGHTS_SQL,
-    PUBLISHED_ROWS_SQL,
+    published_sql,
 )
 
-_P = f"WITH published AS ({PUBLISHED_ROWS_SQL})\n"
+
+def _published(*columns: str) -> str:
+    return f"WITH published AS ({published_sql(*columns)})\n"
 
 
 def _rate(known: str = "known", late: str = "late") -> str:
@@ -35,22 +46,26 @@ def _rate(known: str = "known", late: str = "late") -> str:
 def _punct_sql(group_cols: str, count_name: str = "flights", col: str = "ArrDelay",
                where: str = "TRUE", select_cols: str | None = None) -> str:
     select_cols = select_cols or group_cols
-    return _P + f"""
+    columns = [c for c in ("ScheduledDepTime", col) if c == col or c in group_cols]
+    return _published(*columns) + f"""
 SELECT {select_cols}, {count_name}, known, late, {_rate()} AS on_time_rate FROM (
   SELECT {group_cols}, count(*) AS {count_name}, count({col}) AS known, count(*) FILTER (WHERE {col} >= 15) AS late
   FROM published WHERE {where} GROUP BY ALL)
 """
 
 
-def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.published_rows(spark, data_dir)
+def _flights(spark: SparkSession, data_dir: str, flights: DataFrame | None, *columns: str) -> DataFrame:
+    """Flight key and ``columns`` of the published ``flights`` given, else of flight_records once published."""
+    if flights is not None:
+        return flights.select(*FLIGHT_KEY, *columns)
+    return common.published_rows(spark, data_dir, columns)
 
 
 # ---------------------------------------------------------------------------------------------
 # Shares and medians
 # ---------------------------------------------------------------------------------------------
 
-CARRIER_SHARE_MEDIAN_DELAY_SQL = _P + f"""
+CARRIER_SHARE_MEDIAN_DELAY_SQL = _published("DepDelay") + f"""
 , agg AS (SELECT Carrier, count(*) AS flights, median(DepDelay)::DOUBLE AS median_dep_delay
           FROM published GROUP BY Carrier)
 SELECT a.Carrier, c.carrier_name, a.flights, a.flights / sum(a.flights) OVER () AS share, a.median_dep_delay
@@ -58,13 +73,13 @@ FROM agg a LEFT JOIN ({CLEAN_CARRIERS_SQL}) c ON a.Carrier = c.carrier_code
 """
 
 
-def carrier_share_and_median_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_share_and_median_delay(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Each carrier's name, share of published flights and median departure delay.
 
     Aggregates the fact first (one row per carrier), then attaches the name
     from the carrier dimension, whose codes are unique.
     """
-    per_carrier = _flights(spark, data_dir).groupBy("Carrier").agg(
+    per_carrier = _flights(spark, data_dir, flights, "DepDelay").groupBy("Carrier").agg(
         F.count(F.lit(1)).alias("flights"), F.median("DepDelay").cast("double").alias("median_dep_delay"))
     per_carrier = per_carrier.withColumn("share", F.col("flights") / F.sum("flights").over(Window.partitionBy()))
     names = maybe_broadcast(common.carriers(spark, data_dir).select("carrier_code", "carrier_name"),
@@ -73,28 +88,28 @@ def carrier_share_and_median_delay(spark: SparkSession, data_dir: str) -> DataFr
     return joined.select("Carrier", "carrier_name", "flights", "share", "median_dep_delay")
 
 
-MEDIAN_DELAY_SQL = _P + """
+MEDIAN_DELAY_SQL = _published("DepDelay") + """
 SELECT median(DepDelay)::DOUBLE AS median_dep_delay, count(DepDelay) AS known_delays FROM published
 """
 
 
-def overall_median_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_median_delay(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """The exact median departure delay over all published flights, and how many delays are known."""
-    return _flights(spark, data_dir).agg(F.median("DepDelay").cast("double").alias("median_dep_delay"),
-                                         F.count("DepDelay").alias("known_delays"))
+    out = median_delay(_flights(spark, data_dir, flights, "DepDelay"), "DepDelay")
+    return out.select(F.col("median_DepDelay").alias("median_dep_delay"), F.col("known").alias("known_delays"))
 
 
-MARKET_SHARE_SQL = _P + """
+MARKET_SHARE_SQL = _published() + """
 SELECT Carrier, count(*) AS flights, count(*) / sum(count(*)) OVER () AS share FROM published GROUP BY Carrier
 """
 
 
-def carrier_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_market_share(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Each carrier's published flights and their fraction of all published flights."""
-    return market_share(_flights(spark, data_dir), "Carrier").select("Carrier", "flights", "share")
+    return market_share(_flights(spark, data_dir, flights), "Carrier").select("Carrier", "flights", "share")
 
 
-MARKET_SHARE_BY_MONTH_SQL = _P + """
+MARKET_SHARE_BY_MONTH_SQL = _published() + """
 SELECT Year, Month, Carrier, flights, flights / sum(flights) OVER (PARTITION BY Year, Month) AS share FROM (
   SELECT CAST(year(FlightDate) AS INTEGER) AS Year, CAST(month(FlightDate) AS INTEGER) AS Month, Carrier,
          count(*) AS flights
@@ -102,55 +117,55 @@ SELECT Year, Month, Carrier, flights, flights / sum(flights) OVER (PARTITION BY
 """
 
 
-def monthly_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_market_share(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Each carrier's share of published flights per calendar month."""
-    df = _flights(spark, data_dir).withColumns({"Year": F.year("FlightDate"), "Month": F.month("FlightDate")})
+    df = _flights(spark, data_dir, flights).withColumns({"Year": F.year("FlightDate"), "Month": F.month("FlightDate")})
     return market_share(df, "Carrier", within=("Year", "Month")).select("Year", "Month", "Carrier", "flights",
                                                                         "share")
 
 
-CARRIER_SHARE_BY_AIRPORT_SQL = _P + """
+CARRIER_SHARE_BY_AIRPORT_SQL = _published() + """
 SELECT Origin, Carrier, count(*) AS departures, count(*) / sum(count(*)) OVER (PARTITION BY Origin) AS share
 FROM published GROUP BY Origin, Carrier
 """
 
 
-def airport_carrier_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_carrier_shares(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Every carrier's departures at each departure airport and its share of them."""
-    out = market_share(_flights(spark, data_dir), "Carrier", within=("Origin",), count_name="departures")
+    out = market_share(_flights(spark, data_dir, flights), "Carrier", within=("Origin",), count_name="departures")
     return out.select("Origin", "Carrier", "departures", "share")
 
 
-MEDIAN_DELAY_BY_ROUTE_SQL = _P + """
+MEDIAN_DELAY_BY_ROUTE_SQL = _published("DepDelay", "ArrDelay") + """
 SELECT Origin, Dest, count(*) AS flights, median(DepDelay)::DOUBLE AS median_dep_delay,
        median(ArrDelay)::DOUBLE AS median_arr_delay
 FROM published GROUP BY Origin, Dest
 """
 
 
-def route_median_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_median_delays(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Median departure and arrival delay per directed route."""
-    return _flights(spark, data_dir).groupBy("Origin", "Dest").agg(
+    return _flights(spark, data_dir, flights, "DepDelay", "ArrDelay").groupBy("Origin", "Dest").agg(
         F.count(F.lit(1)).alias("flights"),
         F.median("DepDelay").cast("double").alias("median_dep_delay"),
         F.median("ArrDelay").cast("double").alias("median_arr_delay"))
 
 
-MEDIAN_DELAY_BY_ORIGIN_MONTH_SQL = _P + """
+MEDIAN_DELAY_BY_ORIGIN_MONTH_SQL = _published("DepDelay") + """
 SELECT Origin, CAST(year(FlightDate) AS INTEGER) AS Year, CAST(month(FlightDate) AS INTEGER) AS Month,
        count(*) AS departures, median(DepDelay)::DOUBLE AS median_dep_delay
 FROM published GROUP BY ALL
 """
 
 
-def origin_monthly_median_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def origin_monthly_median_delay(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Monthly median departure delay per departure airport."""
-    df = _flights(spark, data_dir).withColumns({"Year": F.year("FlightDate"), "Month": F.month("FlightDate")})
+    df = _flights(spark, data_dir, flights, "DepDelay").withColumns({"Year": F.year("FlightDate"), "Month": F.month("FlightDate")})
     return df.groupBy("Origin", "Year", "Month").agg(
         F.count(F.lit(1)).alias("departures"), F.median("DepDelay").cast("double").alias("median_dep_delay"))
 
 
-DAILY_OPERATIONS_SUMMARY_SQL = _P + f"""
+DAILY_OPERATIONS_SUMMARY_SQL = _published("ActualDepTime", "DepDelay", "ArrDelay") + f"""
 SELECT FlightDate, flights, no_departure, known, late, {_rate()} AS on_time_rate, median_dep_delay FROM (
   SELECT FlightDate, count(*) AS flights, count(*) FILTER (WHERE ActualDepTime IS NULL) AS no_departure,
          count(ArrDelay) AS known, count(*) FILTER (WHERE ArrDelay >= 15) AS late, median(DepDelay)::DOUBLE AS median_dep_delay
@@ -158,9 +173,9 @@ SELECT FlightDate, flights, no_departure, known, late, {_rate()} AS on_time_rate
 """
 
 
-def daily_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_operations(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Per flight date: flights, missing departures, arrival punctuality and median departure delay."""
-    out = _flights(spark, data_dir).groupBy("FlightDate").agg(
+    out = _flights(spark, data_dir, flights, "ActualDepTime", "DepDelay", "ArrDelay").groupBy("FlightDate").agg(
         F.count(F.lit(1)).alias("flights"),
         F.count_if(F.col("ActualDepTime").isNull()).alias("no_departure"),
         F.count("ArrDelay").alias("known"),
@@ -170,7 +185,7 @@ def daily_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("FlightDate", "flights", "no_departure", "known", "late", "on_time_rate", "median_dep_delay")
 
 
-AIRPORT_DELAY_MAP_SQL = _P + f"""
+AIRPORT_DELAY_MAP_SQL = _published("DepDelay") + f"""
 , dep AS (SELECT Origin, count(*) AS departures, median(DepDelay)::DOUBLE AS median_dep_delay
           FROM published GROUP BY Origin)
 SELECT a.iata, a.airport, a.latitude, a.longitude, coalesce(d.departures, 0) AS departures, d.median_dep_delay
@@ -178,13 +193,13 @@ FROM ({CLEAN_AIRPORTS_SQL}) a LEFT JOIN dep d ON d.Origin = trim(a.iata, ' ')
 """
 
 
-def airport_delay_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_delay_map(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Each listed airport with coordinates, departures and median departure delay.
 
     Departures are aggregated per Origin first, so the join is between two
     small tables: the airport list and one row per departure airport.
     """
-    dep = _flights(spark, data_dir).where(F.col("Origin").isNotNull()).groupBy("Origin").agg(
+    dep = _flights(spark, data_dir, flights, "DepDelay").where(F.col("Origin").isNotNull()).groupBy("Origin").agg(
         F.count(F.lit(1)).alias("departures"), F.median("DepDelay").cast("double").alias("median_dep_delay"))
     ap = common.airports(spark, data_dir)
     joined = ap.join(dep, F.trim(ap["iata"]) == dep["Origin"], "left")
@@ -204,34 +219,34 @@ PUNCTUALITY_BY_WEEKDAY_SQL = _punct_sql("CAST(dayofweek(FlightDate) + 1 AS INTEG
                                         select_cols="DayOfWeek")
 
 
-def carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_punctuality(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Flights, known arrival delays, late arrivals and on-time rate per carrier."""
-    return punctuality(_flights(spark, data_dir), "Carrier")
+    return punctuality(_flights(spark, data_dir, flights, "ArrDelay"), "Carrier")
 
 
-def airport_departure_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_departure_punctuality(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Departures, known departure delays, late departures and on-time rate per departure airport."""
-    return punctuality(_flights(spark, data_dir), "Origin", col="DepDelay", count_name="departures")
+    return punctuality(_flights(spark, data_dir, flights, "DepDelay"), "Origin", col="DepDelay", count_name="departures")
 
 
-def route_carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_carrier_punctuality(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Arrival punctuality per route and carrier."""
-    return punctuality(_flights(spark, data_dir), ["Origin", "Dest", "Carrier"])
+    return punctuality(_flights(spark, data_dir, flights, "ArrDelay"), ["Origin", "Dest", "Carrier"])
 
 
-def hourly_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_punctuality(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Arrival punctuality by the scheduled departure hour (published clock time)."""
-    df = _flights(spark, data_dir).withColumn("dep_hour", F.hour("ScheduledDepTime"))
+    df = _flights(spark, data_dir, flights, "ScheduledDepTime", "ArrDelay").withColumn("dep_hour", F.hour("ScheduledDepTime"))
     return punctuality(df, "dep_hour")
 
 
-def weekday_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_punctuality(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Arrival punctuality by day of week of the flight date (1 is Sunday)."""
-    df = _flights(spark, data_dir).withColumn("DayOfWeek", F.dayofweek("FlightDate"))
+    df = _flights(spark, data_dir, flights, "ArrDelay").withColumn("DayOfWeek", F.dayofweek("FlightDate"))
     return punctuality(df, "DayOfWeek")
 
 
-CARRIER_MONTHLY_TREND_SQL = _P + f"""
+CARRIER_MONTHLY_TREND_SQL = _published("ArrDelay") + f"""
 , m AS (SELECT Carrier, CAST(year(FlightDate) AS INTEGER) AS Year, CAST(month(FlightDate) AS INTEGER) AS Month,
                count(*) AS flights, count(ArrDelay) AS known, count(*) FILTER (WHERE ArrDelay >= 15) AS late
         FROM published GROUP BY ALL),
@@ -242,25 +257,23 @@ FROM r LEFT JOIN r p ON p.Carrier IS NOT DISTINCT FROM r.Carrier AND p.idx = r.i
 """
 
 
-def carrier_monthly_on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_monthly_on_time_trend(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Monthly on-time rate per carrier and its change from the previous calendar month.
 
-    The previous month is found by joining the monthly table to itself on the
-    month index, so a month without flights gives a null rather than an older
-    month. Both sides are small aggregated tables.
+    The previous row of the carrier counts only when it is the month just
+    before, so a month without flights gives a null rather than an older month.
     """
-    df = _flights(spark, data_dir).withColumns({"Year": F.year("FlightDate"), "Month": F.month("FlightDate")})
+    df = _flights(spark, data_dir, flights, "ArrDelay").withColumns({"Year": F.year("FlightDate"), "Month": F.month("FlightDate")})
     monthly = punctuality(df, ["Carrier", "Year", "Month"]).withColumn("idx", F.col("Year") * 12 + F.col("Month"))
-    prev = monthly.select(F.col("Carrier").alias("p_carrier"), (F.col("idx") + 1).alias("p_idx"),
-                          F.col("on_time_rate").alias("prev_on_time_rate"))
-    joined = monthly.join(prev, monthly["Carrier"].eqNullSafe(prev["p_carrier"]) & (monthly["idx"] == prev["p_idx"]),
-                          "left")
-    return joined.select("Carrier", "Year", "Month", "flights", "known", "late", "on_time_rate",
-                         "prev_on_time_rate",
-                         (F.col("on_time_rate") - F.col("prev_on_time_rate")).alias("change"))
+    w = Window.partitionBy("Carrier").orderBy("idx")
+    monthly = monthly.withColumn("prev_on_time_rate", F.when(F.lag("idx").over(w) == F.col("idx") - 1,
+                                                             F.lag("on_time_rate").over(w)))
+    return monthly.select("Carrier", "Year", "Month", "flights", "known", "late", "on_time_rate",
+                          "prev_on_time_rate",
+                          (F.col("on_time_rate") - F.col("prev_on_time_rate")).alias("change"))
 
 
-ROLLING_ON_TIME_RATE_SQL = _P + """
+ROLLING_ON_TIME_RATE_SQL = _published("ArrDelay") + """
 , d AS (SELECT Carrier, FlightDate, count(ArrDelay) AS known, count(*) FILTER (WHERE ArrDelay >= 15) AS late
         FROM published GROUP BY Carrier, FlightDate),
   w AS (SELECT Carrier, FlightDate,
@@ -273,13 +286,13 @@ FROM w
 """
 
 
-def carrier_rolling_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_rolling_on_time_rate(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Seven-calendar-day rolling on-time rate per carrier, for each day it flew.
 
     Flights are first reduced to one row per carrier and day, so the window
     runs over at most one row per day per carrier.
     """
-    daily = _flights(spark, data_dir).groupBy("Carrier", "FlightDate").agg(
+    daily = _flights(spark, data_dir, flights, "ArrDelay").groupBy("Carrier", "FlightDate").agg(
         F.count("ArrDelay").alias("known"), F.count_if(F.col("ArrDelay") >= LATE_MINUTES).alias("late"))
     w = Window.partitionBy("Carrier").orderBy(F.unix_date("FlightDate")).rangeBetween(-6, 0)
     out = daily.select("Carrier", "FlightDate", F.sum("known").over(w).cast("bigint").alias("known_7d"),
@@ -291,20 +304,16 @@ def carrier_rolling_on_time_rate(spark: SparkSession, data_dir: str) -> DataFram
 # Fleet
 # ---------------------------------------------------------------------------------------------
 
-FLEET_USAGE_BY_TAIL_SQL = _P + """
+FLEET_USAGE_BY_TAIL_SQL = _published("TailNum", "Distance", "ScheduledElapsedTime") + """
 SELECT TailNum, count(*) AS flights, count(DISTINCT FlightDate) AS active_days,
        CAST(sum(Distance) AS BIGINT) AS total_distance, CAST(sum(ScheduledElapsedTime) AS BIGINT) AS scheduled_minutes
 FROM published GROUP BY TailNum
 """
 
 
-def tail_fleet_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def tail_fleet_usage(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Flights, active days, miles and scheduled block minutes per tail number."""
-    return _flights(spark, data_dir).groupBy("TailNum").agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.count_distinct("FlightDate").alias("active_days"),
-        F.sum("Distance").cast("bigint").alias("total_distance"),
-        F.sum("ScheduledElapsedTime").cast("bigint").alias("scheduled_minutes"))
+    return fleet_usage(_flights(spark, data_dir, flights, "TailNum", "Distance", "ScheduledElapsedTime"))
 
 
 FLEET_USAGE_BY_MODEL_SQL = f"""
@@ -314,17 +323,17 @@ FROM ({ENRICH_FLIGHTS_SQL}) e GROUP BY PlaneManufacturer, PlaneModel
 """
 
 
-def model_fleet_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_fleet_usage(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Flights, distinct aircraft and miles per maker and model, from the enriched fact."""
-    small = common.dimension_fits_broadcast(spark, data_dir, "airport_list", "carrier_codes", "plane_registry")
-    enriched = enrich_flights(common.published(spark, data_dir), common.airports(spark, data_dir),
-                              common.carriers(spark, data_dir), common.planes(spark, data_dir), broadcast=small)
+    flights = common.published(spark, data_dir) if flights is None else flights
+    enriched = enrich_flights(flights, common.airports(spark, data_dir), common.carriers(spark, data_dir),
+                              common.planes(spark, data_dir), broadcast=common.small_dimensions(spark, data_dir))
     return enriched.groupBy("PlaneManufacturer", "PlaneModel").agg(
         F.count(F.lit(1)).alias("flights"), F.count_distinct("TailNum").alias("aircraft"),
         F.sum("Distance").cast("bigint").alias("total_distance"))
 
 
-AIRCRAFT_AGE_DELAY_SQL = _P + f"""
+AIRCRAFT_AGE_DELAY_SQL = _published("TailNum", "DepDelay", "ArrDelay") + f"""
 SELECT build_decade, flights, median_dep_delay, {_rate()} AS on_time_rate FROM (
   SELECT CAST(floor(p.YearManufactured / 10) * 10 AS INTEGER) AS build_decade, count(*) AS flights,
          median(f.DepDelay)::DOUBLE AS median_dep_delay, count(f.ArrDelay) AS known,
@@ -334,7 +343,7 @@ SELECT build_decade, flights, median_dep_delay, {_rate()} AS on_time_rate FROM (
 """
 
 
-def build_decade_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_decade_delays(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Flights, median departure delay and on-time rate by build decade of the aircraft flown.
 
     Each flight pairs with every plane row of its tail (inner join), so a
@@ -344,7 +353,7 @@ def build_decade_delays(spark: SparkSession, data_dir: str) -> DataFrame:
         F.trim("TailNum").alias("p_tail"),
         (F.floor(F.col("YearManufactured") / 10) * 10).cast("int").alias("build_decade"))
     planes = maybe_broadcast(planes, common.dimension_fits_broadcast(spark, data_dir, "plane_registry"))
-    flights = _flights(spark, data_dir)
+    flights = _flights(spark, data_dir, flights, "TailNum", "DepDelay", "ArrDelay")
     paired = flights.join(planes, flights["TailNum"] == planes["p_tail"], "inner")
     out = paired.groupBy("build_decade").agg(
         F.count(F.lit(1)).alias("flights"), F.median("DepDelay").cast("double").alias("median_dep_delay"),
@@ -353,7 +362,7 @@ def build_decade_delays(spark: SparkSession, data_dir: str) -> DataFrame:
                       on_time_rate(F.col("known"), F.col("late")).alias("on_time_rate"))
 
 
-AIRCRAFT_DAILY_UTILIZATION_SQL = _P + f"""
+AIRCRAFT_DAILY_UTILIZATION_SQL = _published("TailNum", "ScheduledElapsedTime") + f"""
 , legs AS (SELECT * FROM published WHERE TailNum IN (SELECT trim(TailNum, ' ') FROM ({CLEAN_PLANES_SQL}) p)),
   days AS (SELECT Carrier, TailNum, FlightDate, count(*) AS legs,
                   coalesce(sum(ScheduledElapsedTime), 0) AS block FROM legs GROUP BY ALL)
@@ -363,14 +372,14 @@ FROM days GROUP BY Carrier
 """
 
 
-def carrier_aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_aircraft_utilization(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Per carrier: aircraft-days flown and the median legs and block minutes per aircraft-day.
 
     Only flights of registered aircraft count (a semi join on the trimmed
     registry tail). Flights reduce to aircraft-days before the per-carrier
     medians, so the second aggregation sees one row per aircraft-day.
     """
-    flights = _flights(spark, data_dir)
+    flights = _flights(spark, data_dir, flights, "TailNum", "ScheduledElapsedTime")
     tails = maybe_broadcast(common.planes(spark, data_dir).select(F.trim("TailNum").alias("p_tail")).distinct(),
                             common.dimension_fits_broadcast(spark, data_dir, "plane_registry"))
     legs = flights.join(tails, flights["TailNum"] == tails["p_tail"], "left_semi")
@@ -382,7 +391,7 @@ def carrier_aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFram
         F.median("block").cast("double").alias("median_block_minutes"))
 
 
-OVERNIGHT_ARRIVALS_SQL = _P + """
+OVERNIGHT_ARRIVALS_SQL = _published("ScheduledDepTime", "ScheduledArrTime") + """
 SELECT Carrier, count(*) AS flights,
        count(*) FILTER (WHERE ScheduledArrTime IS NOT NULL AND ScheduledArrTime < ScheduledDepTime) AS overnight,
        count(*) FILTER (WHERE ScheduledArrTime IS NOT NULL AND ScheduledArrTime < ScheduledDepTime) / count(*) AS share
@@ -390,16 +399,16 @@ FROM published GROUP BY Carrier
 """
 
 
-def carrier_overnight_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_overnight_arrivals(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Published flights per carrier whose scheduled arrival reads earlier than the departure."""
     overnight = F.count_if(F.col("ScheduledArrTime").isNotNull()
                            & (F.col("ScheduledArrTime") < F.col("ScheduledDepTime")))
-    out = _flights(spark, data_dir).groupBy("Carrier").agg(F.count(F.lit(1)).alias("flights"),
+    out = _flights(spark, data_dir, flights, "ScheduledDepTime", "ScheduledArrTime").groupBy("Carrier").agg(F.count(F.lit(1)).alias("flights"),
                                                            overnight.alias("overnight"))
     return out.withColumn("share", F.col("overnight") / F.col("flights"))
 
 
-MISSING_ACTUALS_BY_CARRIER_SQL = _P + """
+MISSING_ACTUALS_BY_CARRIER_SQL = _published("ActualDepTime", "ActualArrTime") + """
 SELECT Carrier, count(*) AS flights, count(*) FILTER (WHERE ActualDepTime IS NULL) AS no_departure,
        count(*) FILTER (WHERE ActualArrTime IS NULL) AS no_arrival,
        count(*) FILTER (WHERE ActualDepTime IS NULL) / count(*) AS no_departure_rate,
@@ -408,9 +417,9 @@ FROM published GROUP BY Carrier
 """
 
 
-def carrier_missing_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_missing_actuals(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Published flights per carrier with no actual departure or no actual arrival time."""
-    out = _flights(spark, data_dir).groupBy("Carrier").agg(
+    out = _flights(spark, data_dir, flights, "ActualDepTime", "ActualArrTime").groupBy("Carrier").agg(
         F.count(F.lit(1)).alias("flights"),
         F.count_if(F.col("ActualDepTime").isNull()).alias("no_departure"),
         F.count_if(F.col("ActualArrTime").isNull()).alias("no_arrival"))
@@ -422,7 +431,7 @@ def carrier_missing_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 # Airports and routes
 # ---------------------------------------------------------------------------------------------
 
-BUSIEST_AIRPORTS_SQL = _P + """
+BUSIEST_AIRPORTS_SQL = _published() + """
 , m AS (SELECT code, count(*) FILTER (WHERE dep) AS departures, count(*) FILTER (WHERE NOT dep) AS arrivals FROM (
           SELECT Origin AS code, TRUE AS dep FROM published UNION ALL SELECT Dest, FALSE FROM published)
         WHERE code IS NOT NULL GROUP BY code)
@@ -439,9 +448,9 @@ def airport_movements(flights: DataFrame) -> DataFrame:
         F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals"))
 
 
-def busiest_airports(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+def busiest_airports(spark: SparkSession, data_dir: str, top: int = 20, flights: DataFrame | None = None) -> DataFrame:
     """The ``top`` airports by movements (departures plus arrivals), ties by code."""
-    moves = airport_movements(_flights(spark, data_dir)).withColumn(
+    moves = airport_movements(_flights(spark, data_dir, flights)).withColumn(
         "movements", F.col("departures") + F.col("arrivals"))
     ranked = moves.orderBy(F.col("movements").desc(), F.col("airport_code").asc()).limit(top)
     w = Window.orderBy(F.col("movements").desc(), F.col("airport_code").asc())
@@ -449,7 +458,7 @@ def busiest_airports(spark: SparkSession, data_dir: str, top: int = 20) -> DataF
                          "movements")
 
 
-TOP_DELAYED_ROUTES_SQL = _P + """
+TOP_DELAYED_ROUTES_SQL = _published("ArrDelay") + """
 , r AS (SELECT Origin, Dest, count(ArrDelay) AS known, avg(ArrDelay) AS mean_arr_delay FROM published
         WHERE Origin IS NOT NULL AND Dest IS NOT NULL GROUP BY Origin, Dest HAVING count(ArrDelay) >= 30)
 SELECT CAST(row_number() OVER (ORDER BY mean_arr_delay DESC, Origin, Dest) AS INTEGER) AS position,
@@ -458,9 +467,9 @@ FROM r ORDER BY position LIMIT 20
 """
 
 
-def most_delayed_routes(spark: SparkSession, data_dir: str, top: int = 20, min_known: int = 30) -> DataFrame:
+def most_delayed_routes(spark: SparkSession, data_dir: str, top: int = 20, min_known: int = 30, flights: DataFrame | None = None) -> DataFrame:
     """The ``top`` routes by mean arrival delay among those with ``min_known`` known delays."""
-    routes = _flights(spark, data_dir).where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()) \
+    routes = _flights(spark, data_dir, flights, "ArrDelay").where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()) \
         .groupBy("Origin", "Dest").agg(F.count("ArrDelay").alias("known"),
                                        F.avg("ArrDelay").alias("mean_arr_delay")) \
         .where(F.col("known") >= min_known)
@@ -470,7 +479,7 @@ def most_delayed_routes(spark: SparkSession, data_dir: str, top: int = 20, min_k
                          "mean_arr_delay")
 
 
-HUB_CONCENTRATION_SQL = _P + """
+HUB_CONCENTRATION_SQL = _published() + """
 , oc AS (SELECT Origin, Carrier, count(*) AS n FROM published WHERE Origin IS NOT NULL GROUP BY Origin, Carrier),
   o AS (SELECT Origin, sum(n) AS departures, count(Carrier) AS carriers FROM oc GROUP BY Origin),
   s AS (SELECT oc.Origin, oc.Carrier, oc.n / o.departures AS sh, o.departures, o.carriers FROM oc JOIN o USING (Origin))
@@ -480,13 +489,13 @@ FROM s GROUP BY Origin
 """
 
 
-def airport_hub_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_hub_concentration(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Per departure airport: departures, carriers, Herfindahl index and the leading carrier.
 
     Flights reduce to one row per (airport, carrier) first; the per-airport
     step then sees at most one row per carrier.
     """
-    oc = _flights(spark, data_dir).where(F.col("Origin").isNotNull()).groupBy("Origin", "Carrier") \
+    oc = _flights(spark, data_dir, flights).where(F.col("Origin").isNotNull()).groupBy("Origin", "Carrier") \
         .agg(F.count(F.lit(1)).alias("n"))
     dep = F.sum("n").over(Window.partitionBy("Origin"))
     oc = oc.withColumn("departures", dep).withColumn("sh", F.col("n") / F.col("departures"))
@@ -499,23 +508,23 @@ def airport_hub_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("best.sh").alias("top_share"))
 
 
-ROUTE_SUMMARY_SQL = _P + """
+ROUTE_SUMMARY_SQL = _published("Distance", "ArrDelay", "ScheduledElapsedTime") + """
 SELECT Origin, Dest, count(*) AS flights, count(DISTINCT Carrier) AS carriers, avg(Distance) AS avg_distance,
        avg(ScheduledElapsedTime) AS avg_scheduled_minutes, median(ArrDelay)::DOUBLE AS median_arr_delay
 FROM published WHERE Origin IS NOT NULL AND Dest IS NOT NULL GROUP BY Origin, Dest
 """
 
 
-def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_summary(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Per directed route: flights, carriers, mean distance and block time, median arrival delay."""
-    return _flights(spark, data_dir).where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()) \
+    return _flights(spark, data_dir, flights, "Distance", "ArrDelay", "ScheduledElapsedTime").where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()) \
         .groupBy("Origin", "Dest").agg(
             F.count(F.lit(1)).alias("flights"), F.count_distinct("Carrier").alias("carriers"),
             F.avg("Distance").alias("avg_distance"), F.avg("ScheduledElapsedTime").alias("avg_scheduled_minutes"),
             F.median("ArrDelay").cast("double").alias("median_arr_delay"))
 
 
-EN_ROUTE_TIME_GAIN_SQL = _P + """
+EN_ROUTE_TIME_GAIN_SQL = _published("DepDelay", "ArrDelay") + """
 SELECT Origin, Dest, Carrier, count(*) AS flights, avg(DepDelay - ArrDelay) AS mean_gain,
        CASE WHEN count(*) FILTER (WHERE DepDelay >= 15) > 0
             THEN count(*) FILTER (WHERE DepDelay >= 15 AND ArrDelay < 15) / count(*) FILTER (WHERE DepDelay >= 15) END AS share_recovered
@@ -523,10 +532,10 @@ FROM published WHERE DepDelay IS NOT NULL AND ArrDelay IS NOT NULL GROUP BY Orig
 """
 
 
-def route_en_route_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_en_route_gain(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Minutes made up in the air per route and carrier, and how often a late departure arrives on time."""
     late_dep = F.col("DepDelay") >= LATE_MINUTES
-    out = _flights(spark, data_dir).where(F.col("DepDelay").isNotNull() & F.col("ArrDelay").isNotNull()) \
+    out = _flights(spark, data_dir, flights, "DepDelay", "ArrDelay").where(F.col("DepDelay").isNotNull() & F.col("ArrDelay").isNotNull()) \
         .groupBy("Origin", "Dest", "Carrier").agg(
             F.count(F.lit(1)).alias("flights"),
             F.avg(F.col("DepDelay") - F.col("ArrDelay")).alias("mean_gain"),
@@ -541,27 +550,27 @@ def route_en_route_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 # Bounded-memory summaries
 # ---------------------------------------------------------------------------------------------
 
-def carrier_approx_median_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_approx_median_delay(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Known departure delays and an approximate median delay per carrier (1% rank error at most)."""
-    return approx_quantiles(_flights(spark, data_dir), ["Carrier"], "DepDelay", [0.5], ["approx_median_dep_delay"])
+    return approx_quantiles(_flights(spark, data_dir, flights, "DepDelay"), ["Carrier"], "DepDelay", [0.5], ["approx_median_dep_delay"])
 
 
-def airport_approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_approx_delay_quantiles(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Known departure delays and approximate 50th, 90th and 99th percentile per departure airport."""
-    return approx_quantiles(_flights(spark, data_dir), ["Origin"], "DepDelay", [0.5, 0.9, 0.99],
+    return approx_quantiles(_flights(spark, data_dir, flights, "DepDelay"), ["Origin"], "DepDelay", [0.5, 0.9, 0.99],
                             ["p50", "p90", "p99"])
 
 
-def carrier_approx_distinct_tails(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_approx_distinct_tails(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Flights and an estimate of distinct aircraft per carrier."""
-    return approx_distinct(_flights(spark, data_dir), ["Carrier"], "TailNum", "approx_tails")
+    return approx_distinct(_flights(spark, data_dir, flights, "TailNum"), ["Carrier"], "TailNum", "approx_tails")
 
 
 # Heavy-route report parameters: share threshold and allowed count error, as fractions of all routed flights.
 HEAVY_ROUTE_PHI = 0.002
 HEAVY_ROUTE_EPS = 0.0005
 
-APPROX_ROUTE_HEAVY_HITTERS_SQL = _P + """
+APPROX_ROUTE_HEAVY_HITTERS_SQL = _published() + """
 SELECT Origin, Dest, est_flights FROM (
   SELECT Origin, Dest, count(*) AS est_flights, sum(count(*)) OVER () AS n FROM published
   WHERE Origin IS NOT NULL AND Dest IS NOT NULL GROUP BY Origin, Dest)
@@ -569,12 +578,12 @@ WHERE est_flights >= 0.002 * n
 """
 
 
-def route_heavy_hitters(spark: SparkSession, data_dir: str, phi: float = HEAVY_ROUTE_PHI) -> DataFrame:
+def route_heavy_hitters(spark: SparkSession, data_dir: str, phi: float = HEAVY_ROUTE_PHI, flights: DataFrame | None = None) -> DataFrame:
     """Every route carrying at least ``phi`` of all flights with both airports known, with its count."""
-    return heavy_hitters(_flights(spark, data_dir), ["Origin", "Dest"], phi)
+    return heavy_hitters(_flights(spark, data_dir, flights), ["Origin", "Dest"], phi)
 
 
-CARRIER_DELAY_CAUSES_SQL = _P + """
+CARRIER_DELAY_CAUSES_SQL = _published("DepDelay", "ArrDelay") + """
 SELECT Carrier, CAST(year(FlightDate) AS INTEGER) AS Year, CAST(month(FlightDate) AS INTEGER) AS Month,
        count(*) FILTER (WHERE ArrDelay >= 15) AS late_arrivals,
        count(*) FILTER (WHERE ArrDelay >= 15 AND DepDelay >= 15) AS departed_late,
@@ -584,14 +593,14 @@ FROM published GROUP BY ALL
 """
 
 
-def carrier_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_delay_causes(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Late arrivals per carrier and month, split by whether the delay was carried from the gate.
 
     departed_late: the flight also left 15 or more minutes late; lost_en_route:
     it left on time and lost the time in the air; cause_unknown: no departure
     delay is known. The three add up to late_arrivals.
     """
-    df = _flights(spark, data_dir).withColumns({"Year": F.year("FlightDate"), "Month": F.month("FlightDate")})
+    df = _flights(spark, data_dir, flights, "DepDelay", "ArrDelay").withColumns({"Year": F.year("FlightDate"), "Month": F.month("FlightDate")})
     late = F.col("ArrDelay") >= LATE_MINUTES
     return df.groupBy("Carrier", "Year", "Month").agg(
         F.count_if(late).alias("late_arrivals"),

@@ -3,9 +3,9 @@
 Legs are published flights of registered aircraft (tail found in the clean
 registry). Each (TailNum, FlightDate) is ordered by ScheduledDepTime, then
 Carrier, FlightNumber, Origin, Dest (nulls first), and each leg sees its
-predecessor through ``lag``: one shuffle by aircraft-day, one sort, no
-self join. An aircraft-day holds a handful of legs, so no window group grows
-with the data.
+predecessor. The legs are stored once and ordered within each minute of
+departure; a small summary per minute links the minutes of a day, so that no
+window group grows with the length of an aircraft-day.
 """
 
 from __future__ import annotations
@@ -17,14 +17,13 @@ from tarmac.functions import minutes_between
 from tarmac.operators.links import follow_link
 from tarmac.operators.metrics import LATE_MINUTES
 from tarmac.plans import common
-from tarmac.session import broadcast_row_limit
-from tarmac.sources.io import raw_table
-from tarmac.plans.star import CLEAN_PLANES_SQL, PUBLISHED_ROWS_SQL
+from tarmac.plans.star import CLEAN_PLANES_SQL, published_sql
+from tarmac.session import cut_lineage
 
 LEG_ORDER = ("ScheduledDepTime", "Carrier", "FlightNumber", "Origin", "Dest")
 
 _PAIRS_SQL = f"""
-WITH published AS ({PUBLISHED_ROWS_SQL}),
+WITH published AS ({published_sql('TailNum', 'ScheduledDepTime', 'ActualDepTime', 'ActualArrTime', 'DepDelay', 'ArrDelay')}),
   legs AS (SELECT * FROM published WHERE TailNum IN (SELECT trim(TailNum, ' ') FROM ({CLEAN_PLANES_SQL}) p)),
   pairs AS (
     SELECT *, CAST(row_number() OVER w AS INTEGER) AS leg, lag(Dest) OVER w AS prev_dest,
@@ -36,8 +35,8 @@ WITH published AS ({PUBLISHED_ROWS_SQL}),
 """
 
 
-# An aircraft-day with more legs than this is split into per-minute sub-groups before the window.
-HOT_GROUP_LEGS = 10_000
+# What a leg carries besides its key.
+LEG_COLUMNS = ("TailNum", "ScheduledDepTime", "ActualDepTime", "ActualArrTime", "DepDelay", "ArrDelay")
 _DAY = ("TailNum", "FlightDate")
 
 
@@ -56,14 +55,15 @@ def _pair_legs(legs: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def _pair_hot_legs(legs: DataFrame) -> DataFrame:
-    """Leg pairing for very large aircraft-days, without one window over the whole day.
+def pair_consecutive_legs(legs: DataFrame) -> DataFrame:
+    """Each leg with its position in its aircraft-day and its predecessor's Dest, arrival and ArrDelay.
 
     The day's legs are split by the minute of ScheduledDepTime, a monotone
     function of the first ordering column, so each minute holds a contiguous
     run of the day's order. Each minute is ordered on its own; a small
     per-minute summary (legs, last leg's Dest, arrival and delay) then gives
-    every minute its offset in the day and the leg just before it.
+    every minute its offset in the day and the leg just before it. ``legs`` is
+    read twice; pass a stored table or a checkpoint.
     """
     minute = F.coalesce(F.hour("ScheduledDepTime") * 60 + F.minute("ScheduledDepTime"), F.lit(-1))
     legs = legs.withColumn("__minute", minute)
@@ -91,37 +91,13 @@ def _pair_hot_legs(legs: DataFrame) -> DataFrame:
     )
 
 
-def pair_consecutive_legs(legs: DataFrame, hot_group_legs: int = HOT_GROUP_LEGS,
-                          max_rows: int | None = None) -> DataFrame:
-    """Each leg with its position in its aircraft-day and its predecessor's Dest, arrival and ArrDelay.
-
-    Aircraft-days are counted first (a map-side combined aggregate); the few
-    with more than ``hot_group_legs`` legs take the split path, all others one
-    window partition per aircraft-day.
-
-    ``max_rows``, an upper bound on the rows of ``legs``, proves the hot list
-    has at most ``max_rows / hot_group_legs`` entries; when that fits the
-    broadcast bound the list is broadcast, otherwise it is shuffle-joined.
-    """
-    sizes = legs.groupBy(*_DAY).agg(F.count(F.lit(1)).alias("__day_legs"))
-    hot = sizes.where(F.col("__day_legs") > hot_group_legs).drop("__day_legs")
-    hot = hot.withColumn("__hot", F.lit(True))
-    if max_rows is not None and max_rows // hot_group_legs <= broadcast_row_limit(legs.sparkSession):
-        hot = F.broadcast(hot)
-    marked = legs.join(hot, list(_DAY), "left")
-    normal = _pair_legs(marked.where(F.col("__hot").isNull()).drop("__hot"), list(_DAY))
-    split = _pair_hot_legs(marked.where(F.col("__hot").isNotNull()).drop("__hot"))
-    return normal.unionByName(split.select(*normal.columns))
-
-
 def aircraft_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published flights of registered aircraft, each with its position in the aircraft-day and its predecessor."""
-    flights = common.published_rows(spark, data_dir)
+    flights = common.published_rows(spark, data_dir, LEG_COLUMNS)
     small = common.dimension_fits_broadcast(spark, data_dir, "plane_registry")
     legs = follow_link(common.planes(spark, data_dir), flights, "TailNum", "TailNum", trim_source=True,
                        broadcast=small)
-    raw_rows = raw_table(spark, data_dir, "flight_records").count()
-    return pair_consecutive_legs(legs, max_rows=raw_rows)
+    return pair_consecutive_legs(cut_lineage(legs))
 
 
 def _turns(pairs: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import common
 from tarmac.plans.airline import (
+    FLIGHT_KEY,
     PUBLISHED_COLUMNS,
     build_star,
     clean_airports,
@@ -85,20 +86,23 @@ FROM (
 )
 """
 
-# Published flight rows without the stamp: latest landed_at per key, ties broken by the
-# remaining columns in descending order, as the Spark job breaks them.
-PUBLISHED_ROWS_SQL = f"""
-SELECT FlightDate, Carrier, FlightNumber, TailNum, Origin, Dest, Distance, ScheduledDepTime, ActualDepTime,
-       ScheduledArrTime, ActualArrTime, DepDelay, ArrDelay, ScheduledElapsedTime
-FROM ({CLEAN_FLIGHTS_SQL}) c
-QUALIFY row_number() OVER (
-  PARTITION BY FlightDate, Carrier, FlightNumber, Origin, Dest
-  ORDER BY landed_at DESC NULLS LAST, TailNum DESC NULLS LAST, Distance DESC NULLS LAST,
-           ScheduledDepTime DESC NULLS LAST, ActualDepTime DESC NULLS LAST, ScheduledArrTime DESC NULLS LAST,
-           ActualArrTime DESC NULLS LAST, DepDelay DESC NULLS LAST, ArrDelay DESC NULLS LAST,
-           ScheduledElapsedTime DESC NULLS LAST) = 1
+
+def published_sql(*columns: str) -> str:
+    """Published flight rows as SQL: the flight key and ``columns``, from the row that landed last.
+
+    Rows that landed at the same instant are told apart by ``columns`` in
+    descending order, as the Spark job does.
+    """
+    wanted = [c for c in PUBLISHED_COLUMNS if c in FLIGHT_KEY or c in columns]
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["landed_at", *[c for c in wanted if c not in FLIGHT_KEY]])
+    return f"""
+SELECT {", ".join(wanted)} FROM ({CLEAN_FLIGHTS_SQL}) c
+QUALIFY row_number() OVER (PARTITION BY {", ".join(FLIGHT_KEY)} ORDER BY {order}) = 1
 """
 
+
+PUBLISHED_ROWS_SQL = published_sql(*PUBLISHED_COLUMNS)
+
 PUBLISH_FLIGHTS_SQL = f"SELECT *, current_timestamp AS ingestion_ts_utc FROM ({PUBLISHED_ROWS_SQL}) p"
 
 # Cleaned flight_dump_recent rows in published columns plus landed_at: DepDelay from DEP_DELAY, never computed.
@@ -213,9 +217,17 @@ def clean_flight_records_rollover(spark: SparkSession, data_dir: str) -> DataFra
     return clean_flights(raw_table(spark, data_dir, "flight_records"), rollover=True)
 
 
-def published_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published flight fact over flight_records."""
-    return publish_flights(raw_table(spark, data_dir, "flight_records"))
+def _stored(df: DataFrame, output: str | None, name: str) -> DataFrame:
+    """Write ``df`` to ``output`` (default: a fresh folder under the output root) and read it back."""
+    spark = df.sparkSession
+    output = output or run_folder(spark, name)
+    write_table(df, output)
+    return spark.read.schema(df.schema).parquet(output)
+
+
+def published_flights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the published flight fact over flight_records, replacing any previous version, and return it."""
+    return _stored(publish_flights(raw_table(spark, data_dir, "flight_records")), output, "flights")
 
 
 # Demo row limit for a capped publishing run, applied to clean rows before deduplication.
@@ -227,9 +239,9 @@ def published_flights_capped(spark: SparkSession, data_dir: str, n: int = DEMO_R
     return publish_flights(raw_table(spark, data_dir, "flight_records"), max_rows=n)
 
 
-def carrier_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The carrier dimension from carrier_codes."""
-    return clean_carriers(raw_table(spark, data_dir, "carrier_codes"))
+def carrier_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the carrier dimension from carrier_codes and return it."""
+    return _stored(clean_carriers(raw_table(spark, data_dir, "carrier_codes")), output, "carriers")
 
 
 def carrier_dimension_fold_case(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,33 +249,38 @@ def carrier_dimension_fold_case(spark: SparkSession, data_dir: str) -> DataFrame
     return clean_carriers(raw_table(spark, data_dir, "carrier_codes"), fold_case=True)
 
 
-def carrier_dimension_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The carrier dimension pooled from both carrier dumps after conforming their headers."""
+def carrier_dimension_from_dumps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the carrier dimension pooled from both carrier dumps after conforming their headers."""
     dumps = [raw_table(spark, data_dir, "carrier_codes"), raw_table(spark, data_dir, "carrier_names")]
-    return clean_carriers(dumps)
+    return _stored(clean_carriers(dumps), output, "carriers")
 
 
-def plane_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The aircraft dimension from plane_registry."""
-    return clean_planes(raw_table(spark, data_dir, "plane_registry"))
+def plane_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the aircraft dimension from plane_registry."""
+    return _stored(clean_planes(raw_table(spark, data_dir, "plane_registry")), output, "planes")
 
 
-def airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airport dimension from airport_list."""
-    return clean_airports(raw_table(spark, data_dir, "airport_list"))
+def airport_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the airport dimension from airport_list and return it."""
+    return _stored(clean_airports(raw_table(spark, data_dir, "airport_list")), output, "airports")
 
 
-def enriched_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold fact: published flights with carrier, airport and aircraft attributes."""
-    small = common.dimension_fits_broadcast(spark, data_dir, "airport_list", "carrier_codes", "plane_registry")
+def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published flights joined to the clean dimensions; nothing is stored."""
     return enrich_flights(common.published(spark, data_dir), common.airports(spark, data_dir),
-                          common.carriers(spark, data_dir), common.planes(spark, data_dir), broadcast=small)
+                          common.carriers(spark, data_dir), common.planes(spark, data_dir),
+                          broadcast=common.small_dimensions(spark, data_dir))
+
+
+def enriched_flights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the gold fact, published flights with carrier, airport and aircraft attributes, and return it."""
+    return _stored(enriched_rows(spark, data_dir), output, "flights_enriched")
 
 
-def flights_from_both_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One published flight table from the old and the recent dump."""
-    return conform_flight_dumps([raw_table(spark, data_dir, "flight_records"),
-                                 raw_table(spark, data_dir, "flight_dump_recent")])
+def flights_from_both_dumps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store one published flight table from the old and the recent dump and return it."""
+    dumps = [raw_table(spark, data_dir, name) for name in ("flight_records", "flight_dump_recent")]
+    return _stored(conform_flight_dumps(dumps), output, "flights")
 
 
 def star_schema_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -284,7 +301,7 @@ def star_schema_tables(spark: SparkSession, data_dir: str, output: str | None =
 def partitioned_flight_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store published flights by Year and Month, then count the rows stored in each partition."""
     output = output or run_folder(spark, "flights_by_month")
-    flights = published_flights(spark, data_dir)
+    flights = common.published(spark, data_dir)
     flights = flights.withColumns({"Year": F.year("FlightDate"), "Month": F.month("FlightDate")})
     write_table(flights, output, partition_by=("Year", "Month"))
     stored = spark.read.parquet(output)

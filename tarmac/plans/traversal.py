@@ -7,8 +7,8 @@ semi join, so a flight appears once however many dimension rows match.
 
 When a parameter is not given, the job picks the value the dashboard would
 open on (the busiest carrier, the state with most airports, ...); that value
-is one small aggregate fetched before the main query, so the main filter is a
-literal.
+is one small aggregate over the published flights, which are stored first so
+that the main query reads the same copy.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from tarmac.operators.links import Link, follow_link, object_view
 from tarmac.operators.metrics import drill_down
 from tarmac.plans import common
 from tarmac.plans.star import CLEAN_AIRPORTS_SQL, CLEAN_CARRIERS_SQL, CLEAN_PLANES_SQL, PUBLISHED_ROWS_SQL
+from tarmac.session import cut_lineage
 
 _P = f"WITH published AS ({PUBLISHED_ROWS_SQL})\n"
 
@@ -54,6 +55,8 @@ def drill_down_flights(spark: SparkSession, data_dir: str, carriers: Sequence[st
     Defaults: the two busiest carriers and the busiest origin.
     """
     flights = common.published(spark, data_dir)
+    if carriers is None or origin is None:
+        flights = cut_lineage(flights)
     if carriers is None:
         carriers = busiest_carriers(flights, 2)
     if origin is None:
@@ -114,8 +117,9 @@ def airports_served_by_carrier(spark: SparkSession, data_dir: str, carrier: str
     """Listed airports a carrier flies from or to, with its departures and arrivals at each (two hops)."""
     from tarmac.plans.reports import airport_movements
 
-    flights = common.published(spark, data_dir)
+    flights = common.published_rows(spark, data_dir, ())
     if carrier is None:
+        flights = cut_lineage(flights)
         carrier = (busiest_carriers(flights, 1) or [None])[0]
     moves = airport_movements(flights.where(F.col("Carrier") == F.lit(carrier)))
     small = common.dimension_fits_broadcast(spark, data_dir, "airport_list")
@@ -154,6 +158,8 @@ def flight_object_view(spark: SparkSession, data_dir: str, carrier: str | None =
     Default choice: the busiest carrier and its busiest flight date.
     """
     flights = common.published_rows(spark, data_dir)
+    if carrier is None or flight_date is None:
+        flights = cut_lineage(flights)
     if carrier is None:
         carrier = (busiest_carriers(flights, 1) or [None])[0]
     of_carrier = flights.where(F.col("Carrier") == F.lit(carrier))
@@ -161,11 +167,14 @@ def flight_object_view(spark: SparkSession, data_dir: str, carrier: str | None =
         flight_date = (top_values(of_carrier, "FlightDate", 1) or [None])[0]
     chosen = of_carrier.where(F.col("FlightDate") == F.lit(flight_date))
     airports = common.airports(spark, data_dir)
+    small = common.small_dimensions(spark, data_dir)
     links = [
-        Link("Origin", airports, "iata", {k: f"Origin{v}" for k, v in _AIRPORT_ATTRS.items()}),
-        Link("Dest", airports, "iata", {k: f"Dest{v}" for k, v in _AIRPORT_ATTRS.items()}),
-        Link("Carrier", common.carriers(spark, data_dir), "carrier_code", {"carrier_name": "CarrierName"}),
-        Link("TailNum", common.planes(spark, data_dir), "TailNum", _PLANE_ATTRS),
+        Link("Origin", airports, "iata", {k: f"Origin{v}" for k, v in _AIRPORT_ATTRS.items()},
+             small["airports"]),
+        Link("Dest", airports, "iata", {k: f"Dest{v}" for k, v in _AIRPORT_ATTRS.items()},
+             small["airports"]),
+        Link("Carrier", common.carriers(spark, data_dir), "carrier_code", {"carrier_name": "CarrierName"},
+             small["carriers"]),
+        Link("TailNum", common.planes(spark, data_dir), "TailNum", _PLANE_ATTRS, small["planes"]),
     ]
-    small = common.dimension_fits_broadcast(spark, data_dir, "airport_list", "carrier_codes", "plane_registry")
-    return object_view(chosen, links, broadcast=small)
+    return object_view(chosen, links)

@@ -6,17 +6,18 @@ that touch the session only fill a setting that is unset:
 * ``checkpoint_root`` makes sure a checkpoint folder exists for iterative jobs.
   On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
 * ``output_root`` is where jobs that must store tables put them when the caller
-  gives no path: ``spark.tarmac.output.dir`` if set, else the SQL warehouse folder.
+  gives no path: ``spark.tarmac.output.dir`` if set, else a folder that all machines share.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.tarmac.output.dir"
 BROADCAST_ROWS_CONF = "spark.tarmac.broadcast.maxRows"
+BROADCAST_BYTES_CONF = "spark.tarmac.broadcast.maxBytes"
 
 
 def build_session(master: str = "local[*]", app_name: str = "tarmac",
@@ -46,8 +47,18 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs store tables when the caller names none."""
-    root = _conf(spark, OUTPUT_DIR_CONF) or _conf(spark, "spark.sql.warehouse.dir")
+    """Folder under which jobs store tables when the caller names none.
+
+    ``spark.tarmac.output.dir`` if set, else the SQL warehouse. On a cluster a
+    warehouse on a machine's own disk does not do; there the shared checkpoint
+    folder takes its place, and without one the job stops.
+    """
+    root = _conf(spark, OUTPUT_DIR_CONF)
+    if root is None:
+        root = _conf(spark, "spark.sql.warehouse.dir")
+        on_disk = root is None or root.startswith(("file:", "/"))
+        if on_disk and not spark.sparkContext.master.startswith("local"):
+            root = _conf(spark, "spark.checkpoint.dir")
     if root is None:
         raise ValueError(f"set {OUTPUT_DIR_CONF} to a shared folder for stored tables")
     return root.rstrip("/")
@@ -74,7 +85,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the shared checkpoint folder, so that later uses read the copy instead of computing it again."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_row_limit(spark: SparkSession, default: int = 2_000_000) -> int:
     """Largest row count a join side may have to be broadcast."""
     value = _conf(spark, BROADCAST_ROWS_CONF)
     return int(value) if value else default
+
+
+def broadcast_byte_limit(spark: SparkSession, default: int = 512 * 1024 * 1024) -> int:
+    """Largest estimated size in bytes a join side may have to be broadcast."""
+    value = _conf(spark, BROADCAST_BYTES_CONF)
+    return int(value) if value else default

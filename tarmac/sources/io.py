@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # The raw airline inputs, one Parquet file or folder each in a data folder.
@@ -78,8 +79,12 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     """Store ``df`` as Parquet at ``path``, replacing any previous version.
 
     With ``partition_by`` the table is laid out in one folder per value, so a
-    read filtered on those columns lists only the matching folders.
+    read filtered on those columns lists only the matching folders. Rows are
+    first gathered by those columns, large values in several tasks, so that each
+    folder gets few files.
     """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

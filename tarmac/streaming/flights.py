@@ -1,20 +1,20 @@
 """Structured Streaming loads of the raw flight dump.
 
-The dump is read with the file stream source (one file per trigger, so a
-folder that keeps receiving files is consumed in landing order). Every job
-records its progress in a checkpoint folder: a restart resumes after the last
-committed micro-batch, and a rerun over input already read changes nothing.
-
-Batch outputs are written per micro-batch into ``<table>/batch_id=<n>``,
-replacing that folder, so a batch re-run after a failure rewrites exactly
-what it wrote before and never appends twice. Jobs that must know which
-flight keys earlier batches already kept read only folders of smaller
-``batch_id``, and only the flight months the new batch touches.
+The dump is read with the file stream source, a few hundred files at a time.
+Every job records its progress in a checkpoint folder: a restart resumes after
+the last committed micro-batch, and a rerun over input already read changes
+nothing.
+
+Jobs that keep one row per flight hold it in a stored table partitioned by
+flight month. A micro-batch merges its rows with those of the months it
+touches and replaces these months alone, so the result does not depend on the
+order in which files are read: the earliest (or latest) landing wins whenever it
+comes. Figures derived from the table are replaced month by month, too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,6 @@ from tarmac.functions import DAY_MICROS
 from tarmac.operators.quality import earliest_per_key
 from tarmac.plans.airline import (
     FLIGHT_KEY,
-    PUBLISHED_COLUMNS,
     clean_airports,
     clean_carriers,
     clean_flights,
@@ -39,6 +38,8 @@ from tarmac.session import run_folder
 from tarmac.sources.io import raw_table
 
 LATE_AFTER_DAYS = 7
+FILES_PER_BATCH = 200
+KEY_MONTH = "flight_month"
 
 
 # ---------------------------------------------------------------------------------------------
@@ -57,20 +58,23 @@ QUALIFY row_number() OVER (PARTITION BY {_KEY}
   ORDER BY landed_at DESC NULLS LAST, {", ".join(f"{c} DESC NULLS LAST" for c in _REST)}) = 1
 """
 
-# First-landed row per flight key; among rows landing at the same instant the smallest by the other columns.
-_FIRST_LANDED_SQL = f"""
+
+def _first_landed_sql(*columns: str) -> str:
+    """First-landed row per flight key; rows landing at the same instant are told apart by ``columns``, ascending."""
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in ("landed_at", *columns))
+    return f"""
 SELECT {_PUBLISHED_COLS} FROM ({CLEAN_FLIGHTS_SQL}) c
-QUALIFY row_number() OVER (PARTITION BY {_KEY}
-  ORDER BY landed_at ASC NULLS FIRST, {", ".join(f"{c} ASC NULLS FIRST" for c in _REST)}) = 1
+QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY {order}) = 1
 """
 
+
 STREAM_HOURLY_DELAY_SQL = f"""
 SELECT date_trunc('hour', ScheduledDepTime) AS window_start, count(*) AS departures, avg(DepDelay) AS mean_dep_delay
-FROM ({_FIRST_LANDED_SQL}) k GROUP BY 1
+FROM ({_first_landed_sql("ScheduledDepTime", "DepDelay")}) k GROUP BY 1
 """
 
 STREAM_ENRICH_FLIGHTS_SQL = f"""
-WITH f AS ({_FIRST_LANDED_SQL}),
+WITH f AS ({_first_landed_sql(*_REST)}),
      c AS (SELECT trim(carrier_code, ' ') AS k, carrier_name FROM ({CLEAN_CARRIERS_SQL}) x),
      a AS (SELECT trim(iata, ' ') AS k, airport FROM ({CLEAN_AIRPORTS_SQL}) x),
      p AS (SELECT trim(TailNum, ' ') AS k, Manufacturer, Model FROM ({CLEAN_PLANES_SQL}) x)
@@ -113,7 +117,7 @@ def _source_pattern(spark: SparkSession, path: str) -> str:
 
 
 def flight_stream(spark: SparkSession, path: str, schema: StructType | None = None,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A streaming DataFrame over a flight dump file or folder of Parquet files."""
     schema = schema or spark.read.parquet(path).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -133,51 +137,75 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     query.awaitTermination()
 
 
-def _null_safe_key_join(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    keys = right.select(*[F.col(k).alias(f"__k_{k}") for k in FLIGHT_KEY])
-    cond = None
-    for k in FLIGHT_KEY:
-        c = left[k].eqNullSafe(keys[f"__k_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(keys, cond, how)
-
-
-def first_landed_new_flights(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """The earliest-landed clean row of each flight key in ``batch`` whose key ``seen`` lacks."""
-    candidates = earliest_per_key(published_projection(clean_flights(batch)), list(FLIGHT_KEY), "landed_at")
-    return _null_safe_key_join(candidates, seen, "left_anti")
-
-
-KEY_MONTH = "flight_month"
+def clean_schema(spark: SparkSession, schema: StructType) -> StructType:
+    """Columns that cleaned and projected rows of a raw dump with ``schema`` have."""
+    return published_projection(clean_flights(spark.createDataFrame([], schema))).schema
 
 
-def _key_month() -> F.Column:
-    return F.date_format("FlightDate", "yyyy-MM")
+def replace_months(df: DataFrame, table: str) -> None:
+    """Replace the flight months that ``df`` holds in ``table`` and leave its other months alone."""
+    (df.hint("rebalance", F.col(KEY_MONTH)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(KEY_MONTH).parquet(table))
 
 
-def write_kept_keys(kept: DataFrame, table: str, batch_id: int) -> None:
-    """Store a batch's kept flight keys under ``batch_id=<n>``, partitioned by flight month."""
-    keys = kept.select(*FLIGHT_KEY).withColumn(KEY_MONTH, _key_month())
-    keys.write.mode("overwrite").partitionBy(KEY_MONTH).parquet(f"{table}/batch_id={batch_id}")
+def upsert_flights(spark: SparkSession, target: str, pick: Callable[[DataFrame], DataFrame],
+                   publish: Callable[[DataFrame], None] | None = None,
+                   columns: Sequence[str] | None = None) -> Callable[[DataFrame, int], None]:
+    """A micro-batch handler that keeps ``target/table`` at one clean row per flight key.
 
+    1. The batch's rows are merged with the stored rows of the months they
+       touch; ``pick`` chooses one row per key. The merged months are written to
+       ``target/_staging/batch_id=<n>``.
+    2. They replace exactly those months of the table.
+    3. ``publish`` gets them to renew what is derived from these months.
 
-def kept_keys_before(spark: SparkSession, table: str, key_schema: StructType, batch: DataFrame,
-                     batch_id: int) -> DataFrame:
-    """Keys kept by earlier batches, read only for the flight months ``batch`` touches.
-
-    The months of one batch are a short list, so the read prunes to those
-    partition folders and the anti join's work follows the batch, not the
-    whole history.
+    A batch retried after a failure uses its staged rows if they are complete
+    and only repeats the steps after that: the table may have lost a month in
+    the middle of the replacement, and the staged copy still holds it. Staged
+    rows that this run wrote go once the next batch shows that theirs is
+    committed. ``columns`` limits what is kept of a row.
     """
+    table, staging = f"{target}/table", f"{target}/_staging"
+    staged_here: list[str] = []
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        while staged_here:
+            fs, folder = _fs(spark, staged_here.pop())
+            fs.delete(folder, True)
+        staged = f"{staging}/batch_id={batch_id}"
+        incoming = published_projection(clean_flights(batch))
+        incoming = incoming.select(*columns) if columns else incoming
+        incoming = incoming.withColumn(KEY_MONTH, F.date_format("FlightDate", "yyyy-MM"))
+        if not path_exists(spark, f"{staged}/_SUCCESS"):
+            incoming.persist()
+            rows = incoming
+            months = [r[0] for r in incoming.select(KEY_MONTH).distinct().collect()]
+            if months and path_exists(spark, table):
+                stored = spark.read.schema(incoming.schema).parquet(table).where(F.col(KEY_MONTH).isin(months))
+                rows = stored.unionByName(incoming)
+            merged = pick(rows.drop(KEY_MONTH)).withColumn(KEY_MONTH, F.date_format("FlightDate", "yyyy-MM"))
+            merged.write.mode("overwrite").parquet(staged)
+            staged_here.append(staged)
+            incoming.unpersist()
+        touched = spark.read.schema(incoming.schema).parquet(staged)
+        replace_months(touched, table)
+        if publish:
+            publish(touched)
+
+    return handle
+
+
+def first_landed(rows: DataFrame) -> DataFrame:
+    """The earliest-landed row of each flight key."""
+    return earliest_per_key(rows, list(FLIGHT_KEY), "landed_at")
+
+
+def read_months(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """Rows of a table partitioned by flight month; none when no batch has written it."""
+    empty = spark.createDataFrame([], schema)
     if not path_exists(spark, table):
-        return spark.createDataFrame([], key_schema)
-    months = [r[0] for r in clean_flights(batch).select(_key_month().alias("m")).distinct().collect()]
-    if not months:
-        return spark.createDataFrame([], key_schema)
-    schema = StructType(list(key_schema.fields)).add("batch_id", "long").add(KEY_MONTH, "string")
-    rows = spark.read.schema(schema).parquet(table)
-    rows = rows.where((F.col("batch_id") < batch_id) & F.col(KEY_MONTH).isin(months))
-    return rows.select(*FLIGHT_KEY)
+        return empty
+    return spark.read.schema(empty.schema).parquet(table).select(*empty.columns)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -188,64 +216,30 @@ def incremental_flight_load(spark: SparkSession, source: str, target: str, check
     """Keep a clean flight table current as raw rows land: clean each batch, upsert by flight key.
 
     A key is inserted when new and replaced when the incoming row landed
-    later than the stored one. The target is partitioned by flight month and
-    each micro-batch rewrites only the months its rows touch:
-
-    1. the stored rows of those months are merged with the batch (latest
-       landing per key) into ``target/_staging/batch_id=<n>``;
-    2. the staged rows replace exactly those month partitions of the target.
-
-    A batch retried after a failure uses its staged rows if they are complete
-    and only replaces the partitions again: the table may have lost a month in
-    the middle of the replacement, and the staged copy still holds it.
-    Returns the target: published columns plus landed_at.
+    later than the stored one. Returns the target: published columns plus
+    landed_at.
     """
     schema = spark.read.parquet(source).schema
-    table, staging = f"{target}/table", f"{target}/_staging"
-
-    def replace_months(staged: str) -> None:
-        (spark.read.parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(KEY_MONTH).parquet(table))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        staged = f"{staging}/batch_id={batch_id}"
-        if path_exists(spark, f"{staged}/_SUCCESS"):
-            replace_months(staged)
-            return
-        incoming = published_projection(clean_flights(batch)).withColumn(KEY_MONTH, _key_month()).persist()
-        months = [r[0] for r in incoming.select(KEY_MONTH).distinct().collect()]
-        rows = incoming
-        if months and path_exists(spark, table):
-            stored = spark.read.schema(incoming.schema).parquet(table).where(F.col(KEY_MONTH).isin(months))
-            rows = stored.unionByName(incoming)
-        merged = latest_flights(rows.drop(KEY_MONTH)).withColumn(KEY_MONTH, _key_month())
-        merged.write.mode("overwrite").parquet(staged)
-        replace_months(staged)
-        incoming.unpersist()
-
-    run_to_end(flight_stream(spark, source, schema), merge, checkpoint)
-    empty = published_projection(clean_flights(spark.createDataFrame([], schema)))
-    if not path_exists(spark, table):
-        return empty
-    return spark.read.parquet(table).select(*empty.columns)
+    run_to_end(flight_stream(spark, source, schema), upsert_flights(spark, target, latest_flights), checkpoint)
+    return read_months(spark, f"{target}/table", clean_schema(spark, schema))
 
 
-def stream_carrier_share(spark: SparkSession, source: str, result: str, checkpoint: str) -> DataFrame:
+def stream_carrier_share(spark: SparkSession, source: str, state: str, checkpoint: str) -> DataFrame:
     """Live market share: distinct flights per carrier, kept current batch by batch.
 
-    Built-in streaming deduplication holds each seen flight key in the state
-    store, so a repeat or re-send adds nothing; the per-carrier counts are a
-    streaming aggregation whose complete result replaces ``result`` after
-    every batch.
+    The flight keys seen so far are a stored table, so a repeat or re-send adds
+    nothing and no key is held in memory. After each batch the counts per
+    carrier of the months it touched are renewed in ``state/carriers``.
     """
-    keys = clean_flights(flight_stream(spark, source)).select(*FLIGHT_KEY).dropDuplicates(list(FLIGHT_KEY))
-    counts = keys.groupBy("Carrier").agg(F.count(F.lit(1)).alias("flights"))
+    counts_table = f"{state}/carriers"
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+    def count(months: DataFrame) -> None:
+        replace_months(months.groupBy(KEY_MONTH, "Carrier").agg(F.count(F.lit(1)).alias("flights")), counts_table)
 
-    run_to_end(counts, publish, checkpoint, output_mode="complete")
-    counts = spark.read.parquet(result)
+    handler = upsert_flights(spark, state, lambda rows: rows.distinct(), count, columns=FLIGHT_KEY)
+    run_to_end(flight_stream(spark, source), handler, checkpoint)
+    counts = read_months(spark, counts_table, "Carrier string, flights bigint").groupBy("Carrier") \
+        .agg(F.sum("flights").alias("flights"))
     return counts.select("Carrier", "flights",
                          (F.col("flights") / F.sum("flights").over(Window.partitionBy())).alias("share"))
 
@@ -259,34 +253,22 @@ def hour_start(ts: str) -> F.Column:
 def stream_hourly_delay(spark: SparkSession, source: str, state: str, checkpoint: str) -> DataFrame:
     """Departures and mean departure delay per scheduled-departure clock hour, as rows land.
 
-    The first-landed row of each flight key is kept (later rows of a seen key
-    are ignored; no row is dropped for lateness). Each batch appends its newly
-    kept flights' per-hour sums; the windows are the totals over batches.
+    The first-landed row of each flight key counts, whichever file it comes in;
+    no row is dropped for lateness. After each batch ``state/hours`` holds the
+    new totals of every hour in the months it touched: a flight departs in the
+    month of its flight date, so these months hold all flights of their hours.
     """
-    seen_table, deltas_table = f"{state}/kept_keys", f"{state}/hour_deltas"
-    schema = spark.read.parquet(source).schema
-    key_schema = published_projection(clean_flights(spark.createDataFrame([], schema))).select(*FLIGHT_KEY).schema
+    hours_table = f"{state}/hours"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        seen = kept_keys_before(spark, seen_table, key_schema, batch, batch_id)
-        kept = first_landed_new_flights(batch, seen).persist()
-        write_kept_keys(kept, seen_table, batch_id)
-        hourly = kept.groupBy(hour_start("ScheduledDepTime").alias("window_start")) \
-            .agg(F.count(F.lit(1)).alias("departures"), F.sum("DepDelay").alias("delay_sum"),
-                 F.count("DepDelay").alias("delay_count"))
-        write_batch(hourly, deltas_table, batch_id)
-        kept.unpersist()
-        batch.unpersist()
+    def total(months: DataFrame) -> None:
+        replace_months(months.groupBy(KEY_MONTH, hour_start("ScheduledDepTime").alias("window_start"))
+                       .agg(F.count(F.lit(1)).alias("departures"), F.avg("DepDelay").alias("mean_dep_delay")),
+                       hours_table)
 
-    run_to_end(flight_stream(spark, source, schema), handle, checkpoint)
-    deltas = spark.read.parquet(deltas_table)
-    out = deltas.groupBy("window_start").agg(F.sum("departures").cast("bigint").alias("departures"),
-                                             F.sum("delay_sum").alias("delay_sum"),
-                                             F.sum("delay_count").alias("delay_count"))
-    return out.select("window_start", "departures",
-                      F.when(F.col("delay_count") > 0, F.col("delay_sum") / F.col("delay_count"))
-                      .alias("mean_dep_delay"))
+    columns = (*FLIGHT_KEY, "ScheduledDepTime", "DepDelay", "landed_at")
+    handler = upsert_flights(spark, state, first_landed, total, columns=columns)
+    run_to_end(flight_stream(spark, source), handler, checkpoint)
+    return read_months(spark, hours_table, "window_start timestamp_ntz, departures bigint, mean_dep_delay double")
 
 
 def stream_late_quarantine(spark: SparkSession, source: str, state: str, checkpoint: str) -> DataFrame:
@@ -316,33 +298,29 @@ def stream_late_quarantine(spark: SparkSession, source: str, state: str, checkpo
 
 def stream_enrich_flights(spark: SparkSession, source: str, dimensions: dict[str, DataFrame], state: str,
                           checkpoint: str) -> DataFrame:
-    """Append newly landed flights, cleaned, deduplicated (first landing wins) and enriched, to a gold table.
+    """Add newly landed flights, cleaned, deduplicated (first landing wins) and enriched, to a gold table.
 
     ``dimensions`` holds the clean 'airports', 'carriers' and 'planes'
     tables, read as static inputs; they are stored once under ``state`` so
-    every batch joins the same rows.
+    every batch joins the same rows. ``state/gold`` is renewed for the months a
+    batch touches, as an earlier landing may replace a flight already there.
     """
-    seen_table, gold_table = f"{state}/kept_keys", f"{state}/gold"
+    gold_table = f"{state}/gold"
     dims = {}
     for name in ("airports", "carriers", "planes"):
         dimensions[name].write.mode("overwrite").parquet(f"{state}/dim_{name}")
         dims[name] = spark.read.parquet(f"{state}/dim_{name}")
-    schema = spark.read.parquet(source).schema
-    key_schema = published_projection(clean_flights(spark.createDataFrame([], schema))).select(*FLIGHT_KEY).schema
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        seen = kept_keys_before(spark, seen_table, key_schema, batch, batch_id)
-        kept = first_landed_new_flights(batch, seen).persist()
-        write_kept_keys(kept, seen_table, batch_id)
-        flights = kept.select(*[c for c in PUBLISHED_COLUMNS if c in kept.columns])
-        gold = enrich_flights(flights, dims["airports"], dims["carriers"], dims["planes"])
-        write_batch(gold, gold_table, batch_id)
-        kept.unpersist()
-        batch.unpersist()
+    def enrich(flights: DataFrame) -> DataFrame:
+        return enrich_flights(flights.drop("landed_at"), dims["airports"], dims["carriers"], dims["planes"])
 
-    run_to_end(flight_stream(spark, source, schema), handle, checkpoint)
-    return spark.read.parquet(gold_table).drop("batch_id")
+    def add(months: DataFrame) -> None:
+        replace_months(enrich(months.drop(KEY_MONTH)).withColumn(KEY_MONTH, F.date_format("FlightDate", "yyyy-MM")),
+                       gold_table)
+
+    schema = spark.read.parquet(source).schema
+    run_to_end(flight_stream(spark, source, schema), upsert_flights(spark, state, first_landed, add), checkpoint)
+    return read_months(spark, gold_table, enrich(spark.createDataFrame([], clean_schema(spark, schema))).schema)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -362,7 +340,7 @@ def incremental_flight_load_job(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_carrier_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream flight_records into live per-carrier distinct-flight counts and shares."""
     root = run_folder(spark, "stream_carrier_share")
-    return stream_carrier_share(spark, _source(data_dir), f"{root}/counts", f"{root}/checkpoint")
+    return stream_carrier_share(spark, _source(data_dir), f"{root}/state", f"{root}/checkpoint")
 
 
 def stream_hourly_delay_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -198,7 +198,7 @@ def test_enrich_keeps_flights_and_stamps_once(spark):
     assert out.select(F.col("ingestion_ts_utc").cast("long")).first()[0] == int(at.timestamp())
 
 
-def test_hot_aircraft_day_split_matches_single_window(spark):
+def test_legs_paired_by_minute_match_the_whole_day_in_order(spark):
     from tarmac.plans.rotations import pair_consecutive_legs
 
     base = dt.datetime(2000, 1, 1)
@@ -213,11 +213,16 @@ def test_hot_aircraft_day_split_matches_single_window(spark):
     schema = ("TailNum string, FlightDate date, ScheduledDepTime timestamp_ntz, Carrier string, "
               "FlightNumber long, Origin string, Dest string, ActualArrTime timestamp_ntz, ArrDelay int")
     legs = spark.createDataFrame(rows, schema)
-    cols = ["TailNum", "FlightDate", "FlightNumber", "leg", "prev_dest", "prev_arr", "prev_arr_delay"]
-    split = sorted(tuple(r) for r in pair_consecutive_legs(legs, hot_group_legs=50).select(cols).collect())
-    whole = sorted(tuple(r) for r in pair_consecutive_legs(legs, hot_group_legs=10 ** 9).select(cols).collect())
-    assert split == whole
-    assert len(split) == 401
+    cols = ["TailNum", "FlightNumber", "leg", "prev_dest", "prev_arr", "prev_arr_delay"]
+    got = {tuple(r) for r in pair_consecutive_legs(legs).select(cols).collect()}
+    expected = set()
+    for tail in ("N1", "N2"):
+        day = sorted((r for r in rows if r[0] == tail), key=lambda r: (r[2] is not None, r[2] or base, r[3], r[4]))
+        for i, r in enumerate(day):
+            before = day[i - 1] if i else (None,) * 9
+            expected.add((tail, r[4], i + 1, before[6], before[7], before[8]))
+    assert got == expected
+    assert len(got) == 401
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata", "America/New_York"])

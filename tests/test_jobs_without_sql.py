@@ -168,7 +168,8 @@ def test_late_model_beats_the_base_rate_bar(spark, sf):
     labels = flights.select("FlightDate", "Carrier", "FlightNumber", "Origin", "Dest",
                             (F.col("ArrDelay") >= 15).cast("double").alias("y"))
     keys = ["FlightDate", "Carrier", "FlightNumber", "Origin", "Dest"]
-    joined = scored.join(labels, [F.col(k).eqNullSafe(labels[k]) for k in keys] and keys)
+    joined = scored.join(labels, [scored[k].eqNullSafe(labels[k]) for k in keys])
+    assert joined.count() == scored.count()
 
     def loss(p):
         p = F.least(F.greatest(p, F.lit(0.001)), F.lit(0.999))

@@ -3,9 +3,10 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from tarmac.plans import star
+from tarmac.plans import reports, star
 
 
 def test_build_star_writes_five_tables_with_one_stamp(spark, data_root):
@@ -35,3 +36,26 @@ def test_partitioned_flights_prune_to_one_month(spark, data_root):
     assert "PartitionFilters: [" in scan and "(Year#" in scan.split("PartitionFilters: [")[1].split("]")[0]
     only_folder = spark.read.parquet(f"{out}/Year=2006/Month=1")
     assert one.count() == only_folder.count() > 0
+
+
+@pytest.mark.parametrize("job", [star.published_flights, star.flights_from_both_dumps, star.carrier_dimension,
+                                 star.carrier_dimension_from_dumps, star.plane_dimension, star.airport_dimension,
+                                 star.enriched_flights])
+def test_a_job_stores_its_table_and_a_rerun_replaces_it(spark, data_root, job):
+    sf = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="stored-", dir="/tmp")
+    job(spark, sf, output=out)
+    first = spark.read.parquet(out).drop("ingestion_ts_utc").toPandas()
+    again = job(spark, sf, output=out).drop("ingestion_ts_utc").toPandas()
+    assert len(first) > 0
+    assert sorted(map(str, first.itertuples(index=False))) == sorted(map(str, again.itertuples(index=False)))
+
+
+def test_reports_read_a_stored_table(spark, data_root):
+    sf = os.path.join(data_root, "sf0.001")
+    flights = star.published_flights(spark, sf)
+    for report in (reports.carrier_market_share, reports.carrier_punctuality, reports.airport_hub_concentration,
+                   reports.route_summary, reports.carrier_monthly_on_time_trend, reports.overall_median_delay):
+        stored, raw = report(spark, sf, flights=flights).toPandas(), report(spark, sf).toPandas()
+        assert sorted(map(str, stored.round(9).itertuples(index=False))) == \
+            sorted(map(str, raw.round(9).itertuples(index=False)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import common, reports, star
 from tarmac.streaming import flights as streaming
+from tests.reference_check import assert_matches, duck
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +83,19 @@ def test_first_landed_jobs_across_batches(spark, parts, data_root):
     share = streaming.stream_carrier_share(spark, inbox, f"{root}/share", f"{root}/ck_s")
     batch = reports.carrier_market_share(spark, os.path.join(data_root, "sf0.001"))
     assert share.select("Carrier", "flights").exceptAll(batch.select("Carrier", "flights")).count() == 0
+
+
+def test_the_earliest_landing_wins_in_any_file_order(spark, parts, data_root):
+    """Later landings arrive first, in runs of their own; the result is that of the whole dump in order."""
+    _, files = parts
+    root = tempfile.mkdtemp(prefix="stream-order-", dir="/tmp")
+    con = duck(os.path.join(data_root, "sf0.001"))
+    dims = {"airports": common.airports, "carriers": common.carriers, "planes": common.planes}
+    dims = {name: load(spark, os.path.join(data_root, "sf0.001")) for name, load in dims.items()}
+    for n in (1, 2, 3):
+        _feed(files[::-1], f"{root}/inbox", n)
+        hourly = streaming.stream_hourly_delay(spark, f"{root}/inbox", f"{root}/hourly", f"{root}/ck_h")
+        gold = streaming.stream_enrich_flights(spark, f"{root}/inbox", dims, f"{root}/gold", f"{root}/ck_g")
+    assert_matches(hourly, con, streaming.STREAM_HOURLY_DELAY_SQL)
+    assert_matches(gold, con, streaming.STREAM_ENRICH_FLIGHTS_SQL)
+    assert len(os.listdir(f"{root}/hourly/_staging")) <= 3
