@@ -33,8 +33,8 @@ def drop_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    others = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
+    """Keep the first document of each group of near-duplicates; rows without a doc_id stay."""
+    others = near_duplicate_groups(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept").select("doc_id")
     return docs.join(others.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 START, END = "<|im_start|>", "<|im_end|>"
 PART = "struct<type: string, text: string, uri: string, units: int>"
@@ -50,9 +51,9 @@ def format_turns(turns: DataFrame) -> DataFrame:
     count for the loss: what an assistant says), attachments (type, uri and tokens of each placeholder,
     in order) and attachment_tokens. A conversation's text is its pieces in the order of turn, equal
     turns in the order of their text. ``parts`` is an array of (type, text, uri, units); a part of an
-    unknown type counts as text. Null text, role and parts are empty.
+    unknown type counts as text. Null text, role and parts are empty; turns without a conv_id are one conversation.
     """
-    said = F.col("parts") if "parts" in turns.columns else F.array(
+    said = F.col("parts") if any(f.name == "parts" and isinstance(f.dataType, ArrayType) for f in turns.schema) else F.array(
         F.struct(F.lit("text").alias("type"), F.col("text").cast("string").alias("text"),
                  F.lit(None).cast("string").alias("uri"), F.lit(None).cast("int").alias("units")))
     parts = F.coalesce(said, F.array().cast(f"array<{PART}>"))
@@ -81,7 +82,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         out: list[tuple] = []
 
         def close() -> None:
-            if current is not None:
+            if counts[0]:
                 out.append((current, counts[0], turns.hexdigest(), counts[1], learnt.hexdigest(), counts[2]))
 
         def rows() -> pa.RecordBatch:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.spans import IS_SPACE, LOWER, mix, texts_of
+from tarmac.llm.spans import IS_SPACE, LOWER, id_array, ids_of, mix, texts_of
 
 #: Steps of a walk, and after how many the notes are compared with the items'.
 STEPS, CHECKS = 32, (6, 12, 20, 32)
@@ -105,7 +105,7 @@ class ItemIndex:
 def _search(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], share: float) -> Iterator[pa.RecordBatch]:
     index = ItemIndex(items)
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        ids = ids_of(batch.column("doc_id"))
         for t in texts_of(batch.column("text")):
             starts = t.words()[0]
             item, begin = index.candidates(t.data, starts)
@@ -123,8 +123,9 @@ def _search(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], sha
                     before = int(((t.data[t.bounds[i]:a] & 0xC0) != 0x80).sum())
                     found = (distance, max(0, before + end - len(index.texts[k])))
                     best[i, k] = min(best.get((i, k), found), found)
-            rows = [(int(ids[t.first_row + i]), index.ids[k], distance, start) for (i, k), (distance, start) in best.items()]
-            yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], pa.int64()) for c in range(4)],
+            rows = [(t.first_row + i, index.ids[k], distance, start) for (i, k), (distance, start) in best.items()]
+            yield pa.RecordBatch.from_arrays([id_array(ids[[r[0] for r in rows]] if rows else ids[:0]),
+                                              *(pa.array([r[c] for r in rows], pa.int64()) for c in (1, 2, 3))],
                                              names=["doc_id", "item_id", "distance", "start"])
 
 
@@ -134,7 +135,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: floa
     Returns one row for each document and item it holds: doc_id, item_id, distance (edits, at most
     ``edit_share`` of the item's length) and start, about where in the text the closest copy begins.
     Case and the kind of white space don't count. Items of fewer than 32 bytes are too short to tell a
-    copy and match nothing, as do null texts. Large benchmarks take several passes over the documents.
+    copy and match nothing, as do null texts. Each row is searched, whatever its doc_id. Large benchmarks take several passes over the documents.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()

@@ -110,13 +110,14 @@ def compare_versions(versions: DataFrame) -> DataFrame:
 
     Takes doc_id, text, edited_text and next_id. Returns doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited (likeness of the two versions) and near_next (likeness to document
-    ``next_id``; null where there is none). Null texts are empty.
+    ``next_id``; null where there is none). Null texts are empty. Of rows with the same doc_id, others are
+    compared with the one whose fingerprint is lowest.
     """
     text, edited = F.coalesce("text", F.lit("")), F.coalesce("edited_text", F.lit(""))
     marked = stored(versions.select(
         "doc_id", "next_id", F.char_length(text).cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
         fingerprint(text).alias("fingerprint"), fingerprint(edited).alias("edited_fingerprint")), "fingerprints")
-    others = marked.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    others = marked.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("fingerprint").alias("next_fingerprint"))
     return marked.join(others, "next_id", "left").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),

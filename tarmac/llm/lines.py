@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.spans import (Texts, mix, pack_planes, pack_sorted, powers, run_hashes, texts_of, unpack_planes,
+from tarmac.llm.spans import (Texts, ids_of, mix, pack_planes, pack_sorted, powers, run_hashes, texts_of, unpack_planes,
                               unpack_sorted)
 
 #: Shorter lines are too common to tell a copy; with five words, one edit leaves them four fifths alike.
@@ -93,7 +93,7 @@ def _find(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _equal_lines(table: pa.Table, min_words: int, buckets: int) -> pa.Table:
-    ids = table["doc_id"].to_numpy()
+    ids = ids_of(table["doc_id"])
     hashes, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for t in texts_of(table["text"]):
         lines = _Lines(t, min_words)
@@ -104,7 +104,7 @@ def _equal_lines(table: pa.Table, min_words: int, buckets: int) -> pa.Table:
 
 def _earliest_lines(table: pa.Table, replies: pa.Table, min_words: int):
     """Each run of texts with its lines, and which of them are the first of their kind anywhere."""
-    ids, (known, _) = table["doc_id"].to_numpy(), _told(replies, _EQUAL)
+    ids, (known, _) = ids_of(table["doc_id"]), _told(replies, _EQUAL)
     seen = np.zeros(0, np.uint64)
     runs = [(t, _Lines(t, min_words)) for t in texts_of(table["text"])]
     every = np.concatenate([np.zeros(0, np.uint64), *(x.hash for _, x in runs)])
@@ -221,7 +221,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     Earlier means a smaller doc_id; of equal lines within one document the first stays. Returns all columns
     of ``docs`` with the text that is left, and n_lines and n_removed. Lines end at a newline, words at
     ASCII white space; lines of fewer than ``min_words`` words always stay. A document keeps its row even
-    if nothing of its text is left; a null text comes back empty.
+    if nothing of its text is left; a null text comes back empty. Rows with the same doc_id, or without any,
+    are one document; those without come after all others.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own = [c for c in docs.columns if c not in ("n_lines", "n_removed")]

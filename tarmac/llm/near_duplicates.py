@@ -128,6 +128,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Takes doc_id and text; returns doc_id, n_shingles, component_id (the smallest doc_id that links lead
     to, itself included) and kept, true for one document of each group. ``percent`` must be 80 or more,
     for which the search is made. Null and empty texts have no shingles and are linked with nothing.
+    Rows with the same doc_id are one document. A row without a doc_id joins a group only as an exact copy,
+    and then isn't kept.
     """
     if percent < 80:
         raise ValueError("percent must be at least 80")
@@ -165,7 +167,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     groups = classes.select(*same, "id").join(joined, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "doc_id")
     return found.select("doc_id", *same).join(groups, same, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"),
+        F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

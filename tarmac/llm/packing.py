@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.spans import LOWER, Texts, run_hashes, texts_of
+from tarmac.llm.spans import LOWER, Texts, id_array, ids_of, run_hashes, texts_of
 from tarmac.llm.storage import stored
 
 SEQUENCE_TOKENS = 4096
@@ -220,7 +220,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, end_id: int = 2, sequen
     they last; without it each source is spread evenly over all windows.
 
     A null or empty text is the end token alone; a null source is a source of its own; an empty table
-    gives no pieces. ``quantum`` must divide ``sequence_tokens``.
+    gives no pieces. Every row is packed, also one without a doc_id or with a repeated one. ``quantum`` must divide ``sequence_tokens``.
     """
     if sequence_tokens % quantum:
         raise ValueError("quantum must divide sequence_tokens")
@@ -234,7 +234,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, end_id: int = 2, sequen
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, doc_ids = batch.column("ids"), batch.column("doc_id").to_numpy(zero_copy_only=False)
+            ids, doc_ids = batch.column("ids"), ids_of(batch.column("doc_id"))
             start, n, queue = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("start", "n", "queue"))
             for lo in range(0, len(n), 512):
                 hi = min(len(n), lo + 512)
@@ -242,7 +242,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, end_id: int = 2, sequen
                 raw = [x.as_buffer().to_pybytes() for x in ids.slice(lo, hi - lo)]
                 cut = [raw[d][4 * x:4 * (x + m)] for d, x, m in zip(doc.tolist(), a.tolist(), size.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(doc_ids[lo:hi][doc]), pa.array(a), pa.array(size), pa.array(cut, pa.binary()),
+                    id_array(doc_ids[lo:hi][doc]), pa.array(a), pa.array(size), pa.array(cut, pa.binary()),
                     pa.array(n[lo:hi][doc]), pa.array(place // sequence_tokens), pa.array(place % sequence_tokens),
                 ], names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.spans import pack_planes, pack_sorted, texts_of, unpack_planes, unpack_sorted, windows
+from tarmac.llm.spans import id_array, ids_of, pack_planes, pack_sorted, texts_of, unpack_planes, unpack_sorted, windows
 
 PASSAGE_WORDS = 50
 _LOW = np.uint64(0xFFFFFFFF)
@@ -83,7 +83,7 @@ def _passages(table: pa.Table, replies: pa.Table, block: int, width: int, bucket
         for b, x in zip(replies["bucket"].to_pylist(), replies["hits"].to_pylist(), strict=True))]))
     hashes, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     if len(known):
-        ids = table["doc_id"].to_numpy()
+        ids = ids_of(table["doc_id"])
         for t in texts_of(table["text"]):
             at, _, short = windows(t, block)
             bucket, low = _short(short, buckets)
@@ -123,7 +123,7 @@ def _earlier(table: pa.Table) -> pa.Table:
 
 def _cut(table: pa.Table, replies: pa.Table, width: int) -> pa.Table:
     """For one part: every document without the words that an earlier one has in a run of full length."""
-    ids = table["doc_id"].to_numpy()
+    ids = ids_of(table["doc_id"])
     runs, mine, texts = [], [], []
     for t in texts_of(table["text"]):
         at, text, full = windows(t, width)
@@ -146,9 +146,9 @@ def _cut(table: pa.Table, replies: pa.Table, width: int) -> pa.Table:
             words = t.data[t.bounds[i]:t.bounds[i + 1]].tobytes().split()
             if not own.all():
                 words = [w for w, k in zip(words, own.tolist(), strict=True) if k]
-            out.append((int(ids[t.first_row + i]), len(own), len(own) - len(words), b" ".join(words).decode()))
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
-    return pa.Table.from_arrays([pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds)],
+            out.append((len(own), len(own) - len(words), b" ".join(words).decode()))
+    kinds = (pa.int64(), pa.int64(), pa.string())
+    return pa.Table.from_arrays([id_array(ids), *(pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds))],
                                 names=["doc_id", "n_words", "n_removed", "kept_text"])
 
 
@@ -158,7 +158,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = PASSAGE_WORDS) -> Dat
     Takes doc_id and text; returns doc_id, n_words, n_removed and kept_text, the remaining words joined by
     single spaces. Runs are judged on the input, not on what is left. Words are what ASCII white space
     parts, compared as they are. A null or empty text, or one shorter than a run, loses nothing; rows
-    that share a doc_id count as one document for the comparison and are returned one by one.
+    that share a doc_id count as one document for the comparison and are returned one by one. Rows without
+    a doc_id do too, as the last document.
     """
     spark, block = docs.sparkSession, width // 2
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))

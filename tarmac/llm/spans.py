@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+#: Stands for a missing doc_id inside tasks, so that such documents come after all others.
+NO_ID = np.iinfo(np.int64).max
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 #: The six ASCII characters that separate words: space, tab, newline, vertical tab, form feed, return.
@@ -72,6 +74,16 @@ def unpack_planes(raw: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def ids_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The column's ids, missing ones as ``NO_ID``."""
+    return pc.fill_null(column, NO_ID).to_numpy(zero_copy_only=False)
+
+
+def id_array(ids: np.ndarray) -> pa.Array:
+    """The ids as a column again, ``NO_ID`` as missing."""
+    return pa.array(ids, pa.int64(), mask=ids == NO_ID)
+
+
 @dataclass
 class Texts:
     """A run of texts: their bytes, where each begins and ends, and their row numbers in the batch."""

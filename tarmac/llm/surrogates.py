@@ -119,15 +119,16 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Returns doc_id, text and n_replaced. The same ``key`` gives the same surrogates in later runs. Texts
     without personal data come back as they are; null stays null.
     """
-    rows = docs.select("doc_id", "text")
-    found = stored(rows.select("doc_id", F.xxhash64("text").alias("text_hash"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("values"))
+    # A row without a doc_id is found again by a stand-in, as nulls never join; its text's hash tells it from others.
+    rows = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("row_id"))
+    found = stored(rows.select("row_id", F.xxhash64("text").alias("text_hash"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("values"))
                    .where(F.size("values") > 0).distinct(), "personal-data")
     values = stored(found.select(F.explode("values").alias("value")).distinct(), "values")
-    places = found.select("doc_id", "text_hash", F.posexplode("values").alias("place", "value"))
-    replaced = places.join(assign_surrogates(values, key), "value").groupBy("doc_id", "text_hash") \
+    places = found.select("row_id", "text_hash", F.posexplode("values").alias("place", "value"))
+    replaced = places.join(assign_surrogates(values, key), "value").groupBy("row_id", "text_hash") \
         .agg(F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
     # Documents with personal data grow with the corpus, so they are merged with the texts, not broadcast.
-    joined = rows.withColumn("text_hash", F.xxhash64("text")).join(replaced.hint("merge"), ["doc_id", "text_hash"], "left")
+    joined = rows.withColumn("text_hash", F.xxhash64("text")).join(replaced.hint("merge"), ["row_id", "text_hash"], "left")
     pieces = F.zip_with(F.split("text", ANY, -1), F.col("new.surrogate"), lambda kept, new: F.concat(kept, F.coalesce(new, F.lit(""))))
     return joined.select("doc_id", F.when(F.col("new").isNull(), F.col("text")).otherwise(F.array_join(pieces, "")).alias("text"),
                          F.coalesce(F.size("new"), F.lit(0)).alias("n_replaced"))

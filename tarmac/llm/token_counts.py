@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.spans import texts_of
+from tarmac.llm.spans import id_array, ids_of, texts_of
 
 #: The split pattern that belongs to the rank files of byte-level tokenizers.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -69,7 +69,7 @@ def count_section_tokens(docs: DataFrame, ranks_path: str, rule: str = "most") -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, sizes = _encoding(ranks_path)
         for batch in batches:
-            doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            doc_ids = ids_of(batch.column("doc_id"))
             for t in texts_of(batch.column("text"), 1 << 19):
                 out = []
                 for i in range(len(t)):
@@ -86,7 +86,7 @@ def count_section_tokens(docs: DataFrame, ranks_path: str, rule: str = "most") -
                     out.append((np.full(len(borders), doc_ids[t.first_row + i]), np.arange(len(borders)), chars[:-1], np.diff(chars),
                                 np.bincount(section, minlength=len(borders)),
                                 np.bincount(section[crosses], minlength=len(borders))))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*out, strict=True)],
+                yield pa.RecordBatch.from_arrays([id_array(np.concatenate(x).astype(np.int64)) for x in zip(*out, strict=True)],
                                                  names=["doc_id", "section", "start", "length", "n_tokens", "n_shared"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
