@@ -20,7 +20,7 @@ SECOND_MICROS = 1_000_000
 def epoch_date(micros: str | Column) -> Column:
     """UTC calendar date of Unix microseconds; -1 gives 1969-12-31."""
     us = as_col(micros)
-    days = ((us - F.pmod(us, F.lit(DAY_MICROS))) / F.lit(DAY_MICROS)).cast("int")
+    days = F.call_function("div", us - F.pmod(us, F.lit(DAY_MICROS)), F.lit(DAY_MICROS)).cast("int")
     return F.date_from_unix_date(days)
 
 

@@ -25,6 +25,16 @@ def on_time_rate(known: Column, late: Column) -> Column:
     return F.when(known > 0, (known - late) / known)
 
 
+def median_of_counted(col: str, count: str) -> Column:
+    """Exact median of ``col`` where each row stands for ``count`` equal ones, as a double.
+
+    Delays take few values, so counting rows per group and delay first leaves
+    little to gather, and the counting stays a hash aggregation however many
+    groups there are.
+    """
+    return F.percentile(col, F.lit(0.5), F.col(count)).cast("double")
+
+
 def median_delay(df: DataFrame, col: str = "DepDelay", by: str | Sequence[str] = (),
                  approx_accuracy: int | None = None) -> DataFrame:
     """Median of the non-null values of ``col`` per group, as a double.
@@ -36,9 +46,10 @@ def median_delay(df: DataFrame, col: str = "DepDelay", by: str | Sequence[str] =
     groups = _as_list(by)
     if approx_accuracy:
         med = F.percentile_approx(col, 0.5, approx_accuracy).cast("double")
-    else:
-        med = F.median(col).cast("double")
-    return df.groupBy(*groups).agg(med.alias(f"median_{col}"), F.count(col).alias("known"))
+        return df.groupBy(*groups).agg(med.alias(f"median_{col}"), F.count(col).alias("known"))
+    counted = df.groupBy(*groups, col).agg(F.count(F.lit(1)).alias("__rows"), F.count(col).alias("__known"))
+    return counted.groupBy(*groups).agg(median_of_counted(col, "__rows").alias(f"median_{col}"),
+                                        F.coalesce(F.sum("__known"), F.lit(0)).alias("known"))
 
 
 def market_share(df: DataFrame, by: str | Sequence[str] = "Carrier", within: Sequence[str] = (),

@@ -20,6 +20,7 @@ from tarmac.operators.metrics import (
     fleet_usage,
     market_share,
     median_delay,
+    median_of_counted,
     on_time_rate,
     punctuality,
 )
@@ -145,10 +146,11 @@ FROM published GROUP BY Origin, Dest
 
 def route_median_delays(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Median departure and arrival delay per directed route."""
-    return _flights(spark, data_dir, flights, "DepDelay", "ArrDelay").groupBy("Origin", "Dest").agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.median("DepDelay").cast("double").alias("median_dep_delay"),
-        F.median("ArrDelay").cast("double").alias("median_arr_delay"))
+    counted = _flights(spark, data_dir, flights, "DepDelay", "ArrDelay") \
+        .groupBy("Origin", "Dest", "DepDelay", "ArrDelay").agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy("Origin", "Dest").agg(
+        F.sum("n").alias("flights"), median_of_counted("DepDelay", "n").alias("median_dep_delay"),
+        median_of_counted("ArrDelay", "n").alias("median_arr_delay"))
 
 
 MEDIAN_DELAY_BY_ORIGIN_MONTH_SQL = _published("DepDelay") + """
@@ -161,8 +163,9 @@ FROM published GROUP BY ALL
 def origin_monthly_median_delay(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Monthly median departure delay per departure airport."""
     df = _flights(spark, data_dir, flights, "DepDelay").withColumns({"Year": F.year("FlightDate"), "Month": F.month("FlightDate")})
-    return df.groupBy("Origin", "Year", "Month").agg(
-        F.count(F.lit(1)).alias("departures"), F.median("DepDelay").cast("double").alias("median_dep_delay"))
+    counted = df.groupBy("Origin", "Year", "Month", "DepDelay").agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy("Origin", "Year", "Month").agg(
+        F.sum("n").alias("departures"), median_of_counted("DepDelay", "n").alias("median_dep_delay"))
 
 
 DAILY_OPERATIONS_SUMMARY_SQL = _published("ActualDepTime", "DepDelay", "ArrDelay") + f"""
@@ -175,12 +178,14 @@ SELECT FlightDate, flights, no_departure, known, late, {_rate()} AS on_time_rate
 
 def daily_operations(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Per flight date: flights, missing departures, arrival punctuality and median departure delay."""
-    out = _flights(spark, data_dir, flights, "ActualDepTime", "DepDelay", "ArrDelay").groupBy("FlightDate").agg(
+    counted = _flights(spark, data_dir, flights, "ActualDepTime", "DepDelay", "ArrDelay").groupBy("FlightDate", "DepDelay").agg(
         F.count(F.lit(1)).alias("flights"),
         F.count_if(F.col("ActualDepTime").isNull()).alias("no_departure"),
         F.count("ArrDelay").alias("known"),
-        F.count_if(F.col("ArrDelay") >= LATE_MINUTES).alias("late"),
-        F.median("DepDelay").cast("double").alias("median_dep_delay"))
+        F.count_if(F.col("ArrDelay") >= LATE_MINUTES).alias("late"))
+    out = counted.groupBy("FlightDate").agg(
+        median_of_counted("DepDelay", "flights").alias("median_dep_delay"),
+        *(F.sum(c).alias(c) for c in ("flights", "no_departure", "known", "late")))
     out = out.withColumn("on_time_rate", on_time_rate(F.col("known"), F.col("late")))
     return out.select("FlightDate", "flights", "no_departure", "known", "late", "on_time_rate", "median_dep_delay")
 
@@ -199,8 +204,9 @@ def airport_delay_map(spark: SparkSession, data_dir: str, flights: DataFrame | N
     Departures are aggregated per Origin first, so the join is between two
     small tables: the airport list and one row per departure airport.
     """
-    dep = _flights(spark, data_dir, flights, "DepDelay").where(F.col("Origin").isNotNull()).groupBy("Origin").agg(
-        F.count(F.lit(1)).alias("departures"), F.median("DepDelay").cast("double").alias("median_dep_delay"))
+    dep = _flights(spark, data_dir, flights, "DepDelay").where(F.col("Origin").isNotNull()) \
+        .groupBy("Origin", "DepDelay").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("Origin").agg(F.sum("n").alias("departures"), median_of_counted("DepDelay", "n").alias("median_dep_delay"))
     ap = common.airports(spark, data_dir)
     joined = ap.join(dep, F.trim(ap["iata"]) == dep["Origin"], "left")
     return joined.select("iata", "airport", "latitude", "longitude",
@@ -517,11 +523,14 @@ FROM published WHERE Origin IS NOT NULL AND Dest IS NOT NULL GROUP BY Origin, De
 
 def route_summary(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
     """Per directed route: flights, carriers, mean distance and block time, median arrival delay."""
-    return _flights(spark, data_dir, flights, "Distance", "ArrDelay", "ScheduledElapsedTime").where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()) \
-        .groupBy("Origin", "Dest").agg(
-            F.count(F.lit(1)).alias("flights"), F.count_distinct("Carrier").alias("carriers"),
-            F.avg("Distance").alias("avg_distance"), F.avg("ScheduledElapsedTime").alias("avg_scheduled_minutes"),
-            F.median("ArrDelay").cast("double").alias("median_arr_delay"))
+    means = {"Distance": "avg_distance", "ScheduledElapsedTime": "avg_scheduled_minutes"}
+    counted = _flights(spark, data_dir, flights, "ArrDelay", *means).where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()) \
+        .groupBy("Origin", "Dest", "Carrier", "ArrDelay").agg(
+            F.count(F.lit(1)).alias("n"), *(f(c).alias(f"{name}_{c}") for c in means for name, f in (("sum", F.sum), ("count", F.count))))
+    return counted.groupBy("Origin", "Dest").agg(
+        F.sum("n").alias("flights"), F.size(F.collect_set("Carrier")).cast("bigint").alias("carriers"),
+        *(F.try_divide(F.sum(f"sum_{c}"), F.sum(f"count_{c}")).alias(name) for c, name in means.items()),
+        median_of_counted("ArrDelay", "n").alias("median_arr_delay"))
 
 
 EN_ROUTE_TIME_GAIN_SQL = _published("DepDelay", "ArrDelay") + """
