@@ -58,15 +58,18 @@ class _Lines:
 
 
 def _send(table: pa.Table, kind: int, hashes: np.ndarray, docs: np.ndarray, buckets: int) -> pa.Table:
-    """Messages to the buckets: each distinct hash with the smallest document that has it."""
+    """Messages to the buckets: each distinct hash with the smallest document that has it, for edits also with the largest."""
     order = np.lexsort((docs, hashes))
     hashes, docs = hashes[order], docs[order]
     new = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, np.int64)
+    largest = docs[np.append(new[1:], len(docs))[:len(new)] - 1]
     hashes, docs = hashes[new], docs[new]
+    ahead = largest - docs  # mostly zero, which compresses well
     borders = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1)).tolist()
     cuts = [(b, slice(x, y)) for b, (x, y) in enumerate(zip(borders[:-1], borders[1:], strict=True)) if y > x]
     part = table[_PART][0].as_py() if len(table) else 0
-    return _rows([(b, part, kind, pack_sorted(hashes[c]), pack_planes(docs[c])) for b, c in cuts])
+    return _rows([(b, part, kind, pack_sorted(hashes[c]), pack_planes(docs[c]) + (pack_planes(ahead[c]) if kind == _EDIT else b""))
+                  for b, c in cuts])
 
 
 def _rows(rows: list[tuple]) -> pa.Table:
@@ -159,7 +162,10 @@ def _edits(table: pa.Table, replies: pa.Table, min_words: int, buckets: int) ->
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """For one bucket: what each part must know of the others' hashes."""
+    """For one bucket: the hashes of which a part has a later document than the smallest one anywhere, with that one.
+
+    Of equal lines a part settles its own, so there only smaller documents of other parts are told.
+    """
     bucket, kind = table["bucket"][0].as_py(), table["kind"][0].as_py()
     parts, raw, more = (table[c].to_pylist() for c in (_PART, "hashes", "docs"))
     if kind == _VARIANT:
@@ -167,20 +173,24 @@ def _answer(table: pa.Table) -> pa.Table:
         values, count = np.unique(np.concatenate([*own, *(unpack_sorted(x, np.uint32) for x in more)]), return_counts=True)
         shared = [(p, np.intersect1d(x, values[count > 1], assume_unique=True)) for p, x in zip(parts, own, strict=True)]
         return _rows([(bucket, p, kind, pack_sorted(x), b"") for p, x in shared if len(x)])
-    own = [(unpack_sorted(h, np.uint64), unpack_planes(d, np.int64)) for h, d in zip(raw, more, strict=True)]
+    own = []
+    for h, d in zip(raw, more, strict=True):
+        h = unpack_sorted(h, np.uint64)
+        smallest = unpack_planes(d[:8 * len(h)], np.int64)
+        own.append((h, smallest, smallest + unpack_planes(d[8 * len(h):], np.int64) if kind == _EDIT else smallest))
     hashes, docs = (np.concatenate([x[i] for x in own]) for i in (0, 1))
     order = np.lexsort((docs, hashes))
     hashes, docs = hashes[order], docs[order]
     new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
     hashes, docs = hashes[new], docs[new]
     out = []
-    for part, (h, d) in zip(parts, own, strict=True):
+    for part, (h, _, last) in zip(parts, own, strict=True):
         wanted = h
         if kind == _EDIT:  # a shorter line looks for longer ones and the other way round
             role = h & _ROLE
             wanted = h & ~_ROLE | np.where(role == _REPLACED, role, _ROLE - role)
         there, at = _find(hashes, wanted)
-        late = there & (docs[at] < d)
+        late = there & (docs[at] < last)
         if late.any():
             out.append((bucket, part, kind, pack_sorted(h[late]), pack_planes(docs[at[late]])))
     return _rows(out)

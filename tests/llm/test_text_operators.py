@@ -108,6 +108,19 @@ def test_lines_keep_the_earliest_of_near_equal_ones(spark):
     assert kept == {0: texts[0], 1: "short line", 2: "", 3: "fresh text is all that counts\n", 4: texts[4], 5: "", 6: ""}
 
 
+@pytest.mark.parametrize("parts", [1, 8])
+def test_nearly_equal_lines_go_wherever_their_documents_lie(spark, parts):
+    texts = {i: f"all rights reserved by owner{i} of this page" for i in range(20)} | {
+        20: "one two three four five six", **{30 + i: f"one two three new{i} four five six" for i in range(20)}}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        found = lines.drop_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r["doc_id"] for r in found if r["text"]} == {0, 20}
+
+
 def test_benchmark_items_are_found_despite_edits(spark):
     rng = random.Random(9)
     items = [(i, _text(rng, 40)) for i in range(60)]
