@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.spans import (Texts, ids_of, mix, pack_planes, pack_sorted, powers, run_hashes, texts_of, unpack_planes,
                               unpack_sorted)
 
-#: Shorter lines are too common to tell a copy; with five words, one edit leaves them four fifths alike.
+#: Shorter lines go only if equal; with five words, one edit leaves lines four fifths alike.
 MIN_WORDS = 5
 _PART = "__line_part"
 _MESSAGES = f"bucket int, {_PART} int, kind int, hashes binary, docs binary"
@@ -32,7 +32,7 @@ _ROLE = np.uint64(3)
 
 
 class _Lines:
-    """The lines of a run of texts that have enough words, and their hashes."""
+    """The lines of a run of texts: where they begin, which have words, the hashes of those and whether they are long enough for edits."""
 
     def __init__(self, t: Texts, min_words: int) -> None:
         breaks = np.flatnonzero(t.data == 10) + 1
@@ -40,14 +40,15 @@ class _Lines:
         starts, ends, _ = t.words()
         self.first = np.searchsorted(starts, begin)
         self.end = np.append(self.first[1:], len(starts))
-        self.long = np.flatnonzero(self.end - self.first >= min_words)
+        self.filled = np.flatnonzero(self.end > self.first)
+        self.long = (self.end - self.first)[self.filled] >= min_words
         self.begin, self.text = begin, np.searchsorted(t.bounds, begin, "right") - 1
         self.words = run_hashes(t.data, starts, ends)
-        self.hash = run_hashes(self.words, self.first[self.long], self.end[self.long])
+        self.hash = run_hashes(self.words, self.first[self.filled], self.end[self.filled])
 
     def without_each_word(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(line, word's place, hash without that word) for every word of ``lines``, given as places in ``long``."""
-        a, b = self.first[self.long[lines]], self.end[self.long[lines]]
+        """(line, word's place, hash without that word) for every word of ``lines``, given as places in ``filled``."""
+        a, b = self.first[self.filled[lines]], self.end[self.filled[lines]]
         line = np.repeat(np.arange(len(lines)), b - a)
         place = np.arange(len(line)) - np.repeat(np.cumsum(b - a) - (b - a), b - a)
         up, down = powers(len(self.words) + 2)
@@ -101,7 +102,7 @@ def _equal_lines(table: pa.Table, min_words: int, buckets: int) -> pa.Table:
     for t in texts_of(table["text"]):
         lines = _Lines(t, min_words)
         hashes.append(lines.hash)
-        docs.append(ids[t.first_row + lines.text[lines.long]])
+        docs.append(ids[t.first_row + lines.text[lines.filled]])
     return _send(table, _EQUAL, np.concatenate(hashes), np.concatenate(docs), buckets)
 
 
@@ -111,7 +112,7 @@ def _earliest_lines(table: pa.Table, replies: pa.Table, min_words: int):
     seen = np.zeros(0, np.uint64)
     runs = [(t, _Lines(t, min_words)) for t in texts_of(table["text"])]
     every = np.concatenate([np.zeros(0, np.uint64), *(x.hash for _, x in runs)])
-    docs = np.concatenate([np.zeros(0, np.int64), *(ids[t.first_row + x.text[x.long]] for t, x in runs)])
+    docs = np.concatenate([np.zeros(0, np.int64), *(ids[t.first_row + x.text[x.filled]] for t, x in runs)])
     order = np.lexsort((np.arange(len(every)), docs, every))
     seen = every[order]
     first = np.zeros(len(every), bool)
@@ -127,7 +128,7 @@ def _variants(table: pa.Table, replies: pa.Table, min_words: int, buckets: int)
     """Half hashes of every earliest line and of its variants; ``docs`` holds those that the part has more than once."""
     found = [np.zeros(0, np.uint64)]
     for _, lines, first, _ in _earliest_lines(table, replies, min_words):
-        own = np.flatnonzero(first)
+        own = np.flatnonzero(first & lines.long)
         found += [lines.hash[own], lines.without_each_word(own)[2]]
     key, count = np.unique(_short(np.concatenate(found), buckets), return_counts=True)
     again = key[count > 1]
@@ -149,12 +150,12 @@ def _edits(table: pa.Table, replies: pa.Table, min_words: int, buckets: int) ->
         for b, k, h in zip(*(replies[c].to_pylist() for c in ("bucket", "kind", "hashes")), strict=True) if k == _VARIANT)]))
     hashes, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for _, lines, first, doc in _earliest_lines(table, replies, min_words):
-        own = np.flatnonzero(first)
+        own = np.flatnonzero(first & lines.long)
         whole = own[_find(known, _short(lines.hash[own], buckets))[0]]
         line, place, less = lines.without_each_word(own)
         hit = _find(known, _short(less, buckets))[0]
         line, place, less = line[hit], place[hit], less[hit]
-        size = (lines.end - lines.first)[lines.long[line]]
+        size = (lines.end - lines.first)[lines.filled[line]]
         hashes += [mix(less ^ mix((place.astype(np.uint64) << np.uint64(32)) + size.astype(np.uint64))) & ~_ROLE | np.uint64(_REPLACED),
                    lines.hash[whole] & ~_ROLE | np.uint64(_SHORTER), less & ~_ROLE | np.uint64(_LONGER)]
         docs += [doc[line], doc[whole], doc[line]]
@@ -201,16 +202,16 @@ def _keep(table: pa.Table, replies: pa.Table, min_words: int, buckets: int) -> p
     edits, edit_docs = _told(replies, _EDIT)
     texts, total, removed = [], [], []
     for t, lines, first, doc in _earliest_lines(table, replies, min_words):
-        own = np.flatnonzero(first)
+        own = np.flatnonzero(first & lines.long)
         line, place, less = lines.without_each_word(own)
-        size = (lines.end - lines.first)[lines.long[line]]
+        size = (lines.end - lines.first)[lines.filled[line]]
         keys = (mix(less ^ mix((place.astype(np.uint64) << np.uint64(32)) + size.astype(np.uint64))) & ~_ROLE | np.uint64(_REPLACED),
                 lines.hash[own] & ~_ROLE | np.uint64(_SHORTER), less & ~_ROLE | np.uint64(_LONGER))
         kept = np.ones(len(lines.begin), bool)
-        kept[lines.long[~first]] = False
+        kept[lines.filled[~first]] = False
         for key, who in zip(keys, (line, own, line), strict=True):
             there, at = _find(edits, key)
-            kept[lines.long[who[there & (edit_docs[at] < doc[who])] if len(edits) else who[:0]]] = False
+            kept[lines.filled[who[there & (edit_docs[at] < doc[who])] if len(edits) else who[:0]]] = False
         ends = np.append(lines.begin[1:], len(t.data))
         raw, cuts = t.data.tobytes(), np.searchsorted(lines.text, np.arange(len(t) + 1)).tolist()
         for i in range(len(t)):
@@ -230,9 +231,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     Earlier means a smaller doc_id; of equal lines within one document the first stays. Returns all columns
     of ``docs`` with the text that is left, and n_lines and n_removed. Lines end at a newline, words at
-    ASCII white space; lines of fewer than ``min_words`` words always stay. A document keeps its row even
-    if nothing of its text is left; a null text comes back empty. Rows with the same doc_id, or without any,
-    are one document; those without come after all others.
+    ASCII white space. Lines of fewer than ``min_words`` words go only if equal, lines without words stay.
+    A document keeps its row even if nothing of its text is left; a null text comes back empty. Rows with
+    the same doc_id, or without any, are one document; those without come after all others.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own = [c for c in docs.columns if c not in ("n_lines", "n_removed")]

@@ -105,7 +105,7 @@ def test_lines_keep_the_earliest_of_near_equal_ones(spark):
              "mat the on sat cat the", None, ""]
     kept = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
-    assert kept == {0: texts[0], 1: "short line", 2: "", 3: "fresh text is all that counts\n", 4: texts[4], 5: "", 6: ""}
+    assert kept == {0: texts[0], 1: "", 2: "", 3: "fresh text is all that counts\n", 4: texts[4], 5: "", 6: ""}
 
 
 @pytest.mark.parametrize("parts", [1, 8])
@@ -121,6 +121,13 @@ def test_nearly_equal_lines_go_wherever_their_documents_lie(spark, parts):
     assert {r["doc_id"] for r in found if r["text"]} == {0, 20}
 
 
+def test_short_lines_go_only_if_equal(spark):
+    texts = ["All rights reserved.\n\nHome\nname:", "All rights reserved.\n\nHome page\nAll rights held.", "Home\n \nname: \nnew"]
+    kept = {r["doc_id"]: (r["text"], r["n_removed"]) for r in lines.drop_repeated_lines(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert kept == {0: (texts[0], 0), 1: ("\nHome page\nAll rights held.", 1), 2: (" \nnew", 2)}
+
+
 def test_benchmark_items_are_found_despite_edits(spark):
     rng = random.Random(9)
     items = [(i, _text(rng, 40)) for i in range(60)]
