@@ -1,15 +1,14 @@
-"""Find documents that hold benchmark items, word for word or with some edits.
+"""Find documents that hold benchmark items, word for word or with many edits.
 
 A random walk shared by all texts reads characters from a word's start on: each
 step notes the character and stays or moves on by a fixed random bit. Texts that
-differ by an edit soon fall into step again, so sampled notes often agree where
-the characters' places no longer do. A window the size of an item begins at each
-word of a document; one repetition of the search compares the notes of item and
-window from the same word of both, and there are as many repetitions as an item
-has words. One walk per word of a document serves all windows over it.
-
-A walk ends as soon as no item agrees with the notes so far. What is left is
-settled by the exact edit distance.
+differ by an edit soon fall into step again. Of the notes, many small random
+samples are compared with those from every word of every item; one that misses
+all edits is enough. There are as many samples as it takes to find the target
+share of items again after they were edited at random as much as is allowed.
+
+Where a sample agrees, a piece of the item around it is aligned with the text,
+for many places at once. What is still alike is settled by the exact edit distance.
 """
 
 from __future__ import annotations
@@ -21,21 +20,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.spans import IS_SPACE, LOWER, id_array, ids_of, mix, texts_of
+from tarmac.llm.spans import id_array, ids_of, texts_of
 
-#: Steps of a walk, and after how many the notes are compared with the items'.
-STEPS, CHECKS = 32, (6, 12, 20, 32)
 #: An item matches if its edit distance is at most this share of its length.
 EDIT_SHARE = 0.2
+#: Share of items to be found when they are edited at random up to the allowed share.
+TARGET_RECALL = 0.995
+#: Steps of a walk, notes in a sample, samples of one walk, and the most samples that are tried.
+STEPS, NOTES, SAMPLES_PER_WALK, MAX_SAMPLES = 24, 12, 8, 128
 #: Items that are searched for in one pass over the documents; this bounds what is sent to the executors.
 ITEMS_PER_PASS = 20_000
-_TABLE_BITS = 22
+#: Items of fewer bytes are too short to tell a copy.
+MIN_BYTES = 32
+#: Characters of an item that are aligned at once, and how far apart such pieces begin.
+_PIECE, _PIECE_STEP, _MARGIN = 64, 32, 8
+_CLASSES = 64
+_IDEOGRAPHS = 0x2E80
+
+_plain = np.arange(0x110000, dtype=np.uint32)
+for _c in map(chr, range(0x1F000)):
+    if _c.isspace():
+        _plain[ord(_c)] = 32
+    elif len(_c.lower()) == 1:
+        _plain[ord(_c)] = ord(_c.lower())
+
+
+def plain_codes(text: str) -> np.ndarray:
+    """The text's characters as numbers, in lower case and with plain spaces; each stays one character."""
+    return _plain[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
+
 
-_random = np.random.default_rng(11)
-_MOVES = _random.integers(0, 2, (STEPS, 256)).astype(np.int64)
-_SAMPLED = _random.random(STEPS) < 0.7
-_SAMPLED[:2] = True
-_PLAIN = np.where(IS_SPACE, np.uint8(32), LOWER)
+def _text(codes: np.ndarray) -> str:
+    return codes.tobytes().decode("utf-32-le", "replace")
+
+
+def _class(codes: np.ndarray) -> np.ndarray:
+    return (codes * np.uint32(0x9E3779B1) >> np.uint32(26)).astype(np.uint8)
+
+
+def _word_starts(codes: np.ndarray) -> np.ndarray:
+    """Where words begin; in scripts without spaces every character is a word."""
+    after_space = np.concatenate([[True], codes[:-1] == 32])[:len(codes)]
+    return np.flatnonzero((codes != 32) & (after_space | (codes >= _IDEOGRAPHS)))
 
 
 def edit_distance_within(item: str, text: str) -> tuple[int, int]:
@@ -58,70 +84,154 @@ def edit_distance_within(item: str, text: str) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """The notes of walks from every word of every item."""
-
-    def __init__(self, items: list[tuple[int, str]]) -> None:
-        self.ids = [i for i, _ in items]
-        self.texts = [" ".join((text or "").split()).lower() for _, text in items]
-        raw = [np.frombuffer(text.encode(), np.uint8) for text in self.texts]
-        self.sizes = np.array([len(x) for x in raw], np.int64)
-        data = np.concatenate([*raw, np.zeros(STEPS, np.uint8)])
-        begin = np.cumsum(self.sizes) - self.sizes
-        item = np.repeat(np.arange(len(raw)), self.sizes)
-        at = np.arange(len(item))
-        inside = ((at == begin[item]) | (data[at - 1] == 32)) & (at + STEPS <= (begin + self.sizes)[item])
-        at, self.item = at[inside], item[inside]
+    """Samples of the notes of walks from every word of every item."""
+
+    def __init__(self, items: list[tuple[int, str]], share: float, samples: int) -> None:
+        self.share, self.samples = share, samples
+        kept = [(i, " ".join((text or "").split())) for i, text in items]
+        kept = [(i, text) for i, text in kept if len(text.encode()) >= MIN_BYTES]
+        self.ids = [i for i, _ in kept]
+        codes = [plain_codes(text) for _, text in kept]
+        self.texts = [_text(x) for x in codes]
+        self.sizes = np.array([len(x) for x in codes], np.int64)
+        self._cut_pieces(codes)
+        begin = np.cumsum(self.sizes + 1) - self.sizes - 1
+        data = np.concatenate([np.zeros(0, np.uint32), *(np.append(x, np.uint32(32)) for x in codes)])
+        at = _word_starts(data)
+        self.item = np.searchsorted(begin, at, "right") - 1
         self.offset = at - begin[self.item]
-        self.tables = [np.zeros(1 << _TABLE_BITS, bool) for _ in CHECKS]
-        notes = np.zeros(len(at), np.uint64)
-        for step in range(STEPS):
-            notes, at = self._step(step, _PLAIN[data[at]], notes, at)
-            if step + 1 in CHECKS:
-                self.tables[CHECKS.index(step + 1)][mix(notes) >> np.uint64(64 - _TABLE_BITS)] = True
-        order = np.argsort(notes)
-        self.notes, self.item, self.offset = notes[order], self.item[order], self.offset[order]
-
-    @staticmethod
-    def _step(step: int, char: np.ndarray, notes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if _SAMPLED[step]:
-            notes = notes * np.uint64(0x100000001B3) + char + np.uint64(1)
-        return notes, at + _MOVES[step][char]
-
-    def candidates(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(item number, byte where the item would begin) for every word start whose walk agrees with an item's."""
-        data = np.concatenate([_PLAIN[data], np.zeros(STEPS, np.uint8)])
-        at, word, notes = starts, starts, np.zeros(len(starts), np.uint64)
-        for step in range(STEPS):
-            notes, at = self._step(step, data[at], notes, at)
-            if step + 1 in CHECKS:
-                on = self.tables[CHECKS.index(step + 1)][mix(notes) >> np.uint64(64 - _TABLE_BITS)]
-                at, word, notes = at[on], word[on], notes[on]
-        low, high = np.searchsorted(self.notes, notes, "left"), np.searchsorted(self.notes, notes, "right")
-        count = high - low
-        found = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
-        return self.item[found], np.repeat(word, count) - self.offset[found]
-
-
-def _search(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], share: float) -> Iterator[pa.RecordBatch]:
-    index = ItemIndex(items)
+        bits = min(max(len(at).bit_length() + 7, 16), 26)
+        self.shift = np.uint32(32 - bits)
+        self.tables, self.keys = [], []
+        for key in self._keys(data, at):
+            table = np.zeros(1 << bits, bool)
+            table[key >> self.shift] = True
+            order = np.argsort(key, kind="stable")
+            self.tables.append(table)
+            self.keys.append((key[order], order))
+
+    def _cut_pieces(self, codes: list[np.ndarray]) -> None:
+        """For every piece and class of characters, a bit for each place where the piece has one."""
+        pieces = [(k, a) for k, x in enumerate(codes) for a in range(0, max(1, len(x) - _PIECE + _PIECE_STEP), _PIECE_STEP)]
+        self.first_piece = np.searchsorted([k for k, _ in pieces], np.arange(len(codes)))
+        self.piece_begin = np.array([min(a, max(0, len(codes[k]) - _PIECE)) for k, a in pieces], np.int64)
+        self.piece_size = np.array([min(_PIECE, len(codes[k])) for k, _ in pieces], np.int64)
+        self.masks = np.zeros((len(pieces), _CLASSES), np.uint64)
+        for n, (k, _) in enumerate(pieces):
+            a, size = self.piece_begin[n], self.piece_size[n]
+            np.bitwise_or.at(self.masks[n], _class(codes[k][a:a + size]), np.uint64(1) << np.arange(size, dtype=np.uint64))
+
+    def _keys(self, codes: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """For each sample, a hash of its notes at every start."""
+        random = np.random.default_rng(11)
+        data = np.concatenate([codes, np.zeros(STEPS, np.uint32)])
+        # An ideograph says more than a letter, so walks pass fewer of them and fit into short items.
+        paces = _class(data) + np.uint8(_CLASSES) * (data >= _IDEOGRAPHS)
+        for first in range(0, self.samples, SAMPLES_PER_WALK):
+            # Every character moves the walk on at the same number of steps, so no walk dwells on the frequent ones.
+            turns = np.tile(np.arange(STEPS)[:, None], 2 * _CLASSES)
+            moves = (random.permuted(turns, axis=0) < np.repeat([STEPS // 2, STEPS // 4], _CLASSES)).astype(np.int64)
+            at, notes = starts, []
+            for step in range(STEPS):
+                notes.append(data[at])
+                at = at + moves[step][paces[at]]
+            for _ in range(first, min(first + SAMPLES_PER_WALK, self.samples)):
+                key = np.zeros(len(starts), np.uint32)
+                for step in random.choice(STEPS, NOTES, replace=False):
+                    key += notes[step] * np.uint32(random.integers(1 << 31) * 2 + 1)
+                yield key ^ key >> np.uint32(15)
+
+    def candidates(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(item number, place where the item would begin) wherever a sample agrees and the text around it is alike."""
+        starts = _word_starts(codes)
+        pairs = [np.zeros(0, np.int64)]
+        for key, table, (known, entry) in zip(self._keys(codes, starts), self.tables, self.keys, strict=True):
+            word = np.flatnonzero(table[key >> self.shift])
+            low, high = np.searchsorted(known, key[word], "left"), np.searchsorted(known, key[word], "right")
+            count = high - low
+            found = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
+            pairs.append(np.repeat(word, count) * len(self.item) + entry[found])
+        pairs = np.concatenate(pairs)
+        if not len(pairs):
+            return pairs, pairs
+        word, entry = np.divmod(pairs, len(self.item))
+        item, begin = self.item[entry], starts[word] - self.offset[entry]
+        last = (np.append(self.first_piece[1:], len(self.piece_begin)) - 1)[item]
+        piece = np.minimum(self.first_piece[item] + np.maximum(self.offset[entry] - _PIECE_STEP // 2, 0) // _PIECE_STEP, last)
+        # The same piece at the same place is aligned once, however many samples led there.
+        ahead = int(self.sizes.max())
+        both = np.unique((begin + self.piece_begin[piece] + ahead) * len(self.piece_begin) + piece)
+        place, piece = np.divmod(both, len(self.piece_begin))
+        place -= ahead
+        alike = self._alike(_class(codes), place, piece)
+        item = np.searchsorted(self.first_piece, piece[alike], "right") - 1
+        return item, place[alike] - self.piece_begin[piece[alike]]
+
+    def _alike(self, classes: np.ndarray, place: np.ndarray, piece: np.ndarray, block: int = 8192) -> np.ndarray:
+        """Whether each piece aligns with the text near its place, with some more edits than its share as they lie unevenly."""
+        padded = np.concatenate([np.zeros(_MARGIN, np.uint8), classes, np.zeros(_PIECE + 2 * _MARGIN, np.uint8)])
+        masks, one, out = self.masks.ravel(), np.uint64(1), np.zeros(len(place), bool)
+        for a in range(0, len(place), block):
+            at, row = place[a:a + block], piece[a:a + block] * _CLASSES
+            size = self.piece_size[piece[a:a + block]]
+            top = (size - 1).astype(np.uint64)
+            up, down = np.full(len(at), ~np.uint64(0)), np.zeros(len(at), np.uint64)
+            distance, best = size.copy(), size.copy()
+            for step in range(_PIECE + 2 * _MARGIN):
+                match = masks[row + padded[np.clip(at + step, 0, len(padded) - 1)]]
+                diagonal = ((match & up) + up ^ up) | match
+                plus, minus = down | ~(diagonal | up), up & diagonal
+                distance += (plus >> top & one).astype(np.int64) - (minus >> top & one).astype(np.int64)
+                plus, minus = plus << one, minus << one
+                vertical = match | down
+                up, down = minus | ~(vertical | plus), plus & vertical
+                np.minimum(best, distance, out=best)
+            out[a:a + block] = best <= self.share * size + 2 * np.sqrt(self.share * (1 - self.share) * size)
+        return out
+
+
+def edited(codes: np.ndarray, share: float, random: np.random.Generator) -> np.ndarray:
+    """The characters with ``share`` of them replaced, left out or doubled with another one, at random places."""
+    out = [[c] for c in codes.tolist()]
+    for i in random.choice(len(out), int(share * len(out)), replace=False):
+        other = int(codes[random.integers(len(codes))])
+        out[i] = [[other], [other], [], [*out[i], other]][random.integers(4)]
+    return np.array([c for x in out for c in x], np.uint32)
+
+
+def samples_needed(items: list[tuple[int, str]], share: float, trials: int = 1000) -> int:
+    """How many samples find the target share of items again after random edits."""
+    random, samples = np.random.default_rng(5), SAMPLES_PER_WALK
+    index = ItemIndex(items[:trials], share, samples)
+    if not index.ids:
+        return samples
+    copies = [(k, edited(plain_codes(index.texts[k]), share, random)) for k in np.arange(max(len(index.ids), trials // 2)) % len(index.ids)]
+    while samples < MAX_SAMPLES and np.mean([k in index.candidates(x)[0] for k, x in copies]) < TARGET_RECALL:
+        samples += SAMPLES_PER_WALK
+        index = ItemIndex(items[:trials], share, samples)
+    return samples
+
+
+def _search(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], share: float, samples: int) -> Iterator[pa.RecordBatch]:
+    index = ItemIndex(items, share, samples)
     for batch in batches:
         ids = ids_of(batch.column("doc_id"))
         for t in texts_of(batch.column("text")):
-            starts = t.words()[0]
-            item, begin = index.candidates(t.data, starts)
-            text = np.searchsorted(t.bounds, np.clip(begin, 0, max(len(t.data) - 1, 0)), "right") - 1
-            slack = np.maximum(8, (index.sizes[item] * share).astype(np.int64))
+            codes = plain_codes(t.data.tobytes().decode())
+            bounds = np.concatenate([[0], np.cumsum((t.data & 0xC0) != 0x80)])[t.bounds]
+            item, begin = index.candidates(codes)
+            middle = np.clip(begin + index.sizes[item] // 2, 0, max(len(codes) - 1, 0))
+            text = np.searchsorted(bounds, middle, "right") - 1
+            room = np.maximum(8, (index.sizes[item] * share).astype(np.int64))
             best: dict[tuple[int, int], tuple[int, int]] = {}
-            seen = np.unique(np.stack([text, item, begin // slack, np.zeros_like(text)]), axis=1).T if len(item) else []
-            for i, k, place, _ in np.asarray(seen).tolist():
+            seen = np.unique(np.stack([text, item, begin // room]), axis=1).T if len(item) else np.zeros((0, 3), np.int64)
+            for i, k, place in seen.tolist():
                 size = int(index.sizes[k])
-                room = max(8, int(size * share))
-                a = max(int(t.bounds[i]), place * room - room)
-                raw = t.data[a:min(int(t.bounds[i + 1]), (place + 2) * room + size + room)].tobytes().decode("utf-8", "ignore")
-                distance, end = edit_distance_within(index.texts[k], "".join(" " if c.isspace() else c for c in raw.lower()))
-                if distance <= share * len(index.texts[k]):
-                    before = int(((t.data[t.bounds[i]:a] & 0xC0) != 0x80).sum())
-                    found = (distance, max(0, before + end - len(index.texts[k])))
+                slack = max(8, int(size * share))
+                a = max(int(bounds[i]), (place - 1) * slack)
+                distance, end = edit_distance_within(index.texts[k], _text(codes[a:min(int(bounds[i + 1]), (place + 3) * slack + size)]))
+                if distance <= share * size:
+                    found = (distance, max(0, a - int(bounds[i]) + end - size))
                     best[i, k] = min(best.get((i, k), found), found)
             rows = [(t.first_row + i, index.ids[k], distance, start) for (i, k), (distance, start) in best.items()]
             yield pa.RecordBatch.from_arrays([id_array(ids[[r[0] for r in rows]] if rows else ids[:0]),
@@ -134,6 +244,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: floa
 
     Returns one row for each document and item it holds: doc_id, item_id, distance (edits, at most
     ``edit_share`` of the item's length) and start, about where in the text the closest copy begins.
+    Of items edited at random up to that share, ``TARGET_RECALL`` are found.
     Case and the kind of white space don't count. Items of fewer than 32 bytes are too short to tell a
     copy and match nothing, as do null texts. Each row is searched, whatever its doc_id. Large benchmarks take several passes over the documents.
     """
@@ -143,7 +254,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: floa
     found = None
     for k in range(passes):
         block = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()]
-        part = rows.mapInArrow(lambda b, block=block: _search(b, block, edit_share),
+        samples = samples_needed(block, edit_share)
+        part = rows.mapInArrow(lambda b, block=block, samples=samples: _search(b, block, edit_share, samples),
                                "doc_id long, item_id long, distance long, start long")
         found = part if found is None else found.unionByName(part)
     return found

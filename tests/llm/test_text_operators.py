@@ -139,6 +139,34 @@ def test_benchmark_items_are_found_despite_edits(spark):
     assert all(a == b for a, b in pairs) and len(pairs) >= 57
 
 
+@pytest.mark.parametrize("share", [0.1, 0.15, 0.2])
+def test_heavily_edited_benchmark_items_are_found(spark, share):
+    rng = random.Random(int(100 * share))
+    items = [(i, " ".join(_text(rng, 40).split())) for i in range(100)]
+
+    def edit(text):
+        chars = list(text)
+        for i in rng.sample(range(len(chars)), int(share * len(chars))):
+            chars[i] = rng.choice(["", "a", "k", " ", chars[i] + "e"])
+        return "".join(chars)
+
+    docs = [(i, _text(rng, 80) + " " + edit(t) + " " + _text(rng, 50)) for i, t in items]
+    # Copies in capitals, accented ones too, with an edit in every tenth place.
+    docs += [(1000 + i, "".join("-" if k % 10 == 9 else c for k, c in enumerate(t.upper()))) for i, t in items]
+    found = contamination.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                               spark.createDataFrame(items, "item_id long, text string")).collect()
+    pairs = {(r["doc_id"], r["item_id"]) for r in found}
+    assert all(a % 1000 == b for a, b in pairs)
+    assert sum(a < 1000 for a, _ in pairs) >= 96 and sum(a >= 1000 for a, _ in pairs) >= 96
+
+
+def test_benchmark_items_without_spaces_are_found(spark):
+    item = "今天的天气非常好我们去公园散步吧"
+    found = contamination.find_benchmark_items(spark.createDataFrame([(1, "他说" + item + "然后就走了"), (2, "他说然后就走了")], "doc_id long, text string"),
+                                               spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(1, 7, 0, 2)]
+
+
 def test_edit_distance_within_a_text():
     assert contamination.edit_distance_within("kitten", "xx sitting yy")[0] == 2
     assert contamination.edit_distance_within("abc", "zzabczz") == (0, 5)
