@@ -20,15 +20,17 @@ from tarmac.llm.storage import stored
 
 KEY_CONF = "spark.tarmac.surrogate.key"
 
+#: Digits that begin a value of their own (ip, national id, card, phone) and so are not the last group of the number before.
+_NEXT = r"(?!(?:\d{1,3}\.){3}\d|\d{3}-\d{2}-\d{4}|\d{4}(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3})(?!\w)|\(?\d{3}\)?[ .-]\d{3}[.-]\d{4})"
 #: What each kind of personal data looks like.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)|(?<![\w(])\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?!\d)",
+    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2}(?:[ .-]?" + _NEXT + r"\d{2,4})?(?!\d)|(?<![\w(])\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?!\d)",
     "card": r"(?<![\w.])\d{4}(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3})(?!\w)",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
-    "secret": r"(?<!\w)(?=[0-9a-f]*\d)[0-9a-f]{32,128}(?!\w)|(?<!\w)(?:AKIA|ghp_|sk_live_)\w{16,64}",
+    "secret": r"(?<!\w)(?=[0-9a-fA-F]*\d)[0-9a-fA-F]{32,128}(?!\w)|(?<!\w)(?:AKIA|ghp_|sk_live_)\w{16,64}",
+    "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?" + _NEXT + r"[A-Z0-9]{1,3})?(?!\w)",
     "name": r"(?<!\p{L})(?:Mrs|Mr|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señora|Señor|Sra|Sr|Господин|Госпожа)\b\.? "
             r"\p{Lu}[\p{Ll}'-]+(?: \p{Lu}[\p{Ll}'-]+)?",
 }
@@ -54,7 +56,7 @@ def _draw(value: Column, attempt: Column, key: str, place: Column) -> Column:
 
 def _same_form(value: Column, attempt: Column, key: str, letters: int, first: Column) -> Column:
     """Each letter and digit from place ``first`` on replaced by one of its own sort; of the alphabet the first ``letters``."""
-    sorts = [("0", "9", 10), ("a", "z", letters), ("A", "Z", 26), ("а", "я", 32), ("А", "Я", 32)]
+    sorts = [("0", "9", 10), ("a", "z", letters), ("A", "Z", letters), ("а", "я", 32), ("А", "Я", 32)]
 
     def swap(char: Column, place: Column) -> Column:
         drawn = _draw(value, attempt, key, place)
@@ -87,7 +89,7 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
     octets = F.transform(F.split(value, r"\."), lambda _, i: (F.pmod(_draw(value, attempt, key, i), F.lit(254)) + 1).cast("string"))
     country = F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0))
     return F.when(whole["name"], _name(value, attempt, key)).when(whole["ip"], F.array_join(octets, ".")) \
-        .when(whole["secret"], _same_form(value, attempt, key, 6, F.lit(0))) \
+        .when(value.rlike("^[0-9a-fA-F]{32,}$"), _same_form(value, attempt, key, 6, F.lit(0))) \
         .when(whole["iban"], _same_form(value, attempt, key, 26, F.lit(2))) \
         .when(whole["phone"], _same_form(value, attempt, key, 26, country)) \
         .otherwise(_same_form(value, attempt, key, 26, F.lit(0)))

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -187,6 +188,20 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len({r["surrogate"] for r in assigned}) == 3000 and not {r["surrogate"] for r in assigned} & {r["value"] for r in assigned}
 
 
+def test_adjoining_values_and_capital_keys_are_replaced(spark):
+    # Every number, address and key here is made up for the test.
+    phone, key = "+1 (555) 555-0181", "AB12CD34EF56AB78CD90EF12AB34CD56"
+    others = ["190.137.223.204", "4111 1111 1111 1111", "123-45-6789", "555-555-0144", key, key.lower(), "LU28 0019 4006 4475 0000 190.137.223.204"]
+    texts = [f"{phone} {x}" for x in others] + [f"{key} {phone}"]
+    found = {r["doc_id"]: r for r in surrogates.replace_personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()}
+    assert [found[i]["n_replaced"] for i in range(len(texts))] == [2, 2, 2, 2, 2, 2, 3, 2]
+    new = found[0]["text"].removesuffix(found[0]["text"].split(" ")[-1])
+    assert all(found[i]["text"].startswith(new) for i in range(len(others)))
+    assert re.fullmatch("[0-9A-F]{32}", found[4]["text"].split(" ")[-1]) and re.fullmatch("[0-9a-f]{32}", found[5]["text"].split(" ")[-1])
+    assert found[7]["text"].split(" ")[0] == found[4]["text"].split(" ")[-1] != key
+
+
 def test_fingerprints_follow_edits(spark, rows):
     texts = [(i, t, (t or "")[:-max(1, len(t or "") // 5)] + "changed end", None) for i, t, _, _ in rows if t is None or len(t) > 300 or not t]
     versions = spark.createDataFrame([(i, t, e, texts[k - 1][0]) for k, (i, t, e, _) in enumerate(texts)],
