@@ -51,12 +51,14 @@ def format_turns(turns: DataFrame) -> DataFrame:
     count for the loss: what an assistant says), attachments (type, uri and tokens of each placeholder,
     in order) and attachment_tokens. A conversation's text is its pieces in the order of turn, equal
     turns in the order of their text. ``parts`` is an array of (type, text, uri, units); a part of an
-    unknown type counts as text. Null text, role and parts are empty; turns without a conv_id are one conversation.
+    unknown type counts as text. Where parts is null, text counts. Null text, role and parts are empty; turns without a conv_id are one conversation.
     """
-    said = F.col("parts") if any(f.name == "parts" and isinstance(f.dataType, ArrayType) for f in turns.schema) else F.array(
-        F.struct(F.lit("text").alias("type"), F.col("text").cast("string").alias("text"),
-                 F.lit(None).cast("string").alias("uri"), F.lit(None).cast("int").alias("units")))
-    parts = F.coalesce(said, F.array().cast(f"array<{PART}>"))
+    said = [F.col("parts").cast(f"array<{PART}>")] if any(f.name == "parts" and isinstance(f.dataType, ArrayType) for f in turns.schema) else []
+    if "text" in turns.columns:
+        said.append(F.when(F.col("text").isNotNull(), F.array(
+            F.struct(F.lit("text").alias("type"), F.col("text").cast("string").alias("text"),
+                     F.lit(None).cast("string").alias("uri"), F.lit(None).cast("int").alias("units")))))
+    parts = F.coalesce(*said, F.array().cast(f"array<{PART}>"))
     attached = F.filter(parts, lambda p: F.coalesce(p["type"].isin(*TOKENS_PER_UNIT), F.lit(False)))
     role = F.coalesce(F.col("role"), F.lit(""))
     head = F.concat(F.lit(START), F.replace(escape(role), F.lit("\n"), F.lit("\\\n")), F.lit("\n"))

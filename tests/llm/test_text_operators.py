@@ -229,6 +229,13 @@ def test_attachments_become_placeholders(spark):
     assert [tuple(a) for a in row["attachments"]] == [("image", "a.png", 512), ("audio", "b.wav", 25)] and row["attachment_tokens"] == 537
 
 
+def test_turns_of_text_and_of_parts_mix(spark):
+    # Made-up turns.
+    turns = [(1, 0, "user", None, [("image", None, "a.png", 1)]), (1, 1, "assistant", "a cat", None), (1, 2, "user", None, None)]
+    found = chat.format_turns(spark.createDataFrame(turns, f"conv_id long, turn long, role string, text string, parts array<{chat.PART}>"))
+    assert [r["formatted"].split("\n")[1] for r in found.orderBy("turn").collect()] == ["<|image|><|im_end|>", "a cat<|im_end|>", "<|im_end|>"]
+
+
 def test_section_tokens_add_up(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoding, _ = token_counts._encoding(path)
