@@ -52,6 +52,14 @@ def median_delay(df: DataFrame, col: str = "DepDelay", by: str | Sequence[str] =
                                         F.coalesce(F.sum("__known"), F.lit(0)).alias("known"))
 
 
+def total_of(counts: DataFrame, col: str) -> Column:
+    """The sum of ``col`` over all rows of an aggregated table, as a value that every row can use.
+
+    Each task adds up its own rows first, so that no task sees all groups.
+    """
+    return counts.agg(F.sum(col)).scalar()
+
+
 def market_share(df: DataFrame, by: str | Sequence[str] = "Carrier", within: Sequence[str] = (),
                  count_name: str = "flights") -> DataFrame:
     """Rows per group and their fraction of all rows (or of rows sharing ``within``).
@@ -61,7 +69,7 @@ def market_share(df: DataFrame, by: str | Sequence[str] = "Carrier", within: Seq
     """
     groups = list(within) + [c for c in _as_list(by) if c not in within]
     counts = df.groupBy(*groups).agg(F.count(F.lit(1)).alias(count_name))
-    total = F.sum(count_name).over(Window.partitionBy(*within))
+    total = F.sum(count_name).over(Window.partitionBy(*within)) if within else total_of(counts, count_name)
     return counts.withColumn("share", F.col(count_name) / total)
 
 

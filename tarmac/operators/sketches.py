@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.operators.metrics import total_of
+
 # Quantile sketch accuracy: rank error at most 1/accuracy of the group's values.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
@@ -50,6 +52,4 @@ def heavy_hitters(df: DataFrame, cols: Sequence[str], phi: float, count_name: st
     for c in cols:
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
     counts = df.where(cond).groupBy(*cols).agg(F.count(F.lit(1)).alias(count_name))
-    total = F.sum(count_name).over(Window.partitionBy())
-    return counts.withColumn("__total", total).where(F.col(count_name) >= F.lit(phi) * F.col("__total")) \
-        .drop("__total")
+    return counts.where(F.col(count_name) >= F.lit(phi) * total_of(counts, count_name))

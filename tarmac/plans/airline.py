@@ -37,6 +37,7 @@ from tarmac.operators.quality import (
 )
 from tarmac.operators.schema import (
     INGESTION_COLUMN,
+    cast_columns,
     date_parts,
     drop_columns,
     ensure_columns,
@@ -119,8 +120,9 @@ def rebuild_times(df: DataFrame, date_col: str = "FlightDate", rollover: bool =
     Without ``rollover`` all four land on the flight date, so an overnight
     arrival precedes its departure. With ``rollover`` a scheduled arrival
     earlier than the scheduled departure moves to the next day, and each actual
-    time goes to the day before, of or after the flight date that puts it
-    nearest its schedule (the earlier day at exactly 12 hours).
+    time goes to the day before, of or after its schedule's own day that puts it
+    nearest its schedule (the earlier day at exactly 12 hours). So an arrival can
+    fall two days after the flight date.
     """
     secs = {new: (time_of_day_seconds(raw) if raw in df.columns else F.lit(None).cast("int"))
             for raw, new in CLOCK_COLUMNS}
@@ -129,9 +131,8 @@ def rebuild_times(df: DataFrame, date_col: str = "FlightDate", rollover: bool =
         return df.withColumns({new: clock_on_date(date, secs[new]) for _, new in CLOCK_COLUMNS})
     s_dep, s_arr = secs["ScheduledDepTime"], secs["ScheduledArrTime"]
     arr_offset = F.when(s_arr < s_dep, 1).otherwise(0)
-    arr_ref = s_arr + arr_offset * 86_400
     dep_offset = F.coalesce(_nearest_day(secs["ActualDepTime"] - s_dep), F.lit(0))
-    act_arr_offset = F.coalesce(_nearest_day(secs["ActualArrTime"] - arr_ref), F.lit(0))
+    act_arr_offset = arr_offset + F.coalesce(_nearest_day(secs["ActualArrTime"] - s_arr), F.lit(0))
     return df.withColumns({
         "ScheduledDepTime": clock_on_date(date, s_dep),
         "ScheduledArrTime": clock_on_date(date, s_arr, arr_offset),
@@ -291,14 +292,15 @@ def clean_carriers(raw: DataFrame | Sequence[DataFrame], fold_case: bool = False
     return stamp_ingestion(df.select("carrier_code", "carrier_name"), at)
 
 
-def clean_planes(raw: DataFrame, as_of: _dt.date | None = None, at: _dt.datetime | None = None) -> DataFrame:
+def clean_planes(raw: DataFrame, as_of: _dt.date | None = None, at: _dt.datetime | None = None,
+                 keep: Sequence[str] = ()) -> DataFrame:
     """The aircraft dimension: normalized tail key, validated build year, display attributes.
 
     TailNum is trimmed and upper-cased; null or '' rows go. When the registry
     has a year column, YearManufactured is it read as a number (truncated) and
     rows outside 1900 to the year of ``as_of`` (default today) go, null years
     included; without one there is no year filter and no YearManufactured.
-    Repeated tails stay.
+    Repeated tails stay. Columns named in ``keep`` are passed on unchanged.
     """
     df = rename_columns(raw, PLANE_ALIASES)
     if "TailNum" not in df.columns:
@@ -307,9 +309,9 @@ def clean_planes(raw: DataFrame, as_of: _dt.date | None = None, at: _dt.datetime
     df = reject_values(df, "TailNum", [""])
     if "YearManufactured" in df.columns:
         last_year = F.year(F.current_date()) if as_of is None else F.lit(as_of.year)
-        df = df.withColumn("YearManufactured", truncated_int("YearManufactured"))
+        df = cast_columns(df, {"YearManufactured": "int"})
         df = require_range(df, "YearManufactured", F.lit(FIRST_BUILD_YEAR), last_year)
-    return stamp_ingestion(select_columns(df, PLANE_COLUMNS), at)
+    return stamp_ingestion(select_columns(df, [*PLANE_COLUMNS, *keep]), at)
 
 
 def clean_airports(raw: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Data-quality jobs: rejected rows, repeated keys, dangling links and late landings.
+"""Data-quality jobs: rejected rows, repeated keys, links and where they dangle, late landings, column profiles.
 
 All of them aggregate map-side before shuffling, and none gathers a key's
 rows in one place beyond what a grouped count needs.
@@ -6,6 +6,8 @@ rows in one place beyond what a grouped count needs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,18 @@ from tarmac.plans.airline import (
     published_projection,
     reject_reason,
 )
-from tarmac.plans.star import CLEAN_AIRPORTS_SQL, CLEAN_CARRIERS_SQL, CLEAN_FLIGHTS_SQL, CLEAN_PLANES_SQL
+from tarmac.plans.star import (
+    CLEAN_AIRPORTS_SQL,
+    CLEAN_CARRIERS_SQL,
+    CLEAN_FLIGHTS_SQL,
+    CLEAN_PLANES_SQL,
+    published_sql,
+    stored_table,
+)
 from tarmac.session import run_folder
-from tarmac.sources.io import raw_table, write_table
+from tarmac.sources.io import RAW_TABLES, raw_table, write_table
+
+_KEY_SQL = ", ".join(FLIGHT_KEY)
 
 # Reasons a raw flight row may get, in the order the quality report lists them.
 QUALITY_REASONS = ("null_date", "null_scheduled_departure", "missing_tail", "published", "repeated_key")
@@ -132,6 +143,28 @@ GROUP BY l.link
 """
 
 
+# Where a flight's links lead: the name of each link and the column that holds it.
+LINKS = {"carrier": "Carrier", "origin": "Origin", "dest": "Dest", "tail": "TailNum"}
+
+
+def link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every object that a flight can be linked to, once: (link, value), broadcast if the dimensions are small."""
+    airports = common.airports(spark, data_dir).select(F.trim("iata").alias("value"))
+    targets = (common.carriers(spark, data_dir).select(F.lit("carrier").alias("link"), F.col("carrier_code").alias("value"))
+               .unionByName(airports.select(F.lit("origin").alias("link"), "value"))
+               .unionByName(airports.select(F.lit("dest").alias("link"), "value"))
+               .unionByName(common.planes(spark, data_dir).select(F.lit("tail").alias("link"), F.trim("TailNum").alias("value")))
+               .where(F.col("value").isNotNull()).distinct())
+    return maybe_broadcast(targets, common.dimension_fits_broadcast(
+        spark, data_dir, "carrier_codes", "airport_list", "airport_list", "plane_registry"))
+
+
+def link_values(flights: DataFrame, *keep: str) -> DataFrame:
+    """The four links of each flight as rows (link, value), with the columns ``keep``."""
+    pairs = ", ".join(f"'{link}', {column}" for link, column in LINKS.items())
+    return flights.selectExpr(*keep, f"stack({len(LINKS)}, {pairs}) AS (link, value)")
+
+
 def dimension_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per link (carrier, origin, dest, tail): flights pointing at no dimension row, such values, null links.
 
@@ -139,31 +172,43 @@ def dimension_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     one row per (link, value) before the join with the dimension keys.
     """
     flights = common.published_rows(spark, data_dir, ("TailNum",))
-    values = flights.selectExpr(
-        "stack(4, 'carrier', Carrier, 'origin', Origin, 'dest', Dest, 'tail', TailNum) AS (link, value)") \
-        .groupBy("link", "value").agg(F.count(F.lit(1)).alias("n"))
-    airports = common.airports(spark, data_dir).select(F.trim("iata").alias("value"))
-    dims = (common.carriers(spark, data_dir).select(F.lit("carrier").alias("link"), F.col("carrier_code").alias("value"))
-            .unionByName(airports.select(F.lit("origin").alias("link"), "value"))
-            .unionByName(airports.select(F.lit("dest").alias("link"), "value"))
-            .unionByName(common.planes(spark, data_dir).select(F.lit("tail").alias("link"),
-                                                               F.trim("TailNum").alias("value")))
-            .where(F.col("value").isNotNull()).distinct().withColumn("known", F.lit(True)))
-    dims = maybe_broadcast(dims, common.dimension_fits_broadcast(
-        spark, data_dir, "carrier_codes", "airport_list", "airport_list", "plane_registry"))
-    joined = values.join(dims, ["link", "value"], "left")
+    values = link_values(flights).groupBy("link", "value").agg(F.count(F.lit(1)).alias("n"))
+    joined = values.join(link_targets(spark, data_dir).withColumn("known", F.lit(True)), ["link", "value"], "left")
     orphan = F.col("value").isNotNull() & F.col("known").isNull()
     out = joined.groupBy("link").agg(
         F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_flights"),
         F.count(F.when(orphan, F.col("value"))).alias("orphan_values"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_flights"))
-    links = spark.createDataFrame([("carrier", 1), ("origin", 2), ("dest", 3), ("tail", 4)], "link string, pos int")
+    links = spark.createDataFrame([(link, pos) for pos, link in enumerate(LINKS)], "link string, pos int")
     full = links.join(F.broadcast(out), "link", "left")
     return full.orderBy("pos").select(
         "link", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                   for c in ("orphan_flights", "orphan_values", "null_flights")])
 
 
+PUBLISH_OBJECT_LINKS_SQL = f"""
+WITH p AS ({published_sql('TailNum')}),
+  c AS (SELECT DISTINCT carrier_code AS k FROM ({CLEAN_CARRIERS_SQL}) x),
+  a AS (SELECT DISTINCT trim(iata, ' ') AS k FROM ({CLEAN_AIRPORTS_SQL}) x),
+  t AS (SELECT DISTINCT trim(TailNum, ' ') AS k FROM ({CLEAN_PLANES_SQL}) x)
+SELECT {_KEY_SQL}, 'carrier' AS link, k AS target_key FROM p JOIN c ON Carrier = k
+UNION ALL SELECT {_KEY_SQL}, 'origin', k FROM p JOIN a ON Origin = k
+UNION ALL SELECT {_KEY_SQL}, 'dest', k FROM p JOIN a ON Dest = k
+UNION ALL SELECT {_KEY_SQL}, 'tail', k FROM p JOIN t ON TailNum = k
+"""
+
+
+def object_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every link from a published flight to an existing carrier, airport or aircraft, and return them.
+
+    Up to four rows per flight. Links that lead nowhere are those that
+    ``dimension_orphans`` counts.
+    """
+    flights = common.published_rows(spark, data_dir, ("TailNum",))
+    links = link_values(flights, *FLIGHT_KEY).join(link_targets(spark, data_dir), ["link", "value"])
+    return stored_table(links.select(*FLIGHT_KEY, "link", F.col("value").alias("target_key")), output, "object_links")
+
+
 DIMENSION_KEY_CONFLICTS_SQL = f"""
 WITH a AS (SELECT trim(iata, ' ') AS k, * FROM ({CLEAN_AIRPORTS_SQL}) x),
   p AS (SELECT trim(TailNum, ' ') AS k, * EXCLUDE (ingestion_ts_utc) FROM ({CLEAN_PLANES_SQL}) x)
@@ -286,3 +331,73 @@ def dump_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     out = joined.select(*FLIGHT_KEY, *flags)
     total = sum((F.col(f).cast("int") for f in _FLAGS), F.lit(0))
     return out.withColumn("fields_differing", total)
+
+
+def _profile_sql(table: str, columns: dict[str, bool]) -> str:
+    """The profile of one raw table; ``columns`` tells for each column whether it holds text."""
+    return "\nUNION ALL ".join(f"""
+SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) - count("{c}") AS nulls,
+       count(DISTINCT "{c}") AS distinct_values,
+       {f"""count(*) FILTER (WHERE trim("{c}", ' ') = '')""" if text else "CAST(NULL AS BIGINT)"} AS blank,
+       {f"""count(*) FILTER (WHERE trim("{c}", ' ') <> '' AND trim("{c}", ' ') <> "{c}")""" if text else "CAST(NULL AS BIGINT)"} AS padded,
+       {f"""CAST(max(length("{c}")) AS INTEGER)""" if text else "CAST(NULL AS INTEGER)"} AS max_length
+FROM {table}""" for c, text in columns.items())
+
+
+_CLOCKS = dict.fromkeys(("CRSDepTime", "DepTime", "CRSArrTime", "ArrTime"), False)
+PROFILE_RAW_TABLES_SQL = "\nUNION ALL ".join(_profile_sql(table, columns) for table, columns in {
+    "flight_records": {"Year_Month_Day_Micros": False, "UniqueCarrier": True, "FlightNum": False, "Origin": True, "Dest": True,
+                       "TailNum": True, **_CLOCKS, "ArrDelay": True, "CRSElapsedTime": False, "Distance": False, "landed_at": False},
+    "flight_dump_recent": {"FlightDateMicros": False, "Carrier": True, "FlightNum": False, "Origin": True, "Dest": True,
+                           "TailNum": True, **_CLOCKS, "DEP_DELAY": True, "ArrDelay": False, "CRSElapsedTime": False,
+                           "Distance": False, "landed_at": False},
+    "plane_registry": dict.fromkeys(("tailnum", "type", "manufacturer", "issue_date", "model", "status", "aircraft_type",
+                                     "engine_type", "year"), True),
+    "airport_list": {**dict.fromkeys(("iata", "airport", "city", "state", "country"), True), "lat": False, "long": False},
+    "carrier_codes": dict.fromkeys(("Code", "Description"), True),
+    "carrier_names": dict.fromkeys(("CarrierCode", "CarrierName", "ActiveFrom"), True),
+}.items())
+
+
+def _distinguishable(df: DataFrame, column: str) -> F.Column:
+    """The column as text that differs exactly where its values do, in any time zone."""
+    kind, value = df.schema[column].dataType.typeName(), F.col(f"`{column}`")
+    if kind == "timestamp":
+        value = F.unix_micros(value)
+    elif kind in ("float", "double"):
+        value = value + F.lit(0.0).cast(kind)  # turns -0.0 into 0.0, which equals it
+    return value.cast("string")
+
+
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Missing, blank, padded and distinct values of every column, from one scan.
+
+    Each row becomes one (column, value) pair per column. Equal pairs are
+    counted in the scan's own tasks, so a frequent value is one row from
+    each, and all figures follow from the counted values. Only the space
+    character counts as space. For columns that hold no text blank, padded and
+    max_length are null.
+    """
+    columns = [(i, c, df.schema[c].dataType.typeName() == "string") for i, c in enumerate(df.columns)]
+    pairs = F.explode(F.array(*(F.struct(F.lit(i).alias("i"), _distinguishable(df, c).alias("value")) for i, c, _ in columns)))
+    counted = df.select(pairs.alias("x")).groupBy("x.i", "x.value").agg(F.count(F.lit(1)).alias("n"))
+    value, trimmed = F.col("value"), F.trim("value")
+
+    def rows_where(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    figures = counted.groupBy("i").agg(
+        F.sum("n").alias("rows"), rows_where(value.isNull()).alias("nulls"), F.count("value").alias("distinct_values"),
+        rows_where(trimmed == "").alias("blank"), rows_where((trimmed != "") & (trimmed != value)).alias("padded"),
+        F.max(F.char_length("value")).alias("max_length"))
+    names = df.sparkSession.createDataFrame(columns, "i int, column_name string, is_text boolean")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "nulls", "distinct_values")]
+    of_text = [F.when(F.col("is_text"), F.coalesce(c, F.lit(0))).alias(c) for c in ("blank", "padded")]
+    return names.join(F.broadcast(figures), "i", "left") \
+        .select("column_name", *counts, *of_text, F.when(F.col("is_text"), F.col("max_length")).alias("max_length"))
+
+
+def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every column of the six raw tables as delivered."""
+    profiles = [profile_columns(raw_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in RAW_TABLES]
+    return reduce(DataFrame.unionByName, profiles)

@@ -23,6 +23,7 @@ from tarmac.operators.metrics import (
     median_of_counted,
     on_time_rate,
     punctuality,
+    total_of,
 )
 from tarmac.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from tarmac.plans import common
@@ -74,17 +75,19 @@ FROM agg a LEFT JOIN ({CLEAN_CARRIERS_SQL}) c ON a.Carrier = c.carrier_code
 """
 
 
-def carrier_share_and_median_delay(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
+def carrier_share_and_median_delay(spark: SparkSession, data_dir: str, flights: DataFrame | None = None,
+                                   carriers: DataFrame | None = None) -> DataFrame:
     """Each carrier's name, share of published flights and median departure delay.
 
     Aggregates the fact first (one row per carrier), then attaches the name
-    from the carrier dimension, whose codes are unique.
+    from the carrier dimension (``carriers`` if given), whose codes are unique.
     """
     per_carrier = _flights(spark, data_dir, flights, "DepDelay").groupBy("Carrier").agg(
         F.count(F.lit(1)).alias("flights"), F.median("DepDelay").cast("double").alias("median_dep_delay"))
-    per_carrier = per_carrier.withColumn("share", F.col("flights") / F.sum("flights").over(Window.partitionBy()))
-    names = maybe_broadcast(common.carriers(spark, data_dir).select("carrier_code", "carrier_name"),
-                            common.dimension_fits_broadcast(spark, data_dir, "carrier_codes"))
+    per_carrier = per_carrier.withColumn("share", F.col("flights") / total_of(per_carrier, "flights"))
+    small = "auto" if carriers is not None else common.dimension_fits_broadcast(spark, data_dir, "carrier_codes")
+    carriers = common.carriers(spark, data_dir) if carriers is None else carriers
+    names = maybe_broadcast(carriers.select("carrier_code", "carrier_name"), small)
     joined = per_carrier.join(names, per_carrier["Carrier"] == names["carrier_code"], "left")
     return joined.select("Carrier", "carrier_name", "flights", "share", "median_dep_delay")
 
@@ -168,6 +171,31 @@ def origin_monthly_median_delay(spark: SparkSession, data_dir: str, flights: Dat
         F.sum("n").alias("departures"), median_of_counted("DepDelay", "n").alias("median_dep_delay"))
 
 
+ROUTE_SEASONALITY_SQL = _published("DepDelay") + """
+, d AS (SELECT *, CAST(year(FlightDate) AS INTEGER) AS Year, CAST(month(FlightDate) AS INTEGER) AS Month FROM published),
+  y AS (SELECT Origin, Dest, Year, median(DepDelay)::DOUBLE AS year_median_dep_delay FROM d GROUP BY ALL),
+  m AS (SELECT Origin, Dest, Year, Month, count(*) AS flights, median(DepDelay)::DOUBLE AS median_dep_delay FROM d GROUP BY ALL)
+SELECT m.*, y.year_median_dep_delay, m.median_dep_delay - y.year_median_dep_delay AS difference
+FROM m JOIN y ON m.Origin IS NOT DISTINCT FROM y.Origin AND m.Dest IS NOT DISTINCT FROM y.Dest AND m.Year = y.Year
+"""
+
+
+def route_seasonality(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
+    """Each route's flights and median departure delay per month, against the route's median of that year.
+
+    Flights are counted once per route, month and delay. Both medians come from
+    these counts, so the year's is that of all its flights.
+    """
+    df = _flights(spark, data_dir, flights, "DepDelay").withColumns({"Year": F.year("FlightDate"), "Month": F.month("FlightDate")})
+    counted = df.groupBy("Origin", "Dest", "Year", "Month", "DepDelay").agg(F.count(F.lit(1)).alias("n"))
+    year_median = F.percentile("DepDelay", F.lit(0.5), F.col("n")).over(Window.partitionBy("Origin", "Dest", "Year")).cast("double")
+    monthly = counted.withColumn("year_median_dep_delay", year_median) \
+        .groupBy("Origin", "Dest", "Year", "Month", "year_median_dep_delay") \
+        .agg(F.sum("n").alias("flights"), median_of_counted("DepDelay", "n").alias("median_dep_delay"))
+    return monthly.select("Origin", "Dest", "Year", "Month", "flights", "median_dep_delay", "year_median_dep_delay",
+                          (F.col("median_dep_delay") - F.col("year_median_dep_delay")).alias("difference"))
+
+
 DAILY_OPERATIONS_SUMMARY_SQL = _published("ActualDepTime", "DepDelay", "ArrDelay") + f"""
 SELECT FlightDate, flights, no_departure, known, late, {_rate()} AS on_time_rate, median_dep_delay FROM (
   SELECT FlightDate, count(*) AS flights, count(*) FILTER (WHERE ActualDepTime IS NULL) AS no_departure,
@@ -198,8 +226,9 @@ FROM ({CLEAN_AIRPORTS_SQL}) a LEFT JOIN dep d ON d.Origin = trim(a.iata, ' ')
 """
 
 
-def airport_delay_map(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
-    """Each listed airport with coordinates, departures and median departure delay.
+def airport_delay_map(spark: SparkSession, data_dir: str, flights: DataFrame | None = None,
+                      airports: DataFrame | None = None) -> DataFrame:
+    """Each listed airport (of ``airports`` if given) with coordinates, departures and median departure delay.
 
     Departures are aggregated per Origin first, so the join is between two
     small tables: the airport list and one row per departure airport.
@@ -207,7 +236,7 @@ def airport_delay_map(spark: SparkSession, data_dir: str, flights: DataFrame | N
     dep = _flights(spark, data_dir, flights, "DepDelay").where(F.col("Origin").isNotNull()) \
         .groupBy("Origin", "DepDelay").agg(F.count(F.lit(1)).alias("n")) \
         .groupBy("Origin").agg(F.sum("n").alias("departures"), median_of_counted("DepDelay", "n").alias("median_dep_delay"))
-    ap = common.airports(spark, data_dir)
+    ap = common.airports(spark, data_dir) if airports is None else airports
     joined = ap.join(dep, F.trim(ap["iata"]) == dep["Origin"], "left")
     return joined.select("iata", "airport", "latitude", "longitude",
                          F.coalesce("departures", F.lit(0)).cast("bigint").alias("departures"), "median_dep_delay")
@@ -329,11 +358,13 @@ FROM ({ENRICH_FLIGHTS_SQL}) e GROUP BY PlaneManufacturer, PlaneModel
 """
 
 
-def model_fleet_usage(spark: SparkSession, data_dir: str, flights: DataFrame | None = None) -> DataFrame:
-    """Flights, distinct aircraft and miles per maker and model, from the enriched fact."""
-    flights = common.published(spark, data_dir) if flights is None else flights
-    enriched = enrich_flights(flights, common.airports(spark, data_dir), common.carriers(spark, data_dir),
-                              common.planes(spark, data_dir), broadcast=common.small_dimensions(spark, data_dir))
+def model_fleet_usage(spark: SparkSession, data_dir: str, flights: DataFrame | None = None,
+                      enriched: DataFrame | None = None) -> DataFrame:
+    """Flights, distinct aircraft and miles per maker and model, from the enriched fact (``enriched`` if given)."""
+    if enriched is None:
+        flights = common.published(spark, data_dir) if flights is None else flights
+        enriched = enrich_flights(flights, common.airports(spark, data_dir), common.carriers(spark, data_dir),
+                                  common.planes(spark, data_dir), broadcast=common.small_dimensions(spark, data_dir))
     return enriched.groupBy("PlaneManufacturer", "PlaneModel").agg(
         F.count(F.lit(1)).alias("flights"), F.count_distinct("TailNum").alias("aircraft"),
         F.sum("Distance").cast("bigint").alias("total_distance"))
@@ -533,6 +564,39 @@ def route_summary(spark: SparkSession, data_dir: str, flights: DataFrame | None
         median_of_counted("ArrDelay", "n").alias("median_arr_delay"))
 
 
+# Longest pause, in days between service dates, that does not end a period of service: a weekly flight is unbroken.
+LONGEST_PAUSE_DAYS = 7
+
+ROUTE_SERVICE_PERIODS_SQL = _published() + """
+, d AS (SELECT Carrier, Origin, Dest, FlightDate, count(*) AS n FROM published
+        WHERE Carrier IS NOT NULL AND Origin IS NOT NULL AND Dest IS NOT NULL GROUP BY ALL),
+  g AS (SELECT *, FlightDate - lag(FlightDate) OVER (PARTITION BY Carrier, Origin, Dest ORDER BY FlightDate) AS gap FROM d),
+  p AS (SELECT *, count(*) FILTER (WHERE gap > 7) OVER (PARTITION BY Carrier, Origin, Dest ORDER BY FlightDate) AS period FROM g)
+SELECT Carrier, Origin, Dest, min(FlightDate) AS first_date, max(FlightDate) AS last_date, count(*) AS active_days,
+       CAST(sum(n) AS BIGINT) AS flights, CAST(max(gap) FILTER (WHERE gap > 7) AS INTEGER) AS pause_days
+FROM p GROUP BY Carrier, Origin, Dest, period
+"""
+
+
+def route_service_periods(spark: SparkSession, data_dir: str, flights: DataFrame | None = None,
+                          longest_pause: int = LONGEST_PAUSE_DAYS) -> DataFrame:
+    """The unbroken periods in which each carrier served each directed route.
+
+    Flights are counted per day first, so a route's window holds one row per
+    day of service, however many flights it has. A gap of more than
+    ``longest_pause`` days begins a new period; pause_days is its length.
+    """
+    known = F.col("Carrier").isNotNull() & F.col("Origin").isNotNull() & F.col("Dest").isNotNull()
+    service = ["Carrier", "Origin", "Dest"]
+    days = _flights(spark, data_dir, flights).where(known).groupBy(*service, "FlightDate").agg(F.count(F.lit(1)).alias("n"))
+    by_date = Window.partitionBy(*service).orderBy("FlightDate")
+    gap = F.date_diff("FlightDate", F.lag("FlightDate").over(by_date))
+    days = days.withColumn("pause", F.when(gap > longest_pause, gap))
+    return days.withColumn("period", F.count("pause").over(by_date)).groupBy(*service, "period").agg(
+        F.min("FlightDate").alias("first_date"), F.max("FlightDate").alias("last_date"), F.count(F.lit(1)).alias("active_days"),
+        F.sum("n").alias("flights"), F.max("pause").alias("pause_days")).drop("period")
+
+
 EN_ROUTE_TIME_GAIN_SQL = _published("DepDelay", "ArrDelay") + """
 SELECT Origin, Dest, Carrier, count(*) AS flights, avg(DepDelay - ArrDelay) AS mean_gain,
        CASE WHEN count(*) FILTER (WHERE DepDelay >= 15) > 0

@@ -69,14 +69,14 @@ def _nearest(diff: str) -> str:
 
 
 # clean_flights with the midnight fix: arrivals before departure move to the next day, actual times to
-# the day (before, of, after) nearest their schedule, earlier day on a 12-hour tie.
+# the day before, of or after their schedule's own day that is nearest to it, earlier day on a 12-hour tie.
 CLEAN_FLIGHTS_ROLLOVER_SQL = f"""
 SELECT Year_Month_Day_Micros, Carrier, FlightNumber, Origin, Dest, TailNum, CRSDepTime, DepTime, CRSArrTime, ArrTime,
        ArrDelay, ScheduledElapsedTime, Distance, landed_at, FlightDate, Year, Month, DayOfMonth, DayOfWeek,
        d0 + to_seconds(s_dep) AS ScheduledDepTime,
        d0 + to_seconds(s_arr + 86400 * arr_off) AS ScheduledArrTime,
        d0 + to_seconds(a_dep + 86400 * {_nearest("a_dep - s_dep")}) AS ActualDepTime,
-       d0 + to_seconds(a_arr + 86400 * {_nearest("a_arr - (s_arr + 86400 * arr_off)")}) AS ActualArrTime,
+       d0 + to_seconds(a_arr + 86400 * (arr_off + {_nearest("a_arr - s_arr")})) AS ActualArrTime,
        CAST(trunc((a_dep + 86400 * {_nearest("a_dep - s_dep")} - s_dep) / 60) AS INTEGER) AS DepDelay
 FROM (
   SELECT *, CAST(FlightDate AS TIMESTAMP) AS d0, {_tod("CRSDepTime")} AS s_dep, {_tod("CRSArrTime")} AS s_arr,
@@ -217,7 +217,7 @@ def clean_flight_records_rollover(spark: SparkSession, data_dir: str) -> DataFra
     return clean_flights(raw_table(spark, data_dir, "flight_records"), rollover=True)
 
 
-def _stored(df: DataFrame, output: str | None, name: str) -> DataFrame:
+def stored_table(df: DataFrame, output: str | None, name: str) -> DataFrame:
     """Write ``df`` to ``output`` (default: a fresh folder under the output root) and read it back."""
     spark = df.sparkSession
     output = output or run_folder(spark, name)
@@ -227,7 +227,7 @@ def _stored(df: DataFrame, output: str | None, name: str) -> DataFrame:
 
 def published_flights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the published flight fact over flight_records, replacing any previous version, and return it."""
-    return _stored(publish_flights(raw_table(spark, data_dir, "flight_records")), output, "flights")
+    return stored_table(publish_flights(raw_table(spark, data_dir, "flight_records")), output, "flights")
 
 
 # Demo row limit for a capped publishing run, applied to clean rows before deduplication.
@@ -241,7 +241,7 @@ def published_flights_capped(spark: SparkSession, data_dir: str, n: int = DEMO_R
 
 def carrier_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the carrier dimension from carrier_codes and return it."""
-    return _stored(clean_carriers(raw_table(spark, data_dir, "carrier_codes")), output, "carriers")
+    return stored_table(clean_carriers(raw_table(spark, data_dir, "carrier_codes")), output, "carriers")
 
 
 def carrier_dimension_fold_case(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,17 +252,17 @@ def carrier_dimension_fold_case(spark: SparkSession, data_dir: str) -> DataFrame
 def carrier_dimension_from_dumps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the carrier dimension pooled from both carrier dumps after conforming their headers."""
     dumps = [raw_table(spark, data_dir, "carrier_codes"), raw_table(spark, data_dir, "carrier_names")]
-    return _stored(clean_carriers(dumps), output, "carriers")
+    return stored_table(clean_carriers(dumps), output, "carriers")
 
 
 def plane_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the aircraft dimension from plane_registry."""
-    return _stored(clean_planes(raw_table(spark, data_dir, "plane_registry")), output, "planes")
+    return stored_table(clean_planes(raw_table(spark, data_dir, "plane_registry")), output, "planes")
 
 
 def airport_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the airport dimension from airport_list and return it."""
-    return _stored(clean_airports(raw_table(spark, data_dir, "airport_list")), output, "airports")
+    return stored_table(clean_airports(raw_table(spark, data_dir, "airport_list")), output, "airports")
 
 
 def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,22 +274,25 @@ def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_flights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the gold fact, published flights with carrier, airport and aircraft attributes, and return it."""
-    return _stored(enriched_rows(spark, data_dir), output, "flights_enriched")
+    return stored_table(enriched_rows(spark, data_dir), output, "flights_enriched")
 
 
 def flights_from_both_dumps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one published flight table from the old and the recent dump and return it."""
     dumps = [raw_table(spark, data_dir, name) for name in ("flight_records", "flight_dump_recent")]
-    return _stored(conform_flight_dumps(dumps), output, "flights")
+    return stored_table(conform_flight_dumps(dumps), output, "flights")
+
+
+def stored_star(spark: SparkSession, data_dir: str, output: str) -> dict[str, DataFrame]:
+    """Run the whole flow from the raw tables of a data folder, write the five tables and return them as stored."""
+    return build_star(raw_table(spark, data_dir, "flight_records"), raw_table(spark, data_dir, "airport_list"),
+                      raw_table(spark, data_dir, "carrier_codes"), raw_table(spark, data_dir, "plane_registry"),
+                      output=output, at=_dt.datetime.now(_dt.timezone.utc))
 
 
 def star_schema_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole flow, write the five tables, and report each table's stored row count."""
-    output = output or run_folder(spark, "star")
-    stamp = _dt.datetime.now(_dt.timezone.utc)
-    tables = build_star(raw_table(spark, data_dir, "flight_records"), raw_table(spark, data_dir, "airport_list"),
-                        raw_table(spark, data_dir, "carrier_codes"), raw_table(spark, data_dir, "plane_registry"),
-                        output=output, at=stamp)
+    tables = stored_star(spark, data_dir, output or run_folder(spark, "star"))
     counts = None
     for name in ("flights", "carriers", "planes", "airports", "flights_enriched"):
         one = tables[name].groupBy().agg(F.count(F.lit(1)).alias("row_count")) \

@@ -72,7 +72,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read raw input ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

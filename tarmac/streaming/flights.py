@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarmac.functions import DAY_MICROS
+from tarmac.operators.metrics import total_of
 from tarmac.operators.quality import earliest_per_key
 from tarmac.plans.airline import (
     FLIGHT_KEY,
@@ -240,8 +241,7 @@ def stream_carrier_share(spark: SparkSession, source: str, state: str, checkpoin
     run_to_end(flight_stream(spark, source), handler, checkpoint)
     counts = read_months(spark, counts_table, "Carrier string, flights bigint").groupBy("Carrier") \
         .agg(F.sum("flights").alias("flights"))
-    return counts.select("Carrier", "flights",
-                         (F.col("flights") / F.sum("flights").over(Window.partitionBy())).alias("share"))
+    return counts.select("Carrier", "flights", (F.col("flights") / total_of(counts, "flights")).alias("share"))
 
 
 def hour_start(ts: str) -> F.Column:

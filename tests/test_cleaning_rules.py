@@ -97,6 +97,16 @@ def test_rollover_arrival_and_twelve_hour_tie(spark):
     assert r["DepDelay"] == -720
 
 
+def test_an_arrival_can_fall_two_days_after_the_flight_date(spark):
+    schema = FLIGHT_SCHEMA.replace("ArrDelay int", "CRSArrTime long, ArrTime long")
+    rows = [(0, "AA", 1, "A", "B", "N1", clock(23, 55), clock(23, 55), clock(23, 50), clock(0, 10)),
+            (0, "AA", 2, "A", "B", "N1", clock(9, 0), clock(9, 0), None, clock(0, 10))]
+    late, unscheduled = clean_flights(spark.createDataFrame(rows, schema), rollover=True).orderBy("FlightNumber").collect()
+    assert late["ScheduledArrTime"] == dt.datetime(1970, 1, 2, 23, 50)
+    assert late["ActualArrTime"] == dt.datetime(1970, 1, 3, 0, 10)
+    assert unscheduled["ActualArrTime"] == dt.datetime(1970, 1, 1, 0, 10)
+
+
 def test_delay_column_is_chosen_by_header(spark):
     base = [(561081600000000, "AA", 1, "JFK", "LHR", "N1", clock(10, 0), clock(10, 30))]
     with_dep = spark.createDataFrame([base[0] + (None, 7)], FLIGHT_SCHEMA.replace("ArrDelay int", "DepDelay int, DEP_DELAY int"))

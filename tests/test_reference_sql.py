@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tarmac.plans import data_quality, reports, rotations, star, traversal
+from tarmac.plans import dashboard, data_quality, history, registrations, reports, rotations, star, traversal
 from tarmac.streaming import flights as streaming
 from tests.reference_check import assert_matches, duck
 
@@ -58,6 +58,15 @@ CASES = [
     (data_quality.dimension_key_conflicts, data_quality.DIMENSION_KEY_CONFLICTS_SQL),
     (data_quality.late_landing_report, data_quality.LATE_LANDING_REPORT_SQL),
     (data_quality.dump_reconciliation, data_quality.DUMP_RECONCILIATION_SQL),
+    (data_quality.object_links, data_quality.PUBLISH_OBJECT_LINKS_SQL),
+    (data_quality.profile_raw_tables, data_quality.PROFILE_RAW_TABLES_SQL),
+    (registrations.aircraft_as_registered, registrations.AIRCRAFT_AS_REGISTERED_SQL),
+    (dashboard.dashboard_cube, dashboard.DASHBOARD_CUBE_SQL),
+    (dashboard.refresh_dashboard, dashboard.REFRESH_DASHBOARD_SQL),
+    (history.month_end_restatement, history.MONTH_END_RESTATEMENT_SQL),
+    (history.flight_history, history.FLIGHT_HISTORY_SQL),
+    (reports.route_seasonality, reports.ROUTE_SEASONALITY_SQL),
+    (reports.route_service_periods, reports.ROUTE_SERVICE_PERIODS_SQL),
     (traversal.drill_down_flights, traversal.DRILL_DOWN_FLIGHTS_SQL),
     (traversal.flights_arriving_in_state, traversal.FLIGHTS_ARRIVING_IN_STATE_SQL),
     (traversal.flights_of_manufacturer, traversal.FLIGHTS_OF_MANUFACTURER_SQL),
