@@ -10,10 +10,16 @@ flight month. A micro-batch merges its rows with those of the months it
 touches and replaces these months alone, so the result does not depend on the
 order in which files are read: the earliest (or latest) landing wins whenever it
 comes. Figures derived from the table are replaced month by month, too.
+
+A new checkpoint begins a new load, which reads the whole dump again. What a
+load leaves beside its table carries the load's own id, so a new load never
+takes an earlier one's rows for its own.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +28,8 @@ from pyspark.sql.types import StructType
 
 from tarmac.functions import DAY_MICROS
 from tarmac.operators.metrics import total_of
-from tarmac.operators.quality import earliest_per_key
+from tarmac.operators.quality import earliest_per_key, keep_best
+from tarmac.operators.schema import INGESTION_COLUMN, stamp_ingestion
 from tarmac.plans.airline import (
     FLIGHT_KEY,
     clean_airports,
@@ -125,15 +132,28 @@ def flight_stream(spark: SparkSession, path: str, schema: StructType | None = No
             .parquet(_source_pattern(spark, path)))
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``table/batch_id=<n>``, replacing a previous attempt."""
+def load_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the load that a checkpoint folder records; it stays the same over restarts."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def write_batch(df: DataFrame, table: str, batch_id: str) -> None:
+    """Write one micro-batch's rows to ``table/batch_id=<load>-<n>``, replacing a previous attempt."""
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, str], None], checkpoint: str,
                output_mode: str = "append") -> None:
-    """Process everything available now through ``handler`` (foreachBatch), then stop."""
-    query = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
+    """Process everything available now through ``handler``, then stop.
+
+    ``handler`` gets each micro-batch and its id: the load's id and the batch's number in it.
+    """
+    spark = stream.sparkSession
+
+    def handle(batch: DataFrame, number: int) -> None:
+        handler(batch, f"{load_id(spark, checkpoint)}-{number}")
+
+    query = (stream.writeStream.foreachBatch(handle).outputMode(output_mode)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -150,13 +170,13 @@ def replace_months(df: DataFrame, table: str) -> None:
 
 
 def upsert_flights(spark: SparkSession, target: str, pick: Callable[[DataFrame], DataFrame],
-                   publish: Callable[[DataFrame], None] | None = None,
-                   columns: Sequence[str] | None = None) -> Callable[[DataFrame, int], None]:
+                   publish: Callable[[DataFrame], None] | None = None, columns: Sequence[str] | None = None,
+                   stamp: bool = False) -> Callable[[DataFrame, str], None]:
     """A micro-batch handler that keeps ``target/table`` at one clean row per flight key.
 
     1. The batch's rows are merged with the stored rows of the months they
        touch; ``pick`` chooses one row per key. The merged months are written to
-       ``target/_staging/batch_id=<n>``.
+       ``target/_staging/batch_id=<load>-<n>``.
     2. They replace exactly those months of the table.
     3. ``publish`` gets them to renew what is derived from these months.
 
@@ -164,18 +184,21 @@ def upsert_flights(spark: SparkSession, target: str, pick: Callable[[DataFrame],
     and only repeats the steps after that: the table may have lost a month in
     the middle of the replacement, and the staged copy still holds it. Staged
     rows that this run wrote go once the next batch shows that theirs is
-    committed. ``columns`` limits what is kept of a row.
+    committed. ``columns`` limits what is kept of a row; ``stamp`` adds the
+    instant at which the batch began to its rows.
     """
     table, staging = f"{target}/table", f"{target}/_staging"
     staged_here: list[str] = []
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
+        began = _dt.datetime.now(_dt.timezone.utc)
         while staged_here:
             fs, folder = _fs(spark, staged_here.pop())
             fs.delete(folder, True)
         staged = f"{staging}/batch_id={batch_id}"
         incoming = published_projection(clean_flights(batch))
         incoming = incoming.select(*columns) if columns else incoming
+        incoming = stamp_ingestion(incoming, began) if stamp else incoming
         incoming = incoming.withColumn(KEY_MONTH, F.date_format("FlightDate", "yyyy-MM"))
         if not path_exists(spark, f"{staged}/_SUCCESS"):
             incoming.persist()
@@ -225,6 +248,25 @@ def incremental_flight_load(spark: SparkSession, source: str, target: str, check
     return read_months(spark, f"{target}/table", clean_schema(spark, schema))
 
 
+def last_landed(rows: DataFrame) -> DataFrame:
+    """The latest-landed row of each flight key; of rows that landed together, the one stamped first."""
+    rest = [c for c in rows.columns if c not in (*FLIGHT_KEY, "landed_at", INGESTION_COLUMN)]
+    return keep_best(rows, FLIGHT_KEY, [F.desc("landed_at"), F.asc(INGESTION_COLUMN), *(F.desc_nulls_last(c) for c in rest)])
+
+
+def stream_publish_flights(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
+    """Keep the published flights table current as raw rows land, each row stamped by the batch that last changed it.
+
+    A key is inserted when new and replaced whole when the incoming row landed
+    later than the stored one. All other rows keep their stamp. Returns the
+    columns of the table that is published in one go.
+    """
+    schema = spark.read.parquet(source).schema
+    run_to_end(flight_stream(spark, source, schema), upsert_flights(spark, target, last_landed, stamp=True), checkpoint)
+    stamped = stamp_ingestion(spark.createDataFrame([], clean_schema(spark, schema)))
+    return read_months(spark, f"{target}/table", stamped.schema).drop("landed_at")
+
+
 def stream_carrier_share(spark: SparkSession, source: str, state: str, checkpoint: str) -> DataFrame:
     """Live market share: distinct flights per carrier, kept current batch by batch.
 
@@ -274,14 +316,15 @@ def stream_hourly_delay(spark: SparkSession, source: str, state: str, checkpoint
 def stream_late_quarantine(spark: SparkSession, source: str, state: str, checkpoint: str) -> DataFrame:
     """Route raw rows landing more than seven days after their flight date to a late-data table.
 
-    Other rows go on to cleaning (``state/clean``). Returns the late rows,
-    unchanged, with ``lag_days``.
+    Other rows go on to cleaning (``state/clean``). Returns the late rows that
+    this load has found, unchanged, with ``lag_days``. Rows of a load with
+    another checkpoint stay in the table, under that load's id.
     """
     late_table, clean_table = f"{state}/late", f"{state}/clean"
     schema = spark.read.parquet(source).schema
     first = schema.fieldNames()[0]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: str) -> None:
         lag = landing_lag_micros(F.col(first), F.col("landed_at"))
         is_late = F.col(first).isNotNull() & (lag > LATE_AFTER_DAYS * DAY_MICROS)
         marked = batch.withColumn("__late", F.coalesce(is_late, F.lit(False))).persist()
@@ -293,7 +336,7 @@ def stream_late_quarantine(spark: SparkSession, source: str, state: str, checkpo
     run_to_end(flight_stream(spark, source, schema), handle, checkpoint)
     if not path_exists(spark, late_table):
         return spark.createDataFrame([], schema.add("lag_days", "int"))
-    return spark.read.parquet(late_table).drop("batch_id")
+    return spark.read.parquet(late_table).where(F.col("batch_id").startswith(load_id(spark, checkpoint))).drop("batch_id")
 
 
 def stream_enrich_flights(spark: SparkSession, source: str, dimensions: dict[str, DataFrame], state: str,
@@ -337,6 +380,12 @@ def incremental_flight_load_job(spark: SparkSession, data_dir: str) -> DataFrame
     return incremental_flight_load(spark, _source(data_dir), f"{root}/flights", f"{root}/checkpoint")
 
 
+def stream_publish_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream flight_records into the published flights table, load stamp included, and return its final state."""
+    root = run_folder(spark, "stream_publish_flights")
+    return stream_publish_flights(spark, _source(data_dir), f"{root}/flights", f"{root}/checkpoint")
+
+
 def stream_carrier_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream flight_records into live per-carrier distinct-flight counts and shares."""
     root = run_folder(spark, "stream_carrier_share")
@@ -369,5 +418,6 @@ def stream_enrich_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = [
     "flight_stream", "incremental_flight_load", "incremental_flight_load_job", "stream_carrier_share",
     "stream_carrier_share_job", "stream_enrich_flights", "stream_enrich_flights_job", "stream_hourly_delay",
-    "stream_hourly_delay_job", "stream_late_quarantine", "stream_late_quarantine_job",
+    "stream_hourly_delay_job", "stream_late_quarantine", "stream_late_quarantine_job", "stream_publish_flights",
+    "stream_publish_flights_job",
 ]

@@ -76,6 +76,7 @@ CASES = [
     (rotations.aircraft_turnaround, rotations.AIRCRAFT_TURNAROUND_SQL),
     (rotations.delay_propagation, rotations.DELAY_PROPAGATION_SQL),
     (streaming.incremental_flight_load_job, streaming.INCREMENTAL_FLIGHT_LOAD_SQL),
+    (streaming.stream_publish_flights_job, star.PUBLISH_FLIGHTS_SQL),
     (streaming.stream_carrier_share_job, reports.MARKET_SHARE_SQL),
     (streaming.stream_hourly_delay_job, streaming.STREAM_HOURLY_DELAY_SQL),
     (streaming.stream_enrich_flights_job, streaming.STREAM_ENRICH_FLIGHTS_SQL),

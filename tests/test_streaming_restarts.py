@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,7 +65,8 @@ def test_restart_in_the_middle_of_a_month_replacement(spark, parts):
     for name in (commits[-1], f".{commits[-1]}.crc"):
         if os.path.exists(f"{root}/ck/commits/{name}"):
             os.remove(f"{root}/ck/commits/{name}")
-    staged = spark.read.parquet(f"{root}/target/_staging/batch_id={commits[-1]}")
+    load = streaming.load_id(spark, f"{root}/ck")
+    staged = spark.read.parquet(f"{root}/target/_staging/batch_id={load}-{commits[-1]}")
     shutil.rmtree(f"{root}/target/table/flight_month={staged.first()['flight_month']}")
     again = streaming.incremental_flight_load(spark, f"{root}/inbox", f"{root}/target", f"{root}/ck").toPandas()
     assert sorted(map(str, again.itertuples(index=False))) == sorted(map(str, whole.itertuples(index=False)))
@@ -99,3 +101,54 @@ def test_the_earliest_landing_wins_in_any_file_order(spark, parts, data_root):
     assert_matches(hourly, con, streaming.STREAM_HOURLY_DELAY_SQL)
     assert_matches(gold, con, streaming.STREAM_ENRICH_FLIGHTS_SQL)
     assert len(os.listdir(f"{root}/hourly/_staging")) <= 3
+
+
+def _rows(df):
+    return sorted(str(tuple(None if x != x else x for x in r)) for r in df.drop("ingestion_ts_utc").toPandas().itertuples(index=False))
+
+
+@pytest.mark.parametrize("job", ["incremental_flight_load", "stream_publish_flights", "stream_carrier_share", "stream_hourly_delay",
+                                 "stream_late_quarantine", "stream_enrich_flights"])
+def test_a_new_checkpoint_over_an_existing_table(spark, parts, data_root, job):
+    """Part of the dump is loaded, then all of it under a new checkpoint: the rows are those of a fresh load."""
+    source, files = parts
+    root = tempfile.mkdtemp(prefix="stream-anew-", dir="/tmp")
+    sf = os.path.join(data_root, "sf0.001")
+    dims = [{"airports": common.airports(spark, sf), "carriers": common.carriers(spark, sf), "planes": common.planes(spark, sf)}] \
+        if job == "stream_enrich_flights" else []
+    load = getattr(streaming, job)
+    _feed(files, f"{root}/inbox", 1)
+    load(spark, f"{root}/inbox", *dims, f"{root}/table", f"{root}/ck1")
+    _feed(files, f"{root}/inbox", 3)
+    assert _rows(load(spark, f"{root}/inbox", *dims, f"{root}/table", f"{root}/ck2")) == _rows(load(spark, source, *dims, f"{root}/fresh", f"{root}/ck3"))
+
+
+def test_only_changed_flights_get_a_new_stamp(spark, parts, data_root):
+    """A second file corrects one flight, sends an older state of another and repeats a third."""
+    _, files = parts
+    root = tempfile.mkdtemp(prefix="stream-stamps-", dir="/tmp")
+
+    def load():
+        table = streaming.stream_publish_flights(spark, f"{root}/inbox", f"{root}/table", f"{root}/ck")
+        return {tuple(r[c] for c in streaming.FLIGHT_KEY): r for r in table.collect()}
+
+    _feed(files, f"{root}/inbox", 1)
+    before = load()
+    resent = spark.read.parquet(files[0]).where("TailNum LIKE 'N%' AND Year_Month_Day_Micros IS NOT NULL AND CRSDepTime IS NOT NULL") \
+        .dropDuplicates(["Year_Month_Day_Micros", "UniqueCarrier", "FlightNum"]).limit(3).toPandas()
+    resent["landed_at"] += pd.to_timedelta([1, -1, 0], "D")
+    resent.loc[:1, "TailNum"] = "N777XX"
+    spark.createDataFrame(resent, spark.read.parquet(files[0]).schema).coalesce(1).write.parquet(f"{root}/resent")
+    _feed(files[:1] + [f"{root}/resent/{f}" for f in os.listdir(f"{root}/resent") if f.endswith(".parquet")], f"{root}/inbox", 2)
+    after = load()
+    changed = [k for k in before if after[k] != before[k]]
+    assert len(after) == len(before) and len(changed) == 1
+    assert after[changed[0]]["TailNum"] == "N777XX" and after[changed[0]]["ingestion_ts_utc"] > before[changed[0]]["ingestion_ts_utc"]
+    assert load() == after
+
+
+def test_the_streamed_table_is_the_published_one(spark, data_root):
+    sf = os.path.join(data_root, "sf0.001")
+    streamed, published = streaming.stream_publish_flights_job(spark, sf), star.published_flights(spark, sf)
+    assert streamed.dtypes == published.dtypes and _rows(streamed) == _rows(published)
+    assert streamed.where("ingestion_ts_utc IS NULL").count() == 0
