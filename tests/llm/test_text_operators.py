@@ -188,6 +188,35 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert len({r["surrogate"] for r in assigned}) == 3000 and not {r["surrogate"] for r in assigned} & {r["value"] for r in assigned}
 
 
+def test_one_person_stays_one_person(spark):
+    # All names are made up for the test.
+    texts = ["Mrs. Anna Kant met Mrs. Kant, Mr. Kant and Mr. Emil Berg.", "Frau Kant and Mrs. Berta Kant and Ms Anna Kant", "Госпожа Анна Петрова, Госпожа Петрова"]
+    found = [r["text"] for r in surrogates.replace_personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    a = re.fullmatch(r"Mrs\. (\w+) (\w+) met Mrs\. (\w+), Mr\. (\w+) and Mr\. (\w+) (\w+)\.", found[0]).groups()
+    b = re.fullmatch(r"Frau (\w+) and Mrs\. (\w+) (\w+) and Ms (\w+) (\w+)", found[1]).groups()
+    assert {a[1], a[2], a[3], b[0], b[2], b[4]} == {a[1]} and a[1] != a[5] and "Kant" not in found[0] + found[1]
+    assert a[0] == b[3] != b[1] and {a[0], b[1]} <= set(surrogates.GIVEN["female", "latin"]) and a[4] in surrogates.GIVEN["male", "latin"]
+    c = re.fullmatch(r"Госпожа (\w+) (\w+), Госпожа (\w+)", found[2]).groups()
+    assert c[0] in surrogates.GIVEN["female", "cyrillic"] and c[1] == c[2] != "Петрова"
+
+
+def test_more_names_than_short_surrogates(spark):
+    names = ["Mr. " + "".join(x) for x in itertools.product("BDFGHJKLMN", "aeiou", "bdfgklmnrs", "aeiou", "bdfgklmnrstv")]
+    names += [f"Mrs. {v.capitalize()} Kant" for v in VOCABULARY[:200]]
+    assigned = surrogates.assign_surrogates(spark.createDataFrame([(n,) for n in names], "value string"), "key").collect()
+    assert len(names) > 30_000 and len({r["surrogate"] for r in assigned}) == len(names) == len(assigned)
+    assert not {r["surrogate"] for r in assigned} & set(names)
+
+
+def test_very_long_runs_of_address_characters(spark):
+    # Addresses are made up for the test.
+    texts = ["x@" + "a." * 200_000, "a." * 200_000 + "b@mail.example.com", "k@" + "mail." * 9 + "example.com.7"]
+    found = [r["n_replaced"] for r in surrogates.replace_personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    assert found == [0, 1, 1]
+
+
 def test_adjoining_values_and_capital_keys_are_replaced(spark):
     # Every number, address and key here is made up for the test.
     phone, key = "+1 (555) 555-0181", "AB12CD34EF56AB78CD90EF12AB34CD56"
