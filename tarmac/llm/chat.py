@@ -34,9 +34,16 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
-def _render(part: Column) -> Column:
-    kinds = F.when(part["type"].isin(*TOKENS_PER_UNIT), F.concat(F.lit("<|"), part["type"], F.lit("|>")))
-    return kinds.otherwise(escape(F.coalesce(part["text"], F.lit(""))))
+def _body(parts: Column) -> Column:
+    """All parts in order. Text is escaped only once it is whole, so that no control string can hide in two parts."""
+    def add(so_far: Column, part: Column) -> Column:
+        attached = F.coalesce(part["type"].isin(*TOKENS_PER_UNIT), F.lit(False))
+        closed = F.concat(so_far["done"], escape(so_far["text"]), F.lit("<|"), part["type"], F.lit("|>"))
+        return F.struct(F.when(attached, closed).otherwise(so_far["done"]).alias("done"),
+                        F.when(attached, "").otherwise(F.concat(so_far["text"], F.coalesce(part["text"], F.lit("")))).alias("text"))
+
+    return F.aggregate(parts, F.struct(F.lit("").alias("done"), F.lit("").alias("text")), add,
+                       lambda all_parts: F.concat(all_parts["done"], escape(all_parts["text"])))
 
 
 def _tokens(part: Column) -> Column:
@@ -63,7 +70,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
     role = F.coalesce(F.col("role"), F.lit(""))
     head = F.concat(F.lit(START), F.replace(escape(role), F.lit("\n"), F.lit("\\\n")), F.lit("\n"))
     rendered = turns.select("conv_id", "turn", role.alias("role"), head.alias("head"),
-                            F.array_join(F.transform(parts, _render), "").alias("body"),
+                            _body(parts).alias("body"),
                             F.transform(attached, lambda p: F.struct(p["type"], p["uri"], _tokens(p).alias("tokens"))).alias("attachments"))
     return rendered.select(
         "conv_id", "turn", F.concat("head", "body", F.lit(END + "\n")).alias("formatted"),

@@ -30,7 +30,7 @@ TARGET_RECALL = 0.995
 STEPS, NOTES, SAMPLES_PER_WALK, MAX_SAMPLES = 24, 12, 8, 128
 #: Items that are searched for in one pass over the documents; this bounds what is sent to the executors.
 ITEMS_PER_PASS = 20_000
-#: Items of fewer bytes are too short to tell a copy.
+#: Items of fewer bytes are too short to tell an edited copy; they are found word for word.
 MIN_BYTES = 32
 #: Characters of an item that are aligned at once, and how far apart such pieces begin.
 _PIECE, _PIECE_STEP, _MARGIN = 64, 32, 8
@@ -50,6 +50,12 @@ def plain_codes(text: str) -> np.ndarray:
     return _plain[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
 
 
+def single_spaces(codes: np.ndarray) -> np.ndarray:
+    """The places of all characters but white space after white space."""
+    space = codes == 32
+    return np.flatnonzero(~(space & np.concatenate([[False], space])[:len(codes)]))
+
+
 def _text(codes: np.ndarray) -> str:
     return codes.tobytes().decode("utf-32-le", "replace")
 
@@ -190,6 +196,31 @@ class ItemIndex:
         return out
 
 
+def short_items(items: list[tuple[int, str]]):
+    """An automaton that finds items of fewer than ``MIN_BYTES`` bytes; None if there are none."""
+    import ahocorasick
+
+    automaton = ahocorasick.Automaton()
+    for item, text in items:
+        plain = " ".join((text or "").split())
+        if 0 < len(plain.encode()) < MIN_BYTES:
+            word = _text(plain_codes(plain))
+            automaton.add_word(word, (len(word), [*automaton.get(word, (0, []))[1], item]))
+    automaton.make_automaton()
+    return automaton if len(automaton) else None
+
+
+def _find_short(automaton, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(text number, item, place in the text) of every short item that stands in a text as whole words."""
+    text = _text(codes)
+    for last, (size, items) in automaton.iter(text):
+        begin = last + 1 - size
+        i = int(np.searchsorted(bounds, begin, "right")) - 1
+        around = text[max(begin - 1, int(bounds[i])):begin], text[last + 1:min(last + 2, int(bounds[i + 1]))]
+        if last < bounds[i + 1] and not any(x.isalnum() and x < "\u2e80" for x in around):
+            yield from ((i, item, begin - int(bounds[i])) for item in items)
+
+
 def edited(codes: np.ndarray, share: float, random: np.random.Generator) -> np.ndarray:
     """The characters with ``share`` of them replaced, left out or doubled with another one, at random places."""
     out = [[c] for c in codes.tolist()]
@@ -213,12 +244,14 @@ def samples_needed(items: list[tuple[int, str]], share: float, trials: int = 100
 
 
 def _search(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], share: float, samples: int) -> Iterator[pa.RecordBatch]:
-    index = ItemIndex(items, share, samples)
+    index, short = ItemIndex(items, share, samples), short_items(items)
     for batch in batches:
         ids = ids_of(batch.column("doc_id"))
         for t in texts_of(batch.column("text")):
             codes = plain_codes(t.data.tobytes().decode())
-            bounds = np.concatenate([[0], np.cumsum((t.data & 0xC0) != 0x80)])[t.bounds]
+            places = single_spaces(codes)
+            codes, first = codes[places], np.concatenate([[0], np.cumsum((t.data & 0xC0) != 0x80)])[t.bounds]
+            bounds = np.searchsorted(places, first)
             item, begin = index.candidates(codes)
             middle = np.clip(begin + index.sizes[item] // 2, 0, max(len(codes) - 1, 0))
             text = np.searchsorted(bounds, middle, "right") - 1
@@ -233,7 +266,11 @@ def _search(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], sha
                 if distance <= share * size:
                     found = (distance, max(0, a - int(bounds[i]) + end - size))
                     best[i, k] = min(best.get((i, k), found), found)
-            rows = [(t.first_row + i, index.ids[k], distance, start) for (i, k), (distance, start) in best.items()]
+            rows = [(i, index.ids[k], distance, start) for (i, k), (distance, start) in best.items()]
+            if short:
+                exact = {(i, item): start for i, item, start in sorted(_find_short(short, codes, bounds), reverse=True)}
+                rows += [(i, item, 0, start) for (i, item), start in exact.items()]
+            rows = [(t.first_row + i, item, distance, int(places[min(bounds[i] + start, len(places) - 1)] - first[i])) for i, item, distance, start in rows]
             yield pa.RecordBatch.from_arrays([id_array(ids[[r[0] for r in rows]] if rows else ids[:0]),
                                               *(pa.array([r[c] for r in rows], pa.int64()) for c in (1, 2, 3))],
                                              names=["doc_id", "item_id", "distance", "start"])
@@ -245,8 +282,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, edit_share: floa
     Returns one row for each document and item it holds: doc_id, item_id, distance (edits, at most
     ``edit_share`` of the item's length) and start, about where in the text the closest copy begins.
     Of items edited at random up to that share, ``TARGET_RECALL`` are found.
-    Case and the kind of white space don't count. Items of fewer than 32 bytes are too short to tell a
-    copy and match nothing, as do null texts. Each row is searched, whatever its doc_id. Large benchmarks take several passes over the documents.
+    Case and the kind and length of white space don't count. Items of fewer than 32 bytes are found only word for
+    word. Null texts and items match nothing. Each row is searched, whatever its doc_id. Large benchmarks take several passes over the documents.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()

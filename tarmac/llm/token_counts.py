@@ -23,6 +23,8 @@ from tarmac.llm.spans import id_array, ids_of, texts_of
 #: The split pattern that belongs to the rank files of byte-level tokenizers.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first", "last", "most")
+#: Bytes from which a text is split by another library, as the encoder's own fails on a million spaces in a row.
+VERY_LONG = 500_000
 
 
 @lru_cache(maxsize=2)
@@ -37,6 +39,15 @@ def _encoding(ranks_path: str):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def encode(encoding, text: str) -> list[int]:
+    """The text's ids, however long its runs of white space are."""
+    if len(text) < VERY_LONG:
+        return encoding.encode_ordinary(text)
+    import regex
+
+    return [i for piece in regex.finditer(PATTERN, text) for i in encoding._encode_single_piece(piece.group())]
+
+
 def attribute(ends: np.ndarray, borders: np.ndarray, rule: str) -> np.ndarray:
     """The section of each token. Tokens end at ``ends``, sections at ``borders``, both in bytes and rising.
 
@@ -77,7 +88,7 @@ def count_section_tokens(docs: DataFrame, ranks_path: str, rule: str = "most") -
                     borders = np.flatnonzero(data == 10) + 1
                     if not len(borders) or borders[-1] != len(data):
                         borders = np.append(borders, len(data))
-                    ids = encoding.encode_ordinary(data.tobytes().decode("utf-8", "replace"))
+                    ids = encode(encoding, data.tobytes().decode("utf-8", "replace"))
                     ends = np.cumsum(sizes[np.array(ids, np.int64)])
                     section = attribute(ends, borders, rule)
                     crosses = np.searchsorted(borders, ends, "left") != np.searchsorted(borders, ends - sizes[ids], "right") \
