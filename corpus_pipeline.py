@@ -28,8 +28,10 @@ def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that an earlier document has; every document stays, with the text that is its own."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) \
-        .select(*docs.columns)
+    kept = drop_repeated_lines(docs)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,10 +41,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that hold a benchmark item."""
+    """Leave out documents that hold a benchmark item, each judged on its own, whatever its doc_id."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = find_benchmark_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    found = find_benchmark_items(rows.select(F.col("__row").alias("doc_id"), "text"), benchmark)
+    found = found.select(F.col("doc_id").alias("__row")).distinct()
+    return rows.join(found.hint("merge"), "__row", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
