@@ -147,14 +147,19 @@ GROUP BY l.link
 LINKS = {"carrier": "Carrier", "origin": "Origin", "dest": "Dest", "tail": "TailNum"}
 
 
-def link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every object that a flight can be linked to, once: (link, value), broadcast if the dimensions are small."""
-    airports = common.airports(spark, data_dir).select(F.trim("iata").alias("value"))
-    targets = (common.carriers(spark, data_dir).select(F.lit("carrier").alias("link"), F.col("carrier_code").alias("value"))
-               .unionByName(airports.select(F.lit("origin").alias("link"), "value"))
-               .unionByName(airports.select(F.lit("dest").alias("link"), "value"))
-               .unionByName(common.planes(spark, data_dir).select(F.lit("tail").alias("link"), F.trim("TailNum").alias("value")))
-               .where(F.col("value").isNotNull()).distinct())
+def link_targets(carriers: DataFrame, airports: DataFrame, planes: DataFrame) -> DataFrame:
+    """Every object of the clean dimensions that a flight can be linked to, once: (link, value)."""
+    airports = airports.select(F.trim("iata").alias("value"))
+    return (carriers.select(F.lit("carrier").alias("link"), F.col("carrier_code").alias("value"))
+            .unionByName(airports.select(F.lit("origin").alias("link"), "value"))
+            .unionByName(airports.select(F.lit("dest").alias("link"), "value"))
+            .unionByName(planes.select(F.lit("tail").alias("link"), F.trim("TailNum").alias("value")))
+            .where(F.col("value").isNotNull()).distinct())
+
+
+def _raw_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link targets of a data folder, broadcast if its dimensions are small."""
+    targets = link_targets(common.carriers(spark, data_dir), common.airports(spark, data_dir), common.planes(spark, data_dir))
     return maybe_broadcast(targets, common.dimension_fits_broadcast(
         spark, data_dir, "carrier_codes", "airport_list", "airport_list", "plane_registry"))
 
@@ -166,20 +171,24 @@ def link_values(flights: DataFrame, *keep: str) -> DataFrame:
 
 
 def dimension_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per link (carrier, origin, dest, tail): flights pointing at no dimension row, such values, null links.
+    """Per link (carrier, origin, dest, tail): flights pointing at no dimension row, such values, null links."""
+    return link_orphans(common.published_rows(spark, data_dir, ("TailNum",)), _raw_link_targets(spark, data_dir))
+
+
+def link_orphans(flights: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per link of published flights: flights whose value is not among the targets, such values, and null links.
 
     One pass over the fact: the four link columns are stacked and reduced to
     one row per (link, value) before the join with the dimension keys.
     """
-    flights = common.published_rows(spark, data_dir, ("TailNum",))
     values = link_values(flights).groupBy("link", "value").agg(F.count(F.lit(1)).alias("n"))
-    joined = values.join(link_targets(spark, data_dir).withColumn("known", F.lit(True)), ["link", "value"], "left")
+    joined = values.join(targets.withColumn("known", F.lit(True)), ["link", "value"], "left")
     orphan = F.col("value").isNotNull() & F.col("known").isNull()
     out = joined.groupBy("link").agg(
         F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_flights"),
         F.count(F.when(orphan, F.col("value"))).alias("orphan_values"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_flights"))
-    links = spark.createDataFrame([(link, pos) for pos, link in enumerate(LINKS)], "link string, pos int")
+    links = flights.sparkSession.createDataFrame([(link, pos) for pos, link in enumerate(LINKS)], "link string, pos int")
     full = links.join(F.broadcast(out), "link", "left")
     return full.orderBy("pos").select(
         "link", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
@@ -205,7 +214,7 @@ def object_links(spark: SparkSession, data_dir: str, output: str | None = None)
     ``dimension_orphans`` counts.
     """
     flights = common.published_rows(spark, data_dir, ("TailNum",))
-    links = link_values(flights, *FLIGHT_KEY).join(link_targets(spark, data_dir), ["link", "value"])
+    links = link_values(flights, *FLIGHT_KEY).join(_raw_link_targets(spark, data_dir), ["link", "value"])
     return stored_table(links.select(*FLIGHT_KEY, "link", F.col("value").alias("target_key")), output, "object_links")
 
 

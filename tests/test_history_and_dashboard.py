@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.plans import common, dashboard, data_quality, history, registrations, reports
+from tarmac.plans import common, dashboard, data_quality, guarded_load, history, registrations, reports
 from tarmac.plans.airline import clean_flights
 
 KEY = "FlightDate date, Carrier string, FlightNumber long, Origin string, Dest string"
@@ -149,3 +149,17 @@ def test_refresh_stores_every_report_and_can_be_repeated(spark, data_root):
     assert [totals[name] for name in whole] == [n] * len(whole) and totals["median_delay"] is None
     stored = spark.read.parquet(f"{out}/reports/route_summary")
     assert rows(stored) == rows(reports.route_summary(spark, sf, flights=spark.read.parquet(f"{out}/star/flights")))
+
+
+def test_only_checked_tables_are_shown(spark, data_root):
+    sf = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="guarded-", dir="/tmp")
+    checks = guarded_load.guarded_star_load(spark, sf, out, limit_percent=0).collect()
+    assert len(checks) == 6 and not any(r["published"] for r in checks) and guarded_load.published_version(spark, out) == {}
+    assert all(r["published"] and r["passed"] for r in guarded_load.guarded_star_load(spark, sf, out, limit_percent=100).collect())
+    shown = guarded_load.published_version(spark, out)
+    assert shown["flights"].count() == common.published_rows(spark, sf, []).count() and len(shown) == 5
+    guarded_load.guarded_star_load(spark, sf, out, limit_percent=0)
+    assert guarded_load.published_version(spark, out)["flights"].inputFiles() == shown["flights"].inputFiles()
+    guarded_load.guarded_star_load(spark, sf, out, limit_percent=100)
+    assert guarded_load.published_version(spark, out)["flights"].inputFiles() != shown["flights"].inputFiles()

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tarmac.plans import dashboard, data_quality, history, registrations, reports, rotations, star, traversal
+from tarmac.plans import dashboard, data_quality, guarded_load, history, registrations, reports, rotations, star, traversal
 from tarmac.streaming import flights as streaming
 from tests.reference_check import assert_matches, duck
 
@@ -63,6 +63,7 @@ CASES = [
     (registrations.aircraft_as_registered, registrations.AIRCRAFT_AS_REGISTERED_SQL),
     (dashboard.dashboard_cube, dashboard.DASHBOARD_CUBE_SQL),
     (dashboard.refresh_dashboard, dashboard.REFRESH_DASHBOARD_SQL),
+    (guarded_load.guarded_star_load, guarded_load.GUARDED_STAR_LOAD_SQL),
     (history.month_end_restatement, history.MONTH_END_RESTATEMENT_SQL),
     (history.flight_history, history.FLIGHT_HISTORY_SQL),
     (reports.route_seasonality, reports.ROUTE_SEASONALITY_SQL),
