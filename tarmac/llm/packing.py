@@ -12,7 +12,7 @@ token totals per source.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -26,7 +26,7 @@ from tarmac.llm.storage import stored
 
 SEQUENCE_TOKENS = 4096
 QUANTUM = 256
-#: Sources are dealt to at most this many queues, which bounds the table of totals.
+#: Sources without a target share are dealt to at most this many queues, which bounds the table of totals.
 QUEUES = 4096
 #: Distinct chunks whose ids a worker remembers.
 REMEMBERED = 1_000_000
@@ -131,11 +131,12 @@ def _tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, named: Sequence[str] = ()) -> DataFrame:
     """(doc_id, queue, part, at, n, ids): each document's ids, ending in ``end_id``, and its place in its queue.
 
     ``part`` is the task that read the document and ``at`` the number of tokens that
     this task gave the same queue before it. ``ids`` holds little-endian 32-bit ids.
+    Each of the ``named`` sources has a queue of its own, after those of all others.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = _tokenizer(tokenizer_path), TaskContext.get().partitionId()
@@ -155,7 +156,11 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
                     pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary()),
                 ], names=["doc_id", "queue", "part", "at", "n", "ids"])
 
-    queue = F.pmod(F.xxhash64(F.coalesce(F.col("source").cast("string"), F.lit(""))), F.lit(QUEUES)).cast("int")
+    source = F.coalesce(F.col("source").cast("string"), F.lit(""))
+    queue = F.pmod(F.xxhash64(source), F.lit(QUEUES)).cast("int")
+    if named:
+        place = F.array_position(F.lit(list(named)), source).cast("int")
+        queue = F.when(place > 0, place - 1 + QUEUES).otherwise(queue)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), queue.alias("queue"), F.col("text"))
     return rows.mapInArrow(run, "doc_id long, queue int, part int, at long, n long, ids binary")
 
@@ -217,20 +222,20 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, end_id: int = 2, sequen
     Returns one row per piece: doc_id, start (the document's ids before it), length, ids (little-endian
     32-bit), doc_tokens, sequence_id and offset in the sequence. Every id of every document lies in
     exactly one piece. ``proportions`` gives sources their share of the tokens of each window while
-    they last; without it each source is spread evenly over all windows.
+    they last, and sources it leaves out come last; without it each source is spread evenly over all windows.
+    A null source goes by the name ''.
 
     A null or empty text is the end token alone; a null source is a source of its own; an empty table
     gives no pieces. Every row is packed, also one without a doc_id or with a repeated one. ``quantum`` must divide ``sequence_tokens``.
     """
     if sequence_tokens % quantum:
         raise ValueError("quantum must divide sequence_tokens")
-    spark = docs.sparkSession
-    tokens = stored(tokenize(docs, tokenizer_path, end_id), "tokens")
+    tokens = stored(tokenize(docs, tokenizer_path, end_id, list(proportions or {})), "tokens")
     parts = tokens.groupBy("queue", "part").agg(F.sum("n").alias("n"))
     earlier = F.sum("n").over(Window.partitionBy("queue").orderBy("part")) - F.col("n")
     parts = stored(parts.select("queue", "part", "n", earlier.alias("base")), "queue-parts")
     totals = {r["queue"]: r["n"] for r in parts.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
-    schedule = Schedule(totals, _queue_weights(spark, proportions), quantum)
+    schedule = Schedule(totals, {QUEUES + i: share for i, share in enumerate((proportions or {}).values())}, quantum)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,14 +257,6 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, end_id: int = 2, sequen
                                   "sequence_id long, offset long")
 
 
-def _queue_weights(spark: SparkSession, proportions: dict[str, float] | None) -> dict[int, float] | None:
-    if not proportions:
-        return None
-    named = spark.createDataFrame(list(proportions.items()), "source string, share double")
-    queue = F.pmod(F.xxhash64("source"), F.lit(QUEUES)).cast("int")
-    return {r["queue"]: r["share"] for r in named.groupBy(queue.alias("queue")).agg(F.sum("share").alias("share")).collect()}
-
-
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences, each piece with a checksum of its ids."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

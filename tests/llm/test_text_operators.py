@@ -65,6 +65,19 @@ def test_packing_is_lossless_and_dense(docs, rows):
     assert (ordered.groupby("sequence_id").length.sum().to_numpy()[:-1] == 512).all()
 
 
+def test_every_window_keeps_to_the_target_mix(spark):
+    shares, rng = {"a": 0.5, "b": 0.3, "c": 0.2}, random.Random(8)
+    rows = [(i, _text(rng, rng.randrange(20, 400)), "abc"[i % 3]) for i in range(600)]
+    pieces = packing.pack_sequences(spark.createDataFrame(rows, "doc_id long, text string, source string"),
+                                    os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), quantum=64, proportions=shares).toPandas()
+    pieces["source"] = pieces.doc_id.map(lambda i: "abc"[i % 3])
+    filled = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    whole = filled[:int(filled.index[(filled == 0).any(axis=1)].min()) - 1]  # as long as all sources last
+    assert len(whole) > 10
+    for source, share in shares.items():
+        assert (abs(whole[source] - share * 4096) <= 64).all()
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     sets = {}
     for doc_id, text, _, _ in rows:
@@ -306,6 +319,23 @@ def test_section_tokens_add_up(docs, rows):
     assert [token_counts.attribute(ends, borders, r).tolist() for r in token_counts.RULES] == [[0, 0, 1], [0, 1, 1], [0, 1, 1]]
 
 
+def test_documents_outside_the_labelled_sample_teach_the_other_view(spark):
+    # A made-up abuse word stands for toxic text. No labelled document comes from the source 'new'.
+    rng, rows, labels = random.Random(4), [], []
+    for i in range(6000):
+        new = i % 10 == 9
+        toxic = new or rng.random() < 0.2
+        words = _text(rng, 60).split(" ")
+        rows.append((i, " ".join(words + ["foulword"] * toxic), "new" if new else f"s{i % 3}", None))
+        if i < 600 and not new:
+            labels.append((i, i % 2, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    judge = quality.co_train(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"), 300)[1]
+    shown = quality.Texts(np.frombuffer(b"plain words", np.uint8), np.array([0, 11]), 0)
+    new, known = (judge.page_score(quality._page(shown, [source], [None], np.array([2])))[0] for source in ("new", "s1"))
+    assert new > known + 1
+
+
 def test_quality_on_held_out_documents(spark):
     # Made-up abuse words and symbol noise stand for toxic and low-quality text.
     rng, rows, labels = random.Random(1), [], []
