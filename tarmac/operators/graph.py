@@ -28,24 +28,34 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """(id, component): the smallest id reachable from each vertex, direction ignored.
 
-    Min-label propagation: each round every vertex takes the smallest label
-    among itself and its neighbours; it stops when a round changes nothing.
-    Rounds are bounded by the graph's diameter.
+    Every vertex ties its larger neighbours, then its smaller ones, to the
+    smallest id it knows. Links get shorter by about half in each round, so a
+    long chain takes few more rounds than a short one, and there are never more
+    links than at the start. It ends when each vertex has one link, to the
+    smallest of its component. ``vertices`` holds both ends of all edges.
     """
-    links = cut_lineage(undirected(edges))
-    labels = cut_lineage(vertices.select(F.col("id"), F.col("id").alias("label")))
+    links = cut_lineage(undirected(edges).where(F.col("src") > F.col("dst")))
     for _ in range(max_rounds):
-        offered = links.join(labels, links["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        merged = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        merged = cut_lineage(merged)
-        changed = merged.join(labels.withColumnRenamed("label", "old"), "id") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = merged
-        if changed == 0:
+        if not _still_linked(links):
             break
+        nearest = links.groupBy("src").agg(F.min("dst").alias("least"))
+        larger = links.join(nearest.withColumnRenamed("src", "dst"), "dst", "left") \
+            .select("src", F.coalesce("least", "dst").alias("dst"))
+        nearest = larger.groupBy("src").agg(F.min("dst").alias("least"))
+        smaller = larger.join(nearest, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst")).where("src != dst")
+        links = cut_lineage(smaller.unionByName(nearest.withColumnRenamed("least", "dst")).distinct())
     else:
         raise RuntimeError(f"components still change after {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    found = links.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    return vertices.select("id").distinct().join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+
+
+def _still_linked(links: DataFrame) -> bool:
+    """Whether any vertex has two smaller neighbours, or a smaller and a larger one."""
+    ends = links.select(F.col("src").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")) \
+        .unionByName(links.select(F.col("dst").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    ends = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not ends.where(F.col("up") + F.col("down") > 1).where("up > 0").isEmpty()
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,

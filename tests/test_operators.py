@@ -1,6 +1,7 @@
 """Generic operators on small hand-made tables (nulls and repeats included)."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +109,15 @@ def test_unfinished_components_raise(spark):
         connected_components(vertices, chain, max_rounds=3)
 
 
+def test_long_chains_take_few_rounds(spark):
+    ids = list(range(2000))
+    random.Random(5).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids[:-1], ids[1:], strict=True)) + [(5000, 4000), (4000, 3000)], "src long, dst long")
+    vertices = spark.createDataFrame([(i,) for i in [*ids, 3000, 4000, 5000, 6000]], "id long")
+    found = dict(map(tuple, connected_components(vertices, edges, max_rounds=20).collect()))
+    assert found == dict.fromkeys(ids, 0) | {3000: 3000, 4000: 3000, 5000: 3000, 6000: 6000}
+
+
 def test_measures(spark):
     df = spark.createDataFrame(
         [("A", 1, 20, "T1", dt.date(2000, 1, 1), 100, 60), ("A", 2, None, "T1", dt.date(2000, 1, 1), None, 30),
