@@ -154,3 +154,47 @@ def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(prev_late).alias("after_late"), F.count_if(prev_late & dep_late).alias("late_after_late"),
         F.count_if(prev_on_time).alias("after_on_time"),
         F.count_if(prev_on_time & dep_late).alias("late_after_on_time"))
+
+
+DELAY_ORIGINS_SQL = _PAIRS_SQL + """
+, marked AS (SELECT *, coalesce(has_prev AND Origin = prev_dest AND prev_arr_delay >= 15 AND DepDelay >= 15, false) AS goes_on FROM pairs),
+  numbered AS (SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (PARTITION BY TailNum, FlightDate ORDER BY leg) AS chain FROM marked),
+  chains AS (
+    SELECT max(Origin) FILTER (WHERE NOT goes_on) AS airport, count(*) FILTER (WHERE NOT goes_on AND DepDelay >= 15) AS started,
+           count(*) FILTER (WHERE goes_on) AS passed_on, coalesce(sum(DepDelay) FILTER (WHERE goes_on), 0) AS minutes
+    FROM numbered GROUP BY TailNum, FlightDate, chain)
+SELECT airport, CAST(sum(started) AS BIGINT) AS started, CAST(sum(passed_on) AS BIGINT) AS passed_on,
+       CAST(sum(minutes) AS BIGINT) AS passed_on_minutes, max(passed_on) AS longest
+FROM chains WHERE started + passed_on > 0 GROUP BY airport
+"""
+
+
+def late_chains(legs: DataFrame) -> DataFrame:
+    """Per airport: late departures that begin there, and those passed on to later legs of the same aircraft and day.
+
+    A late departure is passed on if the aircraft had arrived late at the same
+    airport just before; it belongs to the airport where that chain of legs
+    began. Only passed-on departures are put in order: a run of them has
+    consecutive leg numbers, and the leg before the run began the chain.
+    ``legs`` are those of ``aircraft_legs`` and are read three times.
+    """
+    late = F.coalesce(F.col("DepDelay") >= LATE_MINUTES, F.lit(False))
+    goes_on = late & F.coalesce((F.col("leg") > 1) & (F.col("Origin") == F.col("prev_dest"))
+                                & (F.col("prev_arr_delay") >= LATE_MINUTES), F.lit(False))
+    none = F.lit(0).cast("long")
+    started = legs.where(late & ~goes_on).groupBy("Origin").agg(
+        F.count(F.lit(1)).alias("started"), none.alias("passed_on"), none.alias("minutes"), none.alias("longest"))
+    place = F.row_number().over(Window.partitionBy(*_DAY).orderBy("leg"))
+    runs = legs.where(goes_on).select(*_DAY, "leg", "DepDelay", (F.col("leg") - place).alias("run")).groupBy(*_DAY, "run").agg(
+        (F.min("leg") - 1).alias("leg"), F.count(F.lit(1)).alias("n"), F.sum("DepDelay").alias("minutes"))
+    passed_on = runs.join(legs.select(*_DAY, "leg", "Origin"), [*_DAY, "leg"]).groupBy("Origin").agg(
+        none.alias("started"), F.sum("n").alias("passed_on"), F.sum("minutes").alias("minutes"), F.max("n").alias("longest"))
+    return started.unionByName(passed_on).groupBy(F.col("Origin").alias("airport")).agg(
+        F.sum("started").alias("started"), F.sum("passed_on").alias("passed_on"),
+        F.sum("minutes").alias("passed_on_minutes"), F.max("longest").alias("longest"))
+
+
+def delay_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airports where aircraft's late days begin, with the late departures and minutes passed on from there."""
+    legs = aircraft_legs(spark, data_dir).select(*_DAY, "leg", "Origin", "prev_dest", "prev_arr_delay", "DepDelay")
+    return late_chains(cut_lineage(legs))

@@ -87,7 +87,7 @@ FROM (
 """
 
 
-def published_sql(*columns: str) -> str:
+def published_sql(*columns: str, clean: str = CLEAN_FLIGHTS_SQL) -> str:
     """Published flight rows as SQL: the flight key and ``columns``, from the row that landed last.
 
     Rows that landed at the same instant are told apart by ``columns`` in
@@ -96,7 +96,7 @@ def published_sql(*columns: str) -> str:
     wanted = [c for c in PUBLISHED_COLUMNS if c in FLIGHT_KEY or c in columns]
     order = ", ".join(f"{c} DESC NULLS LAST" for c in ["landed_at", *[c for c in wanted if c not in FLIGHT_KEY]])
     return f"""
-SELECT {", ".join(wanted)} FROM ({CLEAN_FLIGHTS_SQL}) c
+SELECT {", ".join(wanted)} FROM ({clean}) c
 QUALIFY row_number() OVER (PARTITION BY {", ".join(FLIGHT_KEY)} ORDER BY {order}) = 1
 """
 

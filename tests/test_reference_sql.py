@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tarmac.plans import dashboard, data_quality, guarded_load, history, registrations, reports, rotations, star, traversal
+from tarmac.plans import connections, dashboard, data_quality, guarded_load, history, registrations, reports, rotations, star, traversal
 from tarmac.streaming import flights as streaming
 from tests.reference_check import assert_matches, duck
 
@@ -76,6 +76,8 @@ CASES = [
     (rotations.tail_rotation_breaks, rotations.TAIL_ROTATION_CHECK_SQL),
     (rotations.aircraft_turnaround, rotations.AIRCRAFT_TURNAROUND_SQL),
     (rotations.delay_propagation, rotations.DELAY_PROPAGATION_SQL),
+    (rotations.delay_origins, rotations.DELAY_ORIGINS_SQL),
+    (connections.missed_connections, connections.MISSED_CONNECTIONS_SQL),
     (streaming.incremental_flight_load_job, streaming.INCREMENTAL_FLIGHT_LOAD_SQL),
     (streaming.stream_publish_flights_job, star.PUBLISH_FLIGHTS_SQL),
     (streaming.stream_carrier_share_job, reports.MARKET_SHARE_SQL),
