@@ -3,13 +3,14 @@
 One hash function orders all shingles, and a document retains its lowest few.
 Documents that retain a value form that value's inverted list. Alike documents
 share most of what they retain, so each needs to appear only in the lists of its
-rarest values, which keeps common phrases from bringing everything together.
-Lists that touch make up a neighbourhood; in it, the retained values of two
-documents estimate how alike they are, and full shingle sets decide.
-
-Documents with equal sets are one class, whatever their number. Neighbourhoods
-are compared block by block, and a block reports only which of its documents
-belong together, never all pairs.
+rarest values. Within a list, two documents' sketches make up the sketch of their
+union, which estimates how alike they are. Only what is likely alike makes up a
+neighbourhood, so a phrase that many documents share brings none of them
+together; in a neighbourhood, full shingle sets decide.
+
+Documents with equal sets are one class, whatever their number. Long lists and
+large neighbourhoods are compared block by block, and a block reports only which
+of its documents belong together, never all pairs.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ RETAINED = 32
 #: Of the values that two documents at the least similarity retain, this share is common to both but for one pair in a
 #: million: of 32 values, each common with probability 0.8, fewer than 14 are so with probability 1.2e-6.
 COMMON_SHARE = 14 / 32
-#: Documents per block of a neighbourhood; a task compares two blocks.
+#: Documents per block of a list or neighbourhood; two blocks are compared at a time.
 BLOCK = 400
+#: Pairs of sketches that are merged at once.
+_PAIRS = 1 << 15
+_NO_VALUE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def shingle_sets(t: Texts, words: int) -> Iterator[np.ndarray]:
@@ -70,6 +74,64 @@ def _full_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Rec
                                              names=["id", "area", "blocks", "block", "shingles"])
 
 
+def likely_alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether enough of the lowest values of each two documents' union are common to both.
+
+    Takes one sketch a row, filled up with ``_NO_VALUE``. Of documents that retain all they have, the estimate is exact.
+    """
+    out = np.zeros(len(a), bool)
+    for k in range(0, len(a), _PAIRS):
+        both = np.sort(np.concatenate([a[k:k + _PAIRS], b[k:k + _PAIRS]], axis=1), axis=1)
+        real, common = both != _NO_VALUE, np.zeros(both.shape, bool)
+        common[:, 1:] = both[:, 1:] == both[:, :-1]
+        lowest = real & (np.cumsum(~common, axis=1) <= RETAINED)
+        out[k:k + _PAIRS] = (lowest & common).sum(1) >= COMMON_SHARE * (lowest & ~common).sum(1)
+    return out
+
+
+def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root`` with the groups of each a and b made one; every member points to the smallest of its group."""
+    while (root[a] != root[b]).any():
+        x, y = root[a], root[b]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _likely_groups(table: pa.Table) -> pa.Table:
+    """For some inverted lists: each document with the smallest one that likely links lead to."""
+    ids, doc = np.unique(table["id"].to_numpy(), return_inverse=True)
+    keys = [table[c].to_numpy() for c in ("value", "low", "high")]
+    order = np.lexsort(keys)
+    new = np.any([np.diff(k[order]) != 0 for k in keys], axis=0)
+    borders = np.concatenate([[0], np.flatnonzero(new) + 1, [len(order)]])
+    end = np.repeat(borders[1:], np.diff(borders))
+
+    retained = table["retained"].combine_chunks()
+    size = retained.value_lengths().to_numpy()
+    place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    sketch = np.full((len(ids), RETAINED), _NO_VALUE)
+    sketch[np.repeat(doc, size), place] = retained.flatten().to_numpy().view(np.uint64)
+
+    doc, root = doc[order], np.arange(len(ids))
+    at, step = np.arange(len(order)), 1
+    while len(at := at[at + step < end[at]]):
+        a, b = doc[at], doc[at + step]
+        apart = root[a] != root[b]  # what belongs together already needs no estimate
+        a, b = a[apart], b[apart]
+        alike = likely_alike(sketch[a], sketch[b])
+        root, step = join_roots(root, a[alike], b[alike]), step + 1
+    joined = root != np.arange(len(ids))
+    return pa.Table.from_arrays([pa.array(ids[root[joined]]), pa.array(ids[joined])], names=["src", "dst"])
+
+
+def _with_each_block(rows: DataFrame) -> DataFrame:
+    """Each row once for every block that its own one is compared with; ``low`` and ``high`` name the two."""
+    return rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+
 def _incidence(sets: list[np.ndarray]) -> np.ndarray:
     """One row per set, one column per value that at least two sets have."""
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
@@ -140,27 +202,31 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     classes = stored(found.where("n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("id"), F.any_value("retained").alias("retained")), "classes")
 
-    lists = classes.select("id", F.size("retained").alias("m"), F.explode("retained").alias("value"))
+    lists = classes.where("id IS NOT NULL").select("id", F.size("retained").alias("m"), F.explode("retained").alias("value"))
     shared = lists.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     places = F.col("m") - F.ceil(F.col("m") * COMMON_SHARE) + 1 - (F.col("m") - F.size("values"))
     rare = lists.join(shared, "value").groupBy("id", "m") \
         .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("values")).where(places > 0) \
         .select("id", F.explode(F.slice("values", F.lit(1), places.cast("int"))).alias("v")).select("id", "v.value")
     rare = stored(rare, "lists")
-    heads = rare.groupBy("value").agg(F.min("id").alias("src"), F.count("*").alias("n")).where("n > 1")
-    touching = rare.join(heads, "value").where("id != src").select("src", F.col("id").alias("dst")).distinct()
-    touching = stored(touching, "touching")
-    members = touching.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    areas = stored(connected_components(members, touching).withColumnRenamed("component", "area"), "areas")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    heads = rare.groupBy("value").agg(F.count("*").alias("n"), F.min("id").alias("first"), F.bit_xor(F.xxhash64("id")).alias("members")) \
+        .where("n > 1").groupBy("n", "first", "members").agg(F.min("value").alias("value"))  # lists of the same documents count once
+    listed = rare.join(heads.select("value", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "value") \
+        .join(classes.select("id", "retained"), "id").withColumn("block", block)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    likely = stored(_with_each_block(listed).select("id", "retained", "value", "low", "high")
+                    .groupBy(F.pmod(F.xxhash64("value", "low", "high"), F.lit(tasks)))
+                    .applyInArrow(_likely_groups, "src long, dst long"), "likely")
+    members = likely.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    areas = stored(connected_components(members, likely).withColumnRenamed("component", "area"), "areas")
 
     blocks = areas.groupBy("area").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = areas.join(blocks, "area").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    placed = areas.join(blocks, "area").withColumn("block", block)
     # How many documents have neighbours grows with the corpus, so they are merged with the texts, not broadcast.
     sets = placed.hint("merge").join(rows.withColumnRenamed("doc_id", "id"), "id").select("id", "area", "blocks", "block", "text") \
         .mapInArrow(lambda b: _full_sets(b, words), "id long, area long, blocks int, block int, shingles binary")
-    pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    links = stored(pairs.select("id", "shingles", "area", "low", "high").groupBy("area", "low", "high")
+    links = stored(_with_each_block(sets).select("id", "shingles", "area", "low", "high").groupBy("area", "low", "high")
                    .applyInArrow(lambda t: _linked(t.select(["id", "shingles"]), percent), "src long, dst long"), "links")
     joined = connected_components(links.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), links)
 

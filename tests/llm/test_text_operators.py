@@ -78,7 +78,17 @@ def test_every_window_keeps_to_the_target_mix(spark):
         assert (abs(whole[source] - share * 4096) <= 64).all()
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 4])
+def test_near_duplicates_match_all_pairs(spark, docs, rows, block, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng, family = random.Random(12), rows[2][1] + _text(random.Random(13), 60)
+    variants = []
+    for i in range(40):  # many texts that differ from one another, in one family
+        words = family.split(" ")
+        for _ in range(i % 4):
+            words[rng.randrange(len(words))] = f"changed{i}"
+        variants.append((10_000 + i, " ".join(words), "web", "en"))
+    docs, rows = docs.unionByName(spark.createDataFrame(variants, docs.schema)), rows + variants
     sets = {}
     for doc_id, text, _, _ in rows:
         w = [x.lower() for x in _words(text)]
@@ -98,6 +108,20 @@ def test_near_duplicates_match_all_pairs(docs, rows):
         {i: (root[i], len(sets[i]), root[i] == i) for i in sets}
 
 
+def test_the_sketch_of_a_union_estimates_likeness():
+    rng, none = np.random.default_rng(3), near_duplicates._NO_VALUE
+    pairs = []
+    for size in (0, 1, 5, 20, 32, 200, 2000):
+        for share in (0, 0.3, 0.5, 0.8, 1):
+            values = rng.integers(1, 1 << 63, 2 * size + 1, dtype=np.uint64)
+            pairs.append((set(values[:size].tolist()), set(values[int((1 - share) * size):int((2 - share) * size)].tolist())))
+    kept = near_duplicates.RETAINED
+    sketches = [np.array([sorted(x[i])[:kept] + [int(none)] * (kept - len(x[i])) for x in pairs], np.uint64) for i in (0, 1)]
+    lowest = [sorted(a | b)[:kept] for a, b in pairs]
+    expected = [sum(v in a and v in b for v in low) >= near_duplicates.COMMON_SHARE * len(low) for low, (a, b) in zip(lowest, pairs, strict=True)]
+    assert near_duplicates.likely_alike(*sketches).tolist() == expected
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     seen, expected = {}, {}
     for doc_id, text, _, _ in rows:
