@@ -217,7 +217,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     likely = stored(_with_each_block(listed).select("id", "retained", "value", "low", "high")
                     .groupBy(F.pmod(F.xxhash64("value", "low", "high"), F.lit(tasks)))
-                    .applyInArrow(_likely_groups, "src long, dst long"), "likely")
+                    .applyInArrow(_likely_groups, "src long, dst long").distinct(), "likely")
     members = likely.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     areas = stored(connected_components(members, likely).withColumnRenamed("component", "area"), "areas")
 
