@@ -1,20 +1,23 @@
 """Data-quality jobs: rejected rows, repeated keys, links and where they dangle, late landings, column profiles.
 
-All of them aggregate map-side before shuffling, and none gathers a key's
-rows in one place beyond what a grouped count needs.
+Most of them aggregate map-side before shuffling. Repeated flights are found by
+bringing each key's rows together once; such a group may outgrow memory.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import DAY_MICROS, epoch_date
 from tarmac.operators.links import maybe_broadcast
+from tarmac.operators.schema import drop_columns
 from tarmac.plans import common
 from tarmac.plans.airline import (
+    CLOCK_COLUMNS,
+    DATE_PARTS,
     FLIGHT_KEY,
     clean_flights,
     latest_flights,
@@ -108,10 +111,12 @@ FROM c GROUP BY FlightDate, Carrier, FlightNumber, Origin, Dest HAVING count(*)
 def repeated_key_versions(rows: DataFrame, keys: list[str], landed: str | None = None) -> DataFrame:
     """Per key held by two or more rows: rows, distinct versions (whole-row), first and last landing.
 
-    Two grouped passes: identical rows collapse first (map-side), then each
-    key counts its versions. No key's rows are ever collected together.
+    Rows are brought together by key once. Those whose key comes once, as a
+    rule most of them, go there and then; only the others are grouped, first into
+    versions and then by key.
     """
-    versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n"))
+    held = rows.repartition(*keys).withColumn("__held", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    versions = held.where("__held >= 2").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("__n"))
     aggs = [F.sum("__n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions")]
     if landed:
         aggs += [F.min(landed).alias("first_landed"), F.max(landed).alias("last_landed")]
@@ -119,8 +124,13 @@ def repeated_key_versions(rows: DataFrame, keys: list[str], landed: str | None =
 
 
 def duplicate_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flight keys that arrive more than once among clean rows, with versions and landing span."""
+    """Flight keys that arrive more than once among clean rows, with versions and landing span.
+
+    Date parts and rebuilt times follow from the flight date and the raw clock
+    times, which clean rows keep; so versions are told apart without them.
+    """
     clean = common.clean_flight_rows(spark, data_dir)
+    clean = drop_columns(clean, [*DATE_PARTS, *(new for raw, new in CLOCK_COLUMNS if raw in clean.columns)])
     return repeated_key_versions(clean, list(FLIGHT_KEY), "landed_at")
 
 

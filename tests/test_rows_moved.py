@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.plans import data_quality
 from tarmac.streaming import flights as streaming
 
 JOBS = ["stream_enrich_flights"]
@@ -43,3 +44,10 @@ def test_one_exchange_serves_the_choice_of_a_row_and_its_month(spark):
         assert exchanges(picked) == 1
         found = picked.select("flight_month", F.dayofmonth("landed_at")).collect()
         assert sorted(map(tuple, found)) == [("2005-01", day)] * 4
+
+
+def test_repeated_keys_take_one_exchange(spark):
+    rows = [("a", 1, 5), ("a", 1, 5), ("a", 2, 7), ("b", 1, 1), (None, None, 3), (None, None, 4)]
+    found = data_quality.repeated_key_versions(spark.createDataFrame(rows, "k string, x int, at int"), ["k"], "at")
+    assert exchanges(found) == 1
+    assert sorted(map(tuple, found.collect()), key=str) == [("a", 3, 2, 5, 7), (None, 2, 2, 3, 4)]
