@@ -73,9 +73,10 @@ def flight_versions(clean: DataFrame) -> DataFrame:
 
     Of rows that landed at the same instant the first by the other columns
     counts. A row that changes nothing is no new version. valid_to is null for
-    the version that still holds.
+    the version that still holds. All rows of a flight are brought together
+    once, and every step reads them in that place and order.
     """
-    rows = keep_best(published_projection(clean), [*FLIGHT_KEY, "landed_at"], [F.col(c).asc_nulls_last() for c in _REST])
+    rows = keep_best(published_projection(clean).repartition(*FLIGHT_KEY), [*FLIGHT_KEY, "landed_at"], [F.col(c).asc_nulls_last() for c in _REST])
     by_landing = Window.partitionBy(*FLIGHT_KEY).orderBy("landed_at")
     state = F.struct(*_REST)
     rows = rows.withColumn("__before", F.lag(state).over(by_landing)).where(~state.eqNullSafe(F.col("__before")))

@@ -6,7 +6,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.plans import data_quality
+from tarmac.plans import data_quality, history
+from tarmac.plans.airline import clean_flights
 from tarmac.streaming import flights as streaming
 
 JOBS = ["stream_enrich_flights"]
@@ -51,3 +52,8 @@ def test_repeated_keys_take_one_exchange(spark):
     found = data_quality.repeated_key_versions(spark.createDataFrame(rows, "k string, x int, at int"), ["k"], "at")
     assert exchanges(found) == 1
     assert sorted(map(tuple, found.collect()), key=str) == [("a", 3, 2, 5, 7), (None, 2, 2, 3, 4)]
+
+
+def test_flight_versions_take_one_exchange(spark, sf):
+    clean = clean_flights(spark.read.parquet(f"{sf}/flight_records.parquet"))
+    assert exchanges(history.flight_versions(clean)) == 1
