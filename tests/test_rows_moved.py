@@ -10,7 +10,7 @@ from tarmac.plans import data_quality, history
 from tarmac.plans.airline import clean_flights
 from tarmac.streaming import flights as streaming
 
-JOBS = ["stream_enrich_flights", "stream_publish_flights"]
+JOBS = ["stream_enrich_flights", "stream_publish_flights", "incremental_flight_load"]
 
 
 @pytest.fixture(scope="module")
