@@ -4,9 +4,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
-from tarmac.plans import data_quality, history
+from tarmac.plans import data_quality, history, late_model
 from tarmac.plans.airline import clean_flights
 from tarmac.streaming import flights as streaming
 
@@ -57,3 +58,17 @@ def test_repeated_keys_take_one_exchange(spark):
 def test_flight_versions_take_one_exchange(spark, sf):
     clean = clean_flights(spark.read.parquet(f"{sf}/flight_records.parquet"))
     assert exchanges(history.flight_versions(clean)) == 1
+
+
+def test_categories_are_counted_together(spark):
+    rows = [("B", "x", "y", "1", "1", "7"), ("A", "x", None, "2", "1", "7"), ("A", "z", "y", "2", "1", "7"), ("B", "z", "w", "3", "1", "7")]
+    table = spark.createDataFrame(rows, list(late_model.CATEGORICAL))
+    indexer = StringIndexer(inputCols=list(late_model.CATEGORICAL), outputCols=[f"{c}_i" for c in late_model.CATEGORICAL], handleInvalid="keep")
+    assert late_model.category_labels(table) == [list(x) for x in indexer.fit(table).labelsArray]
+
+
+def test_flights_are_encoded_once_for_all_fits(spark, sf, monkeypatch):
+    encoders, make = [], late_model.schedule_encoder
+    monkeypatch.setattr(late_model, "schedule_encoder", lambda features: encoders.append(1) or make(features))
+    late_model.late_arrival_model(spark, sf)
+    assert len(encoders) == 1
