@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import tempfile
 
 import pytest
 from pyspark.ml.feature import StringIndexer
@@ -38,6 +39,29 @@ def test_merged_months_are_stored_where_they_are(spark, sf, monkeypatch, job):
     assert result.count() > 0
 
 
+@pytest.fixture(scope="module")
+def backlog(spark):
+    """250 files of one flight each, all in the same month, made up for this test."""
+    folder = f"{tempfile.mkdtemp(prefix='stream-backlog-', dir='/tmp')}/inbox"
+    clock = {c: F.lit(at * 3_600_000_000) for c, at in (("CRSDepTime", 9), ("DepTime", 9), ("CRSArrTime", 11), ("ArrTime", 11))}
+    spark.range(0, 250, 1, 250).select(
+        F.lit(1_104_537_600_000_000).alias("Year_Month_Day_Micros"), F.lit("AA").alias("UniqueCarrier"), F.col("id").alias("FlightNum"),
+        F.lit("JFK").alias("Origin"), F.lit("LAX").alias("Dest"), F.lit("N1").alias("TailNum"), *(v.alias(c) for c, v in clock.items()),
+        F.lit("0").alias("ArrDelay"), F.lit(120).alias("CRSElapsedTime"), F.lit(2475).alias("Distance"),
+        F.lit(dt.datetime(2005, 1, 2)).alias("landed_at")).write.parquet(folder)
+    return folder
+
+
+@pytest.mark.parametrize("job", ["stream_publish_flights"])
+def test_a_backlog_of_many_files_is_merged_once(spark, backlog, monkeypatch, job):
+    """Stored months are not moved again for each part of the files that wait."""
+    merges, replace = [], streaming.replace_months
+    monkeypatch.setattr(streaming, "replace_months", lambda *args, **kwargs: merges.append(1) or replace(*args, **kwargs))
+    root = tempfile.mkdtemp(prefix="stream-once-", dir="/tmp")
+    assert getattr(streaming, job)(spark, backlog, f"{root}/table", f"{root}/ck").count() == 250
+    assert len(merges) == 1
+
+
 def test_one_exchange_serves_the_choice_of_a_row_and_its_month(spark):
     rows = [(dt.date(2005, 1, d), "AA", n, None, "Y", n % 2, dt.datetime(2005, 2, at)) for d in (1, 2) for n in (1, 2) for at in (1, 2, 3)]
     table = spark.createDataFrame(rows, "FlightDate date, Carrier string, FlightNumber long, Origin string, Dest string, x int, landed_at timestamp")
