@@ -52,7 +52,7 @@ def backlog(spark):
     return folder
 
 
-@pytest.mark.parametrize("job", ["stream_publish_flights"])
+@pytest.mark.parametrize("job", ["stream_publish_flights", "incremental_flight_load"])
 def test_a_backlog_of_many_files_is_merged_once(spark, backlog, monkeypatch, job):
     """Stored months are not moved again for each part of the files that wait."""
     merges, replace = [], streaming.replace_months
