@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.ml.feature import StringIndexer
@@ -39,6 +40,27 @@ def test_merged_months_are_stored_where_they_are(spark, sf, monkeypatch, job):
     assert result.count() > 0
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_months_are_stored_without_a_sort(spark, sf, monkeypatch, job):
+    """Rows read from stored months are not sorted to be stored by month again, which spills once a task has many."""
+    plans, replace, setting = [], streaming.replace_months, spark.conf.get(streaming.OPEN_FILES_CONF)
+
+    def watched(df, table, gathered=False):
+        session, name = df.sparkSession, f"months_{uuid.uuid4().hex}"
+        columns = ", ".join(f"{c} {kind}" for c, kind in df.dtypes)
+        session.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (flight_month) "
+                    f"LOCATION '{tempfile.mkdtemp(prefix='stream-months-', dir='/tmp')}'")
+        df.select(*(c for c in df.columns if c != "flight_month"), "flight_month").createOrReplaceTempView(f"{name}_rows")
+        plans.append(session.sql(f"EXPLAIN INSERT OVERWRITE TABLE {name} SELECT * FROM {name}_rows").first()[0])
+        session.sql(f"DROP TABLE {name}")
+        replace(df, table, gathered)
+
+    monkeypatch.setattr(streaming, "replace_months", watched)
+    assert getattr(streaming, f"{job}_job")(spark, sf).count() > 0
+    assert plans and all("InsertIntoHadoopFsRelation" in p and "Sort" not in p for p in plans)
+    assert spark.conf.get(streaming.OPEN_FILES_CONF) == setting
+
+
 @pytest.fixture(scope="module")
 def backlog(spark):
     """250 files of one flight each, all in the same month, made up for this test."""
